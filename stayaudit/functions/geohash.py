@@ -52,7 +52,7 @@ def geohash(lat: Column | str, lng: Column | str, precision: Column | str | int)
             F.sequence(F.lit(0), safe_p - 1),
             lambda j: F.substr(
                 F.lit(GEOHASH_ALPHABET),
-                F.shiftright(acc["code"], (safe_p - 1 - j) * 5).bitwiseAND(F.lit(31)).cast("int") + 1,
+                F.call_function("shiftright", acc["code"], (safe_p - 1 - j) * 5).bitwiseAND(F.lit(31)).cast("int") + 1,
                 F.lit(1),
             ),
         )
