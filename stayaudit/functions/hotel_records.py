@@ -9,7 +9,7 @@ in a declared field decodes to fifteen nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,24 @@ def decode_hotel_value(value: Column | str) -> Column:
     return decode_hotel_text(value_text(value))
 
 
+def decode_records(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Decode ``value_col`` of every row into the fifteen fields, parsing each value once.
+
+    The parse results are computed in one projection, and the fields are
+    emitted by a one-row ``inline`` generator above it. The JSON parse is not
+    cheap, so Catalyst keeps the projection apart instead of repeating the
+    parse for every field, and a filter on a decoded field cannot be pushed
+    below the generator, where it would parse the value again for every
+    condition. Filters on the ``keep`` columns still reach the scan.
+    """
+    keep = keep or []
+    text = value_text(value_col)
+    parsed = df.select(*keep, _typed(text).alias("_typed"), is_one_object(text).alias("_one_object"))
+    ok = F.col("_one_object") & F.col("_typed._corrupt_record").isNull()
+    fields = F.struct(*[F.when(ok, F.col("_typed")[n]).alias(n) for n in HOTEL_FIELDS])
+    return parsed.select(*keep, F.inline(F.array(fields)))
+
+
 def decode_failure(value: Column | str) -> Column:
     """Why a topic value fails to decode: null_value, not_json, wrong_type, or null.
 

@@ -67,23 +67,27 @@ def order_within_groups(
     """
     g_val, g_null = _null_safe_key(F.col(group_col), group_default)
     o_val, o_null = _null_safe_key(F.col(order_col), order_default)
-    keyed = (
+    encoded = (
         df.withColumn(_G_VAL, g_val)
         .withColumn(_G_NULL, g_null)
         .withColumn(_O_VAL, o_val)
         .withColumn(_O_NULL, o_null)
-        # One shuffle of the rows, keyed by (group, order value): a large group
-        # is spread over as many tasks as it has distinct order values.
-        .repartition(*_KEYS)
     )
+    # One shuffle of the rows, keyed by (group, order value): a large group
+    # is spread over as many tasks as it has distinct order values.
+    keyed = encoded.repartition(*_KEYS)
     in_block = Window.partitionBy(*_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in tie_cols])
     ranked = keyed.withColumn("_block_rank", F.row_number().over(in_block))
 
-    # One row per block: a small table even for a hot group.
-    blocks = ranked.groupBy(*_KEYS).agg(
-        F.first(F.col(group_col)).alias(group_col),
-        F.first(F.col(order_col)).alias(order_col),
-        F.count(F.lit(1)).alias("block_rows"),
+    # One row per block, counted with a map-side partial aggregation, so this
+    # second pass over the input shuffles only a few rows per task. The key
+    # values are decoded from the null-safe pair rather than carried along.
+    blocks = encoded.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("block_rows"))
+    blocks = blocks.select(
+        *_KEYS,
+        F.when(~F.col(_G_NULL), F.col(_G_VAL)).alias(group_col),
+        F.when(~F.col(_O_NULL), F.col(_O_VAL)).alias(order_col),
+        "block_rows",
     )
     by_group = Window.partitionBy(_G_VAL, _G_NULL).orderBy(
         F.col(_O_NULL).desc(), F.col(_O_VAL).asc()

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import strip_ws, utc_date, weather_date
 from ..functions.geohash import geohash
+from ..operators.spread import spread
 from ..functions.hotel_records import (
     ATTRIBUTE_FIELDS,
     HOTEL_FIELDS,
     decode_failure,
-    decode_hotel_value,
+    decode_records,
     value_text,
 )
 
@@ -29,15 +30,13 @@ def hotel_weather(records: DataFrame, keep: list[str] | None = None) -> DataFram
     One row per record, repeats included; an unreadable record is an all-null
     row. ``keep`` names connector columns to carry alongside the fields.
     """
-    keep = keep or []
-    decoded = records.select(*keep, decode_hotel_value("value").alias("_h"))
-    return decoded.select(*keep, *[F.col("_h")[n].alias(n) for n in HOTEL_FIELDS])
+    return decode_records(spread(records), "value", keep)
 
 
 def message_quarantine(records: DataFrame) -> DataFrame:
     """Records whose value fails to decode, with the reason and the value as text."""
     return (
-        records.select(
+        spread(records).select(
             "topic", "partition", "offset", "timestamp",
             value_text("value").alias("value"),
             decode_failure("value").alias("reason"),

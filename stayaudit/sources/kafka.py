@@ -35,6 +35,8 @@ def read_topic(
     """Read the topic as a bounded batch between starting and ending offsets.
 
     A per-trigger offset limit has no effect on a batch read and is not set.
+    ``minPartitions`` splits each topic partition's offset range over several
+    tasks: a topic written with one constant key has a single partition.
     """
     return (
         spark.read.format("kafka")
@@ -42,6 +44,7 @@ def read_topic(
         .option("subscribe", topic)
         .option("startingOffsets", offsets_option(starting, topic))
         .option("endingOffsets", offsets_option(ending, topic))
+        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
         .option("failOnDataLoss", "true")
         .load()
     )
