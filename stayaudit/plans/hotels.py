@@ -243,3 +243,15 @@ def line_quality_summary(lines: DataFrame) -> DataFrame:
     return per_value.groupBy("line_class").agg(
         F.sum("_n").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )
+
+
+def hotel_record_components(hotels: DataFrame) -> DataFrame:
+    """Group hotel Ids that look like one property: same GeoHash and normalized Name, transitively.
+
+    Names are compared with surrounding white space removed and lower-cased.
+    """
+    from ..operators.components import connected_components
+
+    rows = hotels.where(F.col("Id").isNotNull() & F.col("Name").isNotNull() & F.col("GeoHash").isNotNull())
+    link = F.struct(F.col("GeoHash"), F.lower(strip_ws(F.col("Name"))))
+    return connected_components(rows.select("Id", link.alias("_link")), "Id", "_link")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import bookings as B
 from .plans import hotels as H
+from .plans import occupancy as O
 from .plans import reports as R
+from .plans import sketches as K
 from .plans.audit import result_row_counts as _result_row_counts
 from .plans.audit import run_audit
 from .plans.export import export_valid
@@ -245,3 +247,39 @@ def hotel_dimension_current(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def hotel_weather_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return H.hotel_weather_latest(topic_table(spark, inputs_dir))
+
+
+# Approximate aggregates -----------------------------------------------------
+
+def approx_distinct_hotels_by_city(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return K.approx_distinct_hotels_by_city(_hotels(spark, inputs_dir))
+
+
+def approx_distinct_users_by_hotel(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return K.approx_distinct_users_by_hotel(avro_booking_scan(spark, inputs_dir))
+
+
+def approx_gap_quantiles_by_hotel(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return K.approx_gap_quantiles_by_hotel(_gaps(spark, inputs_dir))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return K.approx_lead_time_quantiles(B.lead_days(avro_booking_scan(spark, inputs_dir)))
+
+
+def approx_heavy_hitter_hotels(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return K.heavy_hitter_hotels(avro_booking_scan(spark, inputs_dir))
+
+
+# Occupancy and property matching -------------------------------------------
+
+def daily_occupancy(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return O.daily_occupancy(avro_booking_scan(spark, inputs_dir))
+
+
+def vacant_periods(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return O.vacant_periods(O.daily_occupancy(avro_booking_scan(spark, inputs_dir)))
+
+
+def hotel_record_components(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return H.hotel_record_components(_hotels(spark, inputs_dir))
