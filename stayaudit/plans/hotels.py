@@ -171,13 +171,18 @@ def _arrival_struct():
 
 
 def hotel_dimension_current(records: DataFrame) -> DataFrame:
-    """One row per hotel Id with its latest attributes and first/last sighting.
+    """One row per hotel Id with its latest attributes and first/last sighting."""
+    return current_hotel_dimension(hotel_weather(records, keep=ARRIVAL_ORDER))
+
+
+def current_hotel_dimension(decoded: DataFrame) -> DataFrame:
+    """The hotel dimension from decoded records carrying their arrival keys.
 
     ``max_by`` over the arrival order is a partial aggregation: each task
     keeps one candidate per Id, so a hotel with many records is never
     gathered in one place.
     """
-    h = hotel_weather(records, keep=ARRIVAL_ORDER).where(F.col("Id").isNotNull())
+    h = decoded.where(F.col("Id").isNotNull())
     latest = F.max_by(F.struct(*ATTRIBUTE_FIELDS), _arrival_struct())
     return h.groupBy("Id").agg(
         latest.alias("_a"),
@@ -216,7 +221,12 @@ def hotel_dimension_history(records: DataFrame) -> DataFrame:
 
 def hotel_weather_latest(records: DataFrame) -> DataFrame:
     """One current record per (Id, year, month, day): the latest arrival wins."""
-    h = hotel_weather(records, keep=ARRIVAL_ORDER).where(
+    return latest_weather_per_day(hotel_weather(records, keep=ARRIVAL_ORDER))
+
+
+def latest_weather_per_day(decoded: DataFrame) -> DataFrame:
+    """The latest decoded record per hotel and day, by timestamp, partition, offset."""
+    h = decoded.where(
         F.col("Id").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()
     )
     row = F.struct(*HOTEL_FIELDS, *ARRIVAL_ORDER)

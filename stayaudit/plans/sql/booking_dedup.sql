@@ -1,0 +1,5 @@
+SELECT UNNEST(r) FROM (
+  SELECT arg_max(b, (date_time, source_file)) AS r
+  FROM (SELECT * EXCLUDE (_ci, _co) FROM scan) b
+  GROUP BY id
+)

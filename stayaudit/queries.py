@@ -21,8 +21,13 @@ from .plans.audit import run_audit
 from .plans.export import export_valid
 from .plans.publish import publish, topic_records
 from .sources.avro import avro_rows
-from .sources.inputs import booking_table, line_table, topic_table
+from .sources.inputs import BOOKINGS, LINES, TOPIC, booking_table, line_table, table_stream, topic_table
 from .sources.kafka import offset_slice
+from .operators.versions import latest as latest_version
+from .streaming import bookings as SB
+from .streaming import hotels as SH
+from .streaming import reports as SR
+from .streaming import topic as ST
 from .workspace import new_run_dir
 
 
@@ -241,12 +246,6 @@ def file_to_topic(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("topic", "key", "value")
 
 
-def hotel_dimension_current(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    return H.hotel_dimension_current(topic_table(spark, inputs_dir))
-
-
-def hotel_weather_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    return H.hotel_weather_latest(topic_table(spark, inputs_dir))
 
 
 # Approximate aggregates -----------------------------------------------------
@@ -283,3 +282,104 @@ def vacant_periods(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def hotel_record_components(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return H.hotel_record_components(_hotels(spark, inputs_dir))
+
+
+# Streams and merges -----------------------------------------------------------
+#
+# Each of these streams the input tables through a query with its own
+# checkpoint until everything available is processed, then returns the table
+# the query keeps. Deployments start the same jobs on the live sources
+# (``sources.kafka.read_topic_stream``, an Avro booking folder) with a
+# processing-time trigger.
+
+def _booking_stream(spark, inputs_dir):
+    return avro_rows(table_stream(spark, inputs_dir, BOOKINGS))
+
+
+def _topic_stream(spark, inputs_dir):
+    return table_stream(spark, inputs_dir, TOPIC)
+
+
+def _await(*queries_) -> None:
+    for q in queries_:
+        q.awaitTermination()
+
+
+def hotel_weather_stream_ingest(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Decode the topic as a stream into an appended table, resuming from its checkpoint."""
+    run = new_run_dir(spark, "weather-ingest")
+    _await(ST.ingest_hotel_weather(_topic_stream(spark, inputs_dir), f"{run}/table", f"{run}/_checkpoint"))
+    return spark.read.parquet(f"{run}/table")
+
+
+def streaming_message_quarantine(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "quarantine-stream")
+    _await(ST.quarantine_messages(_topic_stream(spark, inputs_dir), f"{run}/table", f"{run}/_checkpoint"))
+    return spark.read.parquet(f"{run}/table")
+
+
+def streaming_message_dedup(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "dedup-stream")
+    _await(ST.dedup_messages_to(_topic_stream(spark, inputs_dir), f"{run}/table", f"{run}/_checkpoint"))
+    return spark.read.parquet(f"{run}/table")
+
+
+def streaming_daily_temperature(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "daily-temperature")
+    _await(ST.daily_temperature_to(_topic_stream(spark, inputs_dir), f"{run}/table", f"{run}/_checkpoint"))
+    return ST.daily_temperature_result(latest_version(spark, f"{run}/table"))
+
+
+def text_stream_publish(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Publish each line of arriving text files; with no broker, to a folder of records."""
+    run = new_run_dir(spark, "publish-stream")
+    lines = table_stream(spark, inputs_dir, LINES)
+    _await(ST.publish_lines(lines, f"{run}/_checkpoint", folder=f"{run}/records"))
+    return spark.read.parquet(f"{run}/records").select("topic", "key", "value")
+
+
+def streaming_booking_gaps(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "gaps-stream")
+    _await(SB.keep_gaps_current(_booking_stream(spark, inputs_dir), f"{run}/history", f"{run}/gaps",
+                                f"{run}/_checkpoint"))
+    return SB.current(spark, f"{run}/gaps").select(*B.GAP_COLUMNS)
+
+
+def booking_merge_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Merge the booking files batch by batch into a current-bookings table keyed by id."""
+    run = new_run_dir(spark, "booking-merge")
+    scan = _booking_stream(spark, inputs_dir)
+    _await(SB.keep_current_bookings(scan, f"{run}/history", f"{run}/current", f"{run}/_checkpoint"))
+    return SB.current(spark, f"{run}/current").select(*booking_table(spark, inputs_dir).columns)
+
+
+def hotel_weather_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Merge topic records into one current weather record per hotel and day."""
+    run = new_run_dir(spark, "weather-upsert")
+    _await(SH.keep_weather_current(_topic_stream(spark, inputs_dir), f"{run}/history", f"{run}/current",
+                                   f"{run}/_checkpoint"))
+    return SB.current(spark, f"{run}/current")
+
+
+def hotel_dimension_current(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Upsert each hotel's latest attributes into a table keyed by Id."""
+    run = new_run_dir(spark, "hotel-dimension")
+    _await(SH.keep_hotel_dimension_current(_topic_stream(spark, inputs_dir), f"{run}/history", f"{run}/current",
+                                           f"{run}/_checkpoint"))
+    return SB.current(spark, f"{run}/current")
+
+
+def streaming_country_counts(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "country-counts")
+    q1, q2, report = SR.keep_country_counts(spark, _booking_stream(spark, inputs_dir),
+                                            _topic_stream(spark, inputs_dir), run)
+    _await(q1, q2)
+    return latest_version(spark, report)
+
+
+def streaming_idle_alerts(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "idle-alerts")
+    q1, q2, report = SR.keep_idle_alerts(spark, _booking_stream(spark, inputs_dir),
+                                         _topic_stream(spark, inputs_dir), run)
+    _await(q1, q2)
+    return latest_version(spark, report)

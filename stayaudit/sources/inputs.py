@@ -39,3 +39,16 @@ def topic_table(spark: SparkSession, inputs_dir: str) -> DataFrame:
 def line_table(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Every line of the loader's text files as a ``value`` column."""
     return spark.read.parquet(_path(inputs_dir, LINES))
+
+
+def table_stream(spark: SparkSession, inputs_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of one input table as they appear in the inputs folder.
+
+    The schema is taken from the table as it is now; new files of the same
+    name pattern are picked up by later micro-batches.
+    """
+    schema = spark.read.parquet(_path(inputs_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(inputs_dir)
