@@ -187,14 +187,16 @@ def booking_quarantine(bookings: DataFrame) -> DataFrame:
 def booking_dedup(bookings: DataFrame) -> DataFrame:
     """One row per booking id: the version with the latest date_time, then source_file.
 
-    A two-phase ``max_by`` aggregation over a struct of the whole row: each
-    task keeps one candidate per id before the shuffle, so an id with many
-    versions never gathers all of them in one place.
+    Versions that tie on both are told apart by the whole row, so the choice
+    is the same on every run. ``max`` over a struct is a two-phase
+    aggregation: each task keeps one candidate per id before the shuffle, so
+    an id with many versions never gathers all of them in one place.
     """
     cols = bookings.columns
-    order = F.struct(F.col("date_time"), F.col("source_file"))
-    best = bookings.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("_row"))
-    return best.select("_row.*")
+    best = bookings.groupBy("id").agg(
+        F.max(F.struct(F.col("date_time"), F.col("source_file"), F.struct(*cols).alias("_row"))).alias("_best")
+    )
+    return best.select("_best._row.*")
 
 
 def stay_length_stats(bookings: DataFrame) -> DataFrame:

@@ -85,3 +85,31 @@ def test_split_partitions_the_gaps(spark, data_dir):
     valid, invalid = B.split_sets(gaps)
     ungapped = B.ungapped_bookings(scan)
     assert valid.count() + invalid.count() + ungapped.count() == gaps.count() == scan.count()
+
+
+def _dedup_laws(scan_rows, got_rows):
+    by_id = collections.defaultdict(list)
+    for r in scan_rows:
+        by_id[r.id].append(tuple(r))
+    assert len(got_rows) == len({r.id for r in got_rows}) == len(by_id)
+    for r in got_rows:
+        versions = by_id[r.id]
+        assert tuple(r) in versions
+        newest = max((v[1], v[-1]) for v in versions)
+        assert (r.date_time, r.source_file) == newest
+
+
+def test_booking_dedup_laws_on_odd_bookings(spark, data_dir):
+    scan = spark.read.parquet(os.path.join(data_dir, "odd", "bookings.parquet")).where("source_file LIKE '%.avro'")
+    got = B.booking_dedup(scan).collect()
+    _dedup_laws(scan.collect(), got)
+    again = B.booking_dedup(scan.repartition(5)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, again))
+
+
+def test_merge_upsert_equals_dedup(spark, data_dir):
+    from stayaudit import queries as Q
+
+    folder = os.path.join(data_dir, "odd")
+    merged = sorted(map(tuple, Q.booking_merge_upsert(spark, folder).collect()))
+    assert merged == sorted(map(tuple, Q.booking_dedup(spark, folder).collect()))
