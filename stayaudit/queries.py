@@ -321,7 +321,7 @@ def streaming_message_quarantine(spark: SparkSession, inputs_dir: str) -> DataFr
 def streaming_message_dedup(spark: SparkSession, inputs_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dedup-stream")
     _await(ST.dedup_messages_to(_topic_stream(spark, inputs_dir), f"{run}/table", f"{run}/_checkpoint"))
-    return spark.read.parquet(f"{run}/table")
+    return ST.kept_messages(spark, f"{run}/table")
 
 
 def streaming_daily_temperature(spark: SparkSession, inputs_dir: str) -> DataFrame:

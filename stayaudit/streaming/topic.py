@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.dates import utc_midnight_after, weather_date
 from ..functions.hotel_records import decode_records, value_text
@@ -66,68 +65,103 @@ def publish_lines(lines: DataFrame, checkpoint: str, servers: str | None = None,
 
 
 # Message deduplication -------------------------------------------------------
-
-_DEDUP_OUT = T.StructType([
+#
+# A record is kept when it is its value's first record or comes more than the
+# limit after the value's last kept record. Each micro-batch is decided with
+# Spark joins against a small state table (value -> last kept time, one
+# version per batch): a value seen once in the batch is kept or dropped by a
+# comparison; only values repeated within the batch, a small share, go through
+# a per-value function that walks their records in order. State for a value
+# is dropped once no record can still fall within its limit.
+
+_ORDER = ["timestamp", "partition", "offset"]
+_CHAIN_OUT = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("value", T.BinaryType()),
+    T.StructField("_ts", T.LongType()),
 ])
-_DEDUP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
-
-
-def _dedup_group(limit_us: int):
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        ts_us = (rows["timestamp"].astype("datetime64[us]").astype("int64")).tolist()
+
+
+def _walk_repeats(limit_us: int):
+    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(_ORDER, kind="mergesort")
+        last = rows["_last"].iloc[0]
+        last = None if pd.isna(last) else int(last)
         keep = []
-        for t in ts_us:
-            if last is None or t - last > limit_us:
-                keep.append(True)
+        for t in rows["_ts"].tolist():
+            ok = last is None or t - last > limit_us
+            keep.append(ok)
+            if ok:
                 last = t
-            else:
-                keep.append(False)
-        state.update((last,))
-        # Keep the state only while a record could still repeat the last kept one.
-        timeout_ms = max(last // 1000 + limit_us // 1000, state.getCurrentWatermarkMs() + 1)
-        state.setTimeoutTimestamp(timeout_ms)
-        kept = rows[keep]
-        if len(kept):
-            yield kept[["topic", "partition", "offset", "timestamp", "value"]]
-
-    return step
-
-
-def dedup_messages(records: DataFrame, limit_seconds: int = 3600) -> DataFrame:
-    """Drop records whose value repeats the value's last kept record within ``limit_seconds``.
-
-    State per distinct value is the timestamp of its last kept record, and it
-    is dropped once the watermark passes that time plus the limit, so the
-    state held is bounded by the values seen within the limit. Records are
-    ordered by timestamp, partition and offset; the watermark trails by the
-    limit so records out of order by less than that are still placed.
-    """
-    rows = (
-        records.where(F.col("value").isNotNull())
-        .select("topic", "partition", "offset", "timestamp", F.col("value").cast("binary").alias("value"))
-        .withWatermark("timestamp", f"{limit_seconds} seconds")
-    )
-    kept = rows.groupBy("value").applyInPandasWithState(
-        _dedup_group(limit_seconds * 1_000_000), _DEDUP_OUT, _DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
+        return rows[keep][["topic", "partition", "offset", "timestamp", "value", "_ts"]]
+
+    return walk
+
+
+def dedup_batch(batch: DataFrame, batch_id: int, state_table: str, out_table: str,
+                limit_seconds: int = 3600) -> None:
+    """Decide one micro-batch: append its kept records and write the next state version."""
+    from pyspark.sql import Window
+
+    spark = batch.sparkSession
+    limit_us = limit_seconds * 1_000_000
+    rows = batch.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", F.col("value").cast("binary").alias("value"),
+        F.unix_micros("timestamp").alias("_ts"),
     )
-    return kept.select("topic", "partition", "offset", "timestamp", value_text("value").alias("value"))
+    state = latest(spark, state_table, before=batch_id)
+    if state is None:
+        state = spark.createDataFrame([], "value binary, last_kept_us bigint")
+    rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("value")))
+    rows = rows.join(state.withColumnRenamed("last_kept_us", "_last"), "value", "left").persist()
+    try:
+        singles = rows.where(F.col("_n") == 1).where(
+            F.col("_last").isNull() | (F.col("_ts") - F.col("_last") > limit_us)
+        ).select("topic", "partition", "offset", "timestamp", "value", "_ts")
+        repeats = rows.where(F.col("_n") > 1).groupBy("value").applyInPandas(_walk_repeats(limit_us), _CHAIN_OUT)
+        kept = singles.unionByName(repeats).persist()
+        try:
+            (
+                kept.drop("_ts").withColumn("batch", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch").parquet(out_table)
+            )
+            newest = rows.agg(F.max("_ts")).first()[0]
+            updated = kept.groupBy("value").agg(F.max("_ts").alias("last_kept_us"))
+            carried = state.join(updated.select("value"), "value", "left_anti")
+            next_state = carried.unionByName(updated)
+            if newest is not None:
+                # Records may arrive up to the limit out of order; beyond that a
+                # value whose last kept record is older than twice the limit
+                # cannot drop anything any more.
+                next_state = next_state.where(F.col("last_kept_us") >= F.lit(newest - 2 * limit_us))
+            write_version(next_state, state_table, batch_id)
+        finally:
+            kept.unpersist()
+    finally:
+        rows.unpersist()
 
 
 def dedup_messages_to(records: DataFrame, table: str, checkpoint: str, limit_seconds: int = 3600,
                       trigger: dict | None = None) -> StreamingQuery:
-    return _start(dedup_messages(records, limit_seconds), table, checkpoint, trigger)
+    """Start the deduplicating stream; kept records land in ``table``, one partition per batch."""
+    state_table = table.rstrip("/") + "_state"
+    return (
+        records.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, bid: dedup_batch(df, bid, state_table, table, limit_seconds))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def kept_messages(spark, table: str) -> DataFrame:
+    """The kept records of a dedup table, with the value as text."""
+    return spark.read.parquet(table).select(
+        "topic", "partition", "offset", "timestamp", value_text("value").alias("value")
+    )
 
 
 # Daily temperature ------------------------------------------------------------

@@ -126,7 +126,7 @@ def test_dedup_stream_across_batches(spark):
     _run(start)
     _drop(df.where("offset >= 4"), watched, "b.parquet")
     _run(start)
-    got = sorted(r.offset for r in spark.read.parquet(f"{work}/t").collect())
+    got = sorted(r.offset for r in ST.kept_messages(spark, f"{work}/t").collect())
     assert got == _bruteforce_dedup(items, 3600)
 
 
