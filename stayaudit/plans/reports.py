@@ -189,12 +189,3 @@ def invalid_share_by_checkin_temperature(split: DataFrame, hotels: DataFrame, ba
         F.count_if(is_invalid_gap(F.col("date_diff_col"), lo, hi)).alias("invalid"),
     )
     return out.withColumn("invalid_share", F.col("invalid") / F.col("gapped"))
-
-
-def labelled_counts(named: dict[str, DataFrame]) -> DataFrame:
-    """One row holding the row count of each named DataFrame, without a cross join."""
-    parts = [df.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(k).alias("_k"), "_n") for k, df in named.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.agg(*[F.sum(F.when(F.col("_k") == k, F.col("_n"))).cast("long").alias(k) for k in named])
