@@ -40,17 +40,27 @@ def combine_reports(idle: DataFrame, by_country: DataFrame, by_city: DataFrame)
     return shaped(idle, "idle").unionByName(shaped(by_country, "country")).unionByName(shaped(by_city, "city"))
 
 
-def print_report(df: DataFrame, title: str, out: TextIO) -> None:
-    """Print every row with untruncated cells, streaming one partition at a time.
+def print_report(df: DataFrame, title: str, out: TextIO, max_rows: int | None = None) -> None:
+    """Print the rows with untruncated cells, streaming one partition at a time.
 
-    Unlike ``show(n)``, rows are never gathered on the driver all at once.
+    Unlike ``show(n)``, rows are never gathered on the driver all at once;
+    ``max_rows`` caps the printout, and by default every row is printed.
     """
     print(f"== {title}", file=out)
     print(" | ".join(df.columns), file=out)
-    for row in df.toLocalIterator():
+    rows = df.limit(max_rows) if max_rows is not None else df
+    for row in rows.toLocalIterator():
         print(" | ".join("null" if v is None else str(v) for v in row), file=out)
 
 
+# Printed reports: label in the reports table, title, and printed columns.
+PRINTOUTS = [
+    ("idle", "Hotels with 2 to 30 days between arrivals", IDLE_COLUMNS),
+    ("country", "Joined valid rows by country", ["Country", "row_count"]),
+    ("city", "Joined valid rows by city", ["City", "row_count"]),
+]
+
+
 def run_audit(
     spark: SparkSession,
     bookings: DataFrame,
@@ -60,6 +70,7 @@ def run_audit(
     out: TextIO | None = sys.stdout,
     lo: int = DEFAULT_LO,
     hi: int = DEFAULT_HI,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Run the whole audit; return the three reports as one labelled table."""
     hotels = reliable_checkpoint(hotel_weather(records))
@@ -75,14 +86,8 @@ def run_audit(
         gaps.unpersist()
     reports = spark.read.parquet(reports_path)
     if out is not None:
-        for label, title in (("idle", "Hotels with 2-30 day gaps"), ("country", "Rows by country"),
-                             ("city", "Rows by city")):
-            part = reports.where(F.col("report") == label).drop("report")
-            if label == "idle":
-                part = part.drop("row_count")
-            else:
-                part = part.select(title.split()[-1].capitalize(), "row_count")
-            print_report(part, title, out)
+        for label, title, cols in PRINTOUTS:
+            print_report(reports.where(F.col("report") == label).select(*cols), title, out, max_rows)
     return reports
 
 

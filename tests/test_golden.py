@@ -77,3 +77,31 @@ def test_mistyped_field_voids_the_record_even_when_unused(spark):
     hotels = H.hotel_weather(topic_df(spark, [bad]))
     assert R.count_by_country(valid, hotels).count() == 0
     assert hotels.select("Country").collect()[0].Country is None
+
+
+def test_audit_job_prints_every_row_in_full(spark):
+    import io
+    import os
+    import tempfile
+
+    from stayaudit.plans.audit import run_audit
+    from golden import TOPIC_VALUES
+
+    # A made-up hotel record with a very long address.
+    long_address = "1 Rue A " + "x" * 3000
+    values = TOPIC_VALUES + [TOPIC_VALUES[0].replace('"1 Rue A"', f'"{long_address}"')]
+    work = tempfile.mkdtemp(prefix="audit-", dir="/tmp")
+    out = io.StringIO()
+    reports = run_audit(spark, booking_df(spark), topic_df(spark, values), f"{work}/valid", f"{work}/reports", out=out)
+    text = out.getvalue()
+    assert long_address in text
+    assert text.count("\n") == 3 * 2 + reports.count()
+    by_label = {r.report for r in reports.collect()}
+    assert by_label == {"idle", "country", "city"}
+    assert sorted(f for f in os.listdir(f"{work}/valid") if f.startswith("srch_ci_year=")) == [
+        "srch_ci_year=2016", "srch_ci_year=2017"]
+    hotels = H.hotel_weather(topic_df(spark, values))
+    valid, invalid = B.split_sets(_gaps(spark))
+    idle = sorted(tuple(r) for r in R.idle_hotel_report(invalid, hotels).collect())
+    got_idle = sorted(tuple(r)[1:10] for r in reports.where("report = 'idle'").collect())
+    assert got_idle == idle
