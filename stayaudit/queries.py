@@ -404,3 +404,17 @@ def checkin_demand_forecast(spark: SparkSession, inputs_dir: str, cutoff: str =
     daily = M.daily_checkins(avro_booking_scan(spark, inputs_dir), _hotels(spark, inputs_dir))
     forecasts, _, _ = M.forecast_checkins(daily, cutoff)
     return forecasts
+
+
+def streaming_valid_export(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Append valid bookings to yearly Avro folders as booking files arrive; return the export."""
+    from pyspark.sql import types as T
+
+    from .plans.export import EXPORT_COLUMNS, EXPORT_SCHEMA
+    from .sources.avro import AVRO
+
+    run = new_run_dir(spark, "valid-export-stream")
+    _await(SB.export_valid_stream(_booking_stream(spark, inputs_dir), f"{run}/history", f"{run}/gaps",
+                                  f"{run}/export", f"{run}/_checkpoint"))
+    schema = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+    return spark.read.format(AVRO).schema(schema).load(f"{run}/export").select(*EXPORT_COLUMNS)

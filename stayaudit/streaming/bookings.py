@@ -53,3 +53,38 @@ def keep_current_bookings(bookings: DataFrame, history: str, table: str, checkpo
 
 def current(spark, table: str) -> DataFrame:
     return read_result(spark, table)
+
+
+def export_batch(spark, batch_id: int, history: str, touched: list[int], export_path: str) -> None:
+    """Write the valid rows among batch ``batch_id``'s bookings to the yearly folders.
+
+    Their gaps are taken against every booking seen so far. Rows go to
+    ``srch_ci_year=Y/batch=K`` folders replaced as a whole, so a replayed batch
+    writes the same files; rows of earlier batches are not revised when a late
+    booking changes their gap (the gaps table is).
+    """
+    from ..plans.bookings import valid_bookings
+    from ..plans.export import export_rows
+    from ..sources.avro import AVRO
+
+    rows = spark.read.parquet(history).where(F.col("bucket").isin(touched))
+    gaps = booking_gaps(rows, carry=["batch"]).where(F.col("batch") == batch_id)
+    out = export_rows(valid_bookings(gaps)).withColumn("batch", F.lit(batch_id).cast("long"))
+    (
+        out.write.format(AVRO)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("srch_ci_year", "batch")
+        .save(export_path)
+    )
+
+
+def export_valid_stream(bookings: DataFrame, history: str, gaps_table: str, export_path: str, checkpoint: str,
+                        buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the gaps current and append each batch's valid bookings to the yearly folders."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = refresh_buckets(batch, batch_id, F.col("hotel_id"), history, gaps_table, booking_gaps, buckets)
+        if touched:
+            export_batch(batch.sparkSession, batch_id, history, touched, export_path)
+
+    return _run(bookings, checkpoint, handle, trigger)

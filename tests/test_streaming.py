@@ -175,3 +175,30 @@ def test_daily_temperature_stream_drops_late_records(spark):
     _run(lambda: ST.daily_temperature_to(stream, f"{work}/t", f"{work}/ck"))
     rows = ST.daily_temperature_result(latest(spark, f"{work}/t")).collect()
     assert [(r.Country, r.records, r.mean_tmpr_c) for r in rows] == [("FR", 2, 3.0)]
+
+
+def test_valid_export_stream_appends_each_batch(spark):
+    from stayaudit.plans.export import EXPORT_COLUMNS, EXPORT_SCHEMA
+    from stayaudit.sources.avro import AVRO
+    from pyspark.sql import types as T
+
+    watched = tempfile.mkdtemp(prefix="bookings-in-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="export-stream-", dir="/tmp")
+    rows = booking_df(spark)
+    _drop(rows.where("id <= 8"), watched, "a.parquet")
+
+    def start():
+        return SB.export_valid_stream(_booking_stream(spark, watched), f"{work}/h", f"{work}/g", f"{work}/out",
+                                      f"{work}/ck")
+
+    _run(start)
+    _drop(rows.where("id > 8"), watched, "b.parquet")
+    _run(start)
+    schema = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+    out = spark.read.format(AVRO).schema(schema).load(f"{work}/out")
+    # Batch 1 holds the valid rows among file b's bookings, with gaps over all rows.
+    final_valid = {r.expedia_id for r in B.valid_bookings(B.booking_gaps(rows)).collect()}
+    second = {r.expedia_id for r in out.where("batch = 1").collect()}
+    assert second == {i for i in final_valid if i > 8}
+    assert {r.expedia_id for r in out.where("batch = 0").collect()} == {2, 3, 6}
+    assert sorted(os.listdir(f"{work}/out"))[-2:] == ["srch_ci_year=2016", "srch_ci_year=2017"]
