@@ -238,13 +238,16 @@ def booking_lead_time_by_channel(bookings: DataFrame) -> DataFrame:
 def input_file_audit(booking_table: DataFrame) -> DataFrame:
     """Per file of the booking folder: rows, whether the scan reads it, ids, repeats, time range.
 
-    Distinct whole rows are counted by a two-level aggregation (rows per
-    distinct row, then per file) rather than a per-file distinct set, so a
-    large file is never held by one task.
+    Whole rows are compared by a SHA-256 digest of their JSON form (nulls
+    included), so the shuffle that finds distinct rows carries 32 bytes per
+    row instead of the row; counts are two partial aggregations (per distinct
+    row, then per file and id), so a large file is never held by one task.
     """
     from ..sources.avro import is_avro_file
 
-    per_row = booking_table.groupBy(*booking_table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in booking_table.columns]), {"ignoreNullFields": "false"}), 256)
+    per_row = booking_table.groupBy("source_file", "id", "date_time", digest.alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies"))
     per_id = per_row.groupBy("source_file", "id").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),

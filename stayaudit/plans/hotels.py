@@ -46,18 +46,27 @@ def message_quarantine(records: DataFrame) -> DataFrame:
 
 
 def repeated_messages(records: DataFrame) -> DataFrame:
-    """Values delivered more than once, grouped by their exact bytes."""
-    return (
-        records.where(F.col("value").isNotNull())
-        .groupBy(F.col("value").cast("binary").alias("_v"))
+    """Values delivered more than once, grouped by their exact bytes.
+
+    Values are counted by their SHA-256 digest, so the shuffle carries 32
+    bytes per record rather than the message; only the few repeated values
+    are fetched back, by a join on the digest.
+    """
+    digest = F.sha2(F.col("value").cast("binary"), 256)
+    with_digest = records.where(F.col("value").isNotNull()).select(
+        digest.alias("_d"), F.col("value").cast("binary").alias("_v"), "timestamp")
+    repeats = (
+        with_digest.groupBy("_d")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
         )
         .where(F.col("copies") >= 2)
-        .select(value_text("_v").alias("value"), "copies", "first_timestamp", "last_timestamp")
     )
+    values = with_digest.join(repeats.select("_d"), "_d", "left_semi").groupBy("_d").agg(F.first("_v").alias("_v"))
+    return repeats.join(values, "_d").select(
+        value_text("_v").alias("value"), "copies", "first_timestamp", "last_timestamp")
 
 
 def topic_offset_summary(records: DataFrame) -> DataFrame:

@@ -82,6 +82,7 @@ _CHAIN_OUT = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("value", T.BinaryType()),
     T.StructField("_ts", T.LongType()),
+    T.StructField("digest", T.StringType()),
 ])
 
 
@@ -96,7 +97,7 @@ def _walk_repeats(limit_us: int):
             keep.append(ok)
             if ok:
                 last = t
-        return rows[keep][["topic", "partition", "offset", "timestamp", "value", "_ts"]]
+        return rows[keep][["topic", "partition", "offset", "timestamp", "value", "_ts", "digest"]]
 
     return walk
 
@@ -111,27 +112,29 @@ def dedup_batch(batch: DataFrame, batch_id: int, state_table: str, out_table: st
     rows = batch.where(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", F.col("value").cast("binary").alias("value"),
         F.unix_micros("timestamp").alias("_ts"),
+        F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
     )
+    # State is keyed by the value's SHA-256 digest: 32 bytes per value held.
     state = latest(spark, state_table, before=batch_id)
     if state is None:
-        state = spark.createDataFrame([], "value binary, last_kept_us bigint")
-    rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("value")))
-    rows = rows.join(state.withColumnRenamed("last_kept_us", "_last"), "value", "left").persist()
+        state = spark.createDataFrame([], "digest string, last_kept_us bigint")
+    rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("digest")))
+    rows = rows.join(state.withColumnRenamed("last_kept_us", "_last"), "digest", "left").persist()
     try:
         singles = rows.where(F.col("_n") == 1).where(
             F.col("_last").isNull() | (F.col("_ts") - F.col("_last") > limit_us)
-        ).select("topic", "partition", "offset", "timestamp", "value", "_ts")
-        repeats = rows.where(F.col("_n") > 1).groupBy("value").applyInPandas(_walk_repeats(limit_us), _CHAIN_OUT)
+        ).select("topic", "partition", "offset", "timestamp", "value", "_ts", "digest")
+        repeats = rows.where(F.col("_n") > 1).groupBy("digest").applyInPandas(_walk_repeats(limit_us), _CHAIN_OUT)
         kept = singles.unionByName(repeats).persist()
         try:
             (
-                kept.drop("_ts").withColumn("batch", F.lit(batch_id).cast("long"))
+                kept.drop("_ts", "digest").withColumn("batch", F.lit(batch_id).cast("long"))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch").parquet(out_table)
             )
             newest = rows.agg(F.max("_ts")).first()[0]
-            updated = kept.groupBy("value").agg(F.max("_ts").alias("last_kept_us"))
-            carried = state.join(updated.select("value"), "value", "left_anti")
+            updated = kept.groupBy("digest").agg(F.max("_ts").alias("last_kept_us"))
+            carried = state.join(updated.select("digest"), "digest", "left_anti")
             next_state = carried.unionByName(updated)
             if newest is not None:
                 # Records may arrive up to the limit out of order; beyond that a
