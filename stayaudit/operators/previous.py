@@ -19,8 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _G_VAL, _G_NULL, _O_VAL, _O_NULL = "_grp_val", "_grp_null", "_ord_val", "_ord_null"
 _KEYS = [_G_VAL, _G_NULL, _O_VAL, _O_NULL]
@@ -33,7 +36,19 @@ def _null_safe_key(c: Column, default) -> tuple[Column, Column]:
     original, and keeps the columns usable as shuffle keys that later joins
     and windows on the same pair can reuse.
     """
-    return F.coalesce(c, F.lit(default)), c.isNull()
+    return F.coalesce(c, default), c.isNull()
+
+
+def _filler(df: DataFrame, name: str) -> Column:
+    """A non-null value of the column's own type, to stand in for nulls."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.DateType):
+        return F.lit(datetime.date(1970, 1, 1))
+    if isinstance(dtype, T.TimestampType):
+        return F.lit(datetime.datetime(1970, 1, 1))
+    return F.lit(0).cast(dtype)
 
 
 @dataclass(frozen=True)
@@ -56,8 +71,6 @@ def order_within_groups(
     group_col: str,
     order_col: str,
     tie_cols: list[str],
-    group_default=0,
-    order_default: str = "",
 ) -> Ordered:
     """Place each row after its predecessor in (order_col, *tie_cols) within group_col.
 
@@ -65,8 +78,8 @@ def order_within_groups(
     equal in every key are told apart arbitrarily but exactly once each, so
     repeated rows keep their multiplicity.
     """
-    g_val, g_null = _null_safe_key(F.col(group_col), group_default)
-    o_val, o_null = _null_safe_key(F.col(order_col), order_default)
+    g_val, g_null = _null_safe_key(F.col(group_col), _filler(df, group_col))
+    o_val, o_null = _null_safe_key(F.col(order_col), _filler(df, order_col))
     encoded = (
         df.withColumn(_G_VAL, g_val)
         .withColumn(_G_NULL, g_null)

@@ -113,3 +113,13 @@ def test_merge_upsert_equals_dedup(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     merged = sorted(map(tuple, Q.booking_merge_upsert(spark, folder).collect()))
     assert merged == sorted(map(tuple, Q.booking_dedup(spark, folder).collect()))
+
+
+def test_gaps_accept_date_typed_checkins(spark):
+    from pyspark.sql import functions as F
+
+    text = booking_df(spark)
+    dated = text.withColumn("srch_ci", F.col("srch_ci").cast("date")).withColumn("srch_co", F.col("srch_co").cast("date"))
+    as_text = sorted((r.expedia_id, r.date_diff_col) for r in B.booking_gaps(text).collect())
+    as_dates = sorted((r.expedia_id, r.date_diff_col) for r in B.booking_gaps(dated).collect())
+    assert as_text == as_dates
