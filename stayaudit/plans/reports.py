@@ -28,15 +28,34 @@ def keyed_hotels(hotels: DataFrame) -> DataFrame:
     return hotels.withColumn(_K, hotel_key("Id")).where(F.col(_K).isNotNull())
 
 
+def invalid_gap_pairs(invalid: DataFrame) -> DataFrame:
+    """Distinct (hotel_id, date_diff_col) pairs of the invalid rows."""
+    return invalid.where(F.col("hotel_id").isNotNull()).select("hotel_id", "date_diff_col").distinct()
+
+
+def attribute_rows(hotels: DataFrame) -> DataFrame:
+    """Distinct report attributes of the records that name a hotel, with the hotel key."""
+    return keyed_hotels(hotels).select(_K, *IDLE_COLUMNS[:-1]).distinct()
+
+
+def idle_from_parts(gap_pairs: DataFrame, attrs: DataFrame) -> DataFrame:
+    """The idle report from its two deduplicated sides.
+
+    An Id text names exactly one hotel key, so the joined rows are already
+    distinct in the nine report columns.
+    """
+    joined = gap_pairs.join(attrs, gap_pairs["hotel_id"] == attrs[_K], "inner")
+    return joined.select(*IDLE_COLUMNS).distinct()
+
+
 def idle_hotel_report(invalid: DataFrame, hotels: DataFrame) -> DataFrame:
     """Distinct hotel attributes with each distinct invalid gap length.
 
     Both sides are deduplicated before the join: distinct (hotel, gap) pairs
-    and distinct attribute rows. An Id text names exactly one hotel key, so
-    the joined rows are already distinct in the nine report columns.
+    and distinct attribute rows.
     """
-    gaps = invalid.where(F.col("hotel_id").isNotNull()).select("hotel_id", "date_diff_col").distinct()
-    attrs = keyed_hotels(hotels).select(_K, *IDLE_COLUMNS[:-1]).distinct()
+    gaps = invalid_gap_pairs(invalid)
+    attrs = attribute_rows(hotels)
     joined = gaps.join(attrs, gaps["hotel_id"] == attrs[_K], "inner")
     return joined.select(*IDLE_COLUMNS)
 
@@ -55,21 +74,30 @@ def idle_report_for_period(gaps: DataFrame, hotels: DataFrame, start: str, end:
     return idle_hotel_report(invalid, hotels)
 
 
-def _bookings_per_hotel(valid: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    extra = extra or []
-    return valid.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id", *extra).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+def bookings_per_hotel(valid: DataFrame) -> DataFrame:
+    """Valid rows per non-null hotel: (hotel_id, _n)."""
+    return valid.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id").agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _records_per_hotel(hotels: DataFrame, dims: list[str]) -> DataFrame:
+def records_per_hotel(hotels: DataFrame, dims: list[str]) -> DataFrame:
+    """Records per hotel key and attributes ``dims``: (_hotel_key, *dims, _m)."""
     return keyed_hotels(hotels).groupBy(_K, *dims).agg(F.count(F.lit(1)).alias("_m"))
 
 
+def pairs_from_parts(n: DataFrame, m: DataFrame, dims: list[str]) -> DataFrame:
+    """Joined pairs per ``dims`` from per-hotel booking counts and per-key record counts.
+
+    Record counts may come in several rows per key and value of ``dims``
+    (they add up), so this also combines partial summaries.
+    """
+    joined = n.join(m, n["hotel_id"] == m[_K], "inner")
+    return joined.groupBy(*dims).agg(F.sum(F.col("_n") * F.col("_m")).cast("long").alias("row_count"))
+
+
 def weighted_pairs(valid: DataFrame, hotels: DataFrame, dims: list[str]) -> DataFrame:
     """Per hotel and record attributes ``dims``: the number of joined pairs, ``_pairs``."""
-    n = _bookings_per_hotel(valid)
-    m = _records_per_hotel(hotels, dims)
+    n = bookings_per_hotel(valid)
+    m = records_per_hotel(hotels, dims)
     joined = n.join(m, n["hotel_id"] == m[_K], "inner")
     return joined.select(*dims, (F.col("_n") * F.col("_m")).alias("_pairs"))
 
@@ -105,7 +133,7 @@ def valid_row_rollup(valid: DataFrame, hotels: DataFrame) -> DataFrame:
 
 def valid_booking_count_by_country(valid: DataFrame, hotels: DataFrame) -> DataFrame:
     """Valid bookings per hotel country, each booking once per country it belongs to."""
-    n = _bookings_per_hotel(valid)
+    n = bookings_per_hotel(valid)
     countries = keyed_hotels(hotels).select(_K, "Country").distinct()
     joined = n.join(countries, n["hotel_id"] == countries[_K], "inner")
     return joined.groupBy("Country").agg(

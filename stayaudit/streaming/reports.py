@@ -1,13 +1,19 @@
 """Reports kept current while bookings and topic records stream in.
 
-Two queries feed two bucketed tables: the booking gaps
-(``streaming.bookings.keep_gaps_current``) and the decoded records
-(``streaming.hotels.keep_decoded_records``). After each batch of either, the
-report is recomputed from the two tables with the batch plans, which
-aggregate each side per hotel before joining, and written as a new version
-of a small report table. Late bookings that move rows between the valid and
-invalid sets, and late records that add joined pairs, are therefore reflected
-as soon as their batch commits.
+Each report is a join of two per-hotel summaries, and each summary is kept by
+its own query with ``operators.buckets``: a batch appends its rows to that
+side's history and recomputes the summary of the hash buckets it touched.
+
+- Country counts: valid bookings per hotel (from the gaps of the touched hotel
+  buckets) and records per (hotel key, Country) (from the touched Id buckets).
+- Idle alerts: distinct (hotel, invalid gap) pairs and distinct attribute rows.
+
+After every batch of either side the report is recomputed from the two
+summary tables, which hold about one row per hotel (and attribute variant),
+not one per booking or record, and written as a new version of a small
+report table. Late bookings that move rows between the valid and invalid
+sets, and late records that add joined pairs or attribute versions, are in
+the report as soon as their batch commits.
 """
 
 from __future__ import annotations
@@ -16,50 +22,80 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.buckets import read_result
+from ..functions.hotel_records import decode_records
+from ..operators.buckets import read_result, refresh_buckets
 from ..operators.versions import latest, write_version
-from ..plans.bookings import invalid_bookings, valid_bookings
-from ..plans.reports import count_by_country, idle_hotel_report
-from .bookings import keep_gaps_current
-from .hotels import keep_decoded_records
-
-
-def _refresher(spark: SparkSession, gaps_table: str, hotels_table: str, report_table: str,
-               report: Callable[[DataFrame, DataFrame], DataFrame]):
-    def refresh(_batch_id: int) -> None:
+from ..plans.bookings import booking_gaps, invalid_bookings, valid_bookings
+from ..plans.hotels import ARRIVAL_ORDER
+from ..plans.reports import (
+    attribute_rows,
+    bookings_per_hotel,
+    idle_from_parts,
+    invalid_gap_pairs,
+    pairs_from_parts,
+    records_per_hotel,
+)
+
+
+def _side(stream: DataFrame, key, history: str, summary: str, checkpoint: str,
+          compute: Callable[[DataFrame], DataFrame], refresh, trigger) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh_buckets(batch, batch_id, key, history, summary, compute)
+        refresh()
+
+    return (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(handle)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def _keep_report(spark: SparkSession, bookings: DataFrame, records: DataFrame, work: str,
+                 booking_summary, record_summary, combine, trigger) -> tuple[StreamingQuery, StreamingQuery, str]:
+    booking_table, record_table, report_table = f"{work}/booking_summary", f"{work}/record_summary", f"{work}/report"
+
+    def refresh() -> None:
         try:
-            gaps = read_result(spark, gaps_table)
-            hotels = read_result(spark, hotels_table)
+            n, m = read_result(spark, booking_table), read_result(spark, record_table)
         except Exception:
-            return  # one of the inputs has not delivered a batch yet
-        write_version(report(gaps, hotels), report_table, time.time_ns() // 1000)
-
-    return refresh
-
+            return  # one side has not committed a batch yet
+        write_version(combine(n, m), report_table, time.time_ns() // 1000)
 
-def _run_both(spark, bookings, records, work: str, report, trigger):
-    paths = {k: f"{work}/{k}" for k in ("booking_history", "gaps", "record_history", "hotels", "report")}
-    refresh = _refresher(spark, paths["gaps"], paths["hotels"], paths["report"], report)
-    q1 = keep_decoded_records(records, paths["record_history"], paths["hotels"], f"{work}/_ck_records",
-                              trigger=trigger, after_batch=refresh)
-    q2 = keep_gaps_current(bookings, paths["booking_history"], paths["gaps"], f"{work}/_ck_bookings",
-                           trigger=trigger, after_batch=refresh)
-    return q1, q2, paths["report"]
+    decoded = decode_records(records, "value", keep=ARRIVAL_ORDER)
+    q_records = _side(decoded, F.col("Id"), f"{work}/record_history", record_table, f"{work}/_ck_records",
+                      record_summary, refresh, trigger)
+    q_bookings = _side(bookings, F.col("hotel_id"), f"{work}/booking_history", booking_table,
+                       f"{work}/_ck_bookings", lambda rows: booking_summary(booking_gaps(rows)), refresh, trigger)
+    return q_records, q_bookings, report_table
 
 
 def keep_country_counts(spark: SparkSession, bookings: DataFrame, records: DataFrame, work: str,
                         trigger: dict | None = None):
-    """Start the two queries; returns them and the report table path."""
-    return _run_both(spark, bookings, records, work,
-                     lambda gaps, hotels: count_by_country(valid_bookings(gaps), hotels), trigger)
+    """Start the two queries that keep per-country joined-pair counts; returns them and the report path."""
+    return _keep_report(
+        spark, bookings, records, work,
+        booking_summary=lambda gaps: bookings_per_hotel(valid_bookings(gaps)),
+        # Id stays in the grouping so each summary row lives in its Id's bucket.
+        record_summary=lambda hotels: records_per_hotel(hotels, ["Id", "Country"]),
+        combine=lambda n, m: pairs_from_parts(n, m, ["Country"]),
+        trigger=trigger,
+    )
 
 
 def keep_idle_alerts(spark: SparkSession, bookings: DataFrame, records: DataFrame, work: str,
                      trigger: dict | None = None):
     """Start the two queries that keep the idle-hotel alert table current."""
-    return _run_both(spark, bookings, records, work,
-                     lambda gaps, hotels: idle_hotel_report(invalid_bookings(gaps), hotels), trigger)
+    return _keep_report(
+        spark, bookings, records, work,
+        booking_summary=lambda gaps: invalid_gap_pairs(invalid_bookings(gaps)),
+        record_summary=attribute_rows,
+        combine=idle_from_parts,
+        trigger=trigger,
+    )
 
 
 def current_report(spark: SparkSession, report_table: str) -> DataFrame | None:

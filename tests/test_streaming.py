@@ -202,3 +202,37 @@ def test_valid_export_stream_appends_each_batch(spark):
     assert second == {i for i in final_valid if i > 8}
     assert {r.expedia_id for r in out.where("batch = 0").collect()} == {2, 3, 6}
     assert sorted(os.listdir(f"{work}/out"))[-2:] == ["srch_ci_year=2016", "srch_ci_year=2017"]
+
+
+def test_live_reports_follow_late_bookings_and_records(spark):
+    from stayaudit.plans import reports as R
+    from stayaudit.streaming import reports as SR
+
+    books_in = tempfile.mkdtemp(prefix="bookings-in-", dir="/tmp")
+    topic_in = tempfile.mkdtemp(prefix="topic-in-", dir="/tmp")
+    rows = booking_df(spark)
+    topic = topic_df(spark)
+    _drop(rows.where("id NOT IN (4, 9)"), books_in, "a.parquet")
+    _drop(topic.where("offset < 4"), topic_in, "a.parquet")
+
+    def run(kind):
+        work = os.path.join(base, kind)
+        bookings = _booking_stream(spark, books_in)
+        records = spark.readStream.schema(topic.schema).option("pathGlobFilter", "*.parquet").parquet(topic_in)
+        start = SR.keep_country_counts if kind == "counts" else SR.keep_idle_alerts
+        q1, q2, report = start(spark, bookings, records, work)
+        q1.awaitTermination()
+        q2.awaitTermination()
+        return SR.current_report(spark, report)
+
+    base = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    run("counts")
+    run("alerts")
+    _drop(rows.where("id IN (4, 9)"), books_in, "b.parquet")   # late bookings revise gaps at hotels 1 and 2
+    _drop(topic.where("offset >= 4"), topic_in, "b.parquet")  # late records for hotel 4 and others
+    counts = {r.Country: r.row_count for r in run("counts").collect()}
+    alerts = sorted(tuple(r) for r in run("alerts").collect())
+    hotels = H.hotel_weather(topic)
+    valid, invalid = B.split_sets(B.booking_gaps(rows))
+    assert counts == {r.Country: r.row_count for r in R.count_by_country(valid, hotels).collect()}
+    assert alerts == sorted(tuple(r) for r in R.idle_hotel_report(invalid, hotels).collect())
