@@ -71,12 +71,17 @@ def order_within_groups(
     group_col: str,
     order_col: str,
     tie_cols: list[str],
+    blocks: DataFrame | None = None,
 ) -> Ordered:
     """Place each row after its predecessor in (order_col, *tie_cols) within group_col.
 
     Nulls sort first in every key and all null groups form one group. Rows
     equal in every key are told apart arbitrarily but exactly once each, so
     repeated rows keep their multiplicity.
+
+    ``blocks`` (group_col, order_col, block_rows) may give the block table of
+    a larger history than ``df``: then ``df`` may hold only some whole blocks
+    of a group, and each block's predecessor is still found in the history.
     """
     g_val, g_null = _null_safe_key(F.col(group_col), _filler(df, group_col))
     o_val, o_null = _null_safe_key(F.col(order_col), _filler(df, order_col))
@@ -95,7 +100,13 @@ def order_within_groups(
     # One row per block, counted with a map-side partial aggregation, so this
     # second pass over the input shuffles only a few rows per task. The key
     # values are decoded from the null-safe pair rather than carried along.
-    blocks = encoded.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("block_rows"))
+    if blocks is None:
+        blocks = encoded.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("block_rows"))
+    else:
+        blocks = blocks.select(
+            group_col, order_col, "block_rows",
+            g_val.alias(_G_VAL), g_null.alias(_G_NULL), o_val.alias(_O_VAL), o_null.alias(_O_NULL),
+        )
     blocks = blocks.select(
         *_KEYS,
         F.when(~F.col(_G_NULL), F.col(_G_VAL)).alias(group_col),

@@ -28,21 +28,23 @@ def validity(gap: Column, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI) -> Column:
     ).otherwise(F.lit("valid"))
 
 
-def _ordered_bookings(bookings: DataFrame, carry: list[str] | None = None):
+def _ordered_bookings(bookings: DataFrame, carry: list[str] | None = None, blocks: DataFrame | None = None):
     rows = bookings.select("hotel_id", F.col("id").alias("expedia_id"), "srch_ci", "srch_co", *(carry or []))
-    return order_within_groups(rows, "hotel_id", "srch_ci", ["srch_co", "expedia_id"])
+    return order_within_groups(rows, "hotel_id", "srch_ci", ["srch_co", "expedia_id"], blocks)
 
 
-def booking_gaps(bookings: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def booking_gaps(bookings: DataFrame, carry: list[str] | None = None, blocks: DataFrame | None = None) -> DataFrame:
     """Days since the previous check-in at the same hotel, for every booking row.
 
     Within each hotel (null hotel_ids together) rows are ordered by srch_ci,
     srch_co (stored text, nulls first) and id. The gap is null on a hotel's
     first row and when either check-in does not read as a date; unpadded
     dates sort as text, so a gap can be negative. ``carry`` names input
-    columns to keep alongside.
+    columns to keep alongside. ``blocks`` (hotel_id, srch_ci, block_rows) of a
+    larger history lets ``bookings`` hold only some whole (hotel, check-in)
+    blocks of that history; see ``operators.previous``.
     """
-    ordered = _ordered_bookings(bookings, carry).rows
+    ordered = _ordered_bookings(bookings, carry, blocks).rows
     gap = F.datediff(read_date("srch_ci"), read_date("prev_order"))
     return ordered.select("hotel_id", "expedia_id", "srch_ci", "srch_co", gap.alias("date_diff_col"), *(carry or []))
 

@@ -2,18 +2,19 @@
 
 Gaps depend on a hotel's whole history: a late booking whose check-in sorts
 before rows already seen changes the gap of the row after it. Each micro-batch
-therefore refreshes the gaps of every hotel in the buckets it touched from the
-accumulated rows of those buckets (``operators.buckets``), and the current
-bookings keyed by id are kept the same way.
+therefore appends to a history partitioned by (hotel bucket, check-in month)
+and rewrites only the gap partitions whose blocks it can have changed. The
+current bookings keyed by id are kept by bucket (``operators.buckets``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.buckets import DEFAULT_BUCKETS, read_result, refresh_buckets
+from ..operators.buckets import DEFAULT_BUCKETS, key_bucket, overwrite_partitions, read_result, refresh_buckets
 from ..plans.bookings import booking_dedup, booking_gaps
 
 
@@ -26,6 +27,68 @@ def _run(stream: DataFrame, checkpoint: str, handler, trigger: dict | None) -> S
     )
 
 
+def _month(srch_ci):
+    """The month partition of a check-in: its first seven characters, behind a letter.
+
+    Every row of a (hotel, check-in) block lands in the same partition. The
+    letter keeps the value non-empty (an empty value would share the null
+    partition) and textual when the folder is read back.
+    """
+    return F.concat(F.lit("m"), F.coalesce(F.substring(srch_ci.cast("string"), 1, 7), F.lit("")))
+
+
+def update_gaps(batch: DataFrame, batch_id: int, history: str, gaps_table: str,
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one batch of booking rows and refresh only the gaps it can have changed.
+
+    A new row at (hotel, check-in c) can change the gaps in the block of c and
+    in the next block after c, nothing else. History and gaps are partitioned
+    by (hotel bucket, check-in month), so the batch rewrites only the month
+    partitions holding those blocks; each block's predecessor comes from the
+    block table of the touched buckets, aggregated from two history columns.
+    Every write is recomputed from the history, so replaying a batch leaves
+    the tables as they were.
+    """
+    spark = batch.sparkSession
+    rows = batch.select("hotel_id", "id", "srch_ci", "srch_co").withColumn(
+        "bucket", key_bucket(F.col("hotel_id"), buckets)).withColumn("month", _month(F.col("srch_ci")))
+    rows = rows.withColumn("batch", F.lit(batch_id).cast("long")).persist()
+    try:
+        new_blocks = rows.select("bucket", "hotel_id", "srch_ci").distinct().persist()
+        touched = sorted(r.bucket for r in new_blocks.select("bucket").distinct().collect())
+        if not touched:
+            return
+        overwrite_partitions(rows, history, ["bucket", "month", "batch"])
+    finally:
+        rows.unpersist()
+    schema = T.StructType(
+        batch.select("hotel_id", "id", "srch_ci", "srch_co").schema.fields
+        + [T.StructField("bucket", T.IntegerType()), T.StructField("month", T.StringType()),
+           T.StructField("batch", T.LongType())]
+    )
+    past = spark.read.schema(schema).parquet(history).where(F.col("bucket").isin(touched))
+    blocks = past.groupBy("bucket", "hotel_id", "srch_ci").agg(F.count(F.lit(1)).alias("block_rows"))
+    # The block after each block, null-safe on the hotel and nulls first on check-in.
+    w = Window.partitionBy("bucket", "hotel_id").orderBy(F.col("srch_ci").asc_nulls_first())
+    following = blocks.select("bucket", "hotel_id", "srch_ci", F.lead("srch_ci").over(w).alias("_next"),
+                              F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next"))
+    hit = following.join(
+        new_blocks,
+        (following["bucket"] == new_blocks["bucket"]) & following["hotel_id"].eqNullSafe(new_blocks["hotel_id"])
+        & following["srch_ci"].eqNullSafe(new_blocks["srch_ci"]),
+        "left_semi",
+    )
+    months = hit.select("bucket", _month(F.col("srch_ci")).alias("month")).unionByName(
+        hit.where("_has_next").select("bucket", _month(F.col("_next")).alias("month"))
+    ).distinct()
+    affected = [(r.bucket, r.month) for r in months.collect()]
+    new_blocks.unpersist()
+    keys = F.concat_ws("|", F.col("bucket").cast("string"), F.col("month"))
+    part = past.where(keys.isin([f"{b}|{m}" for b, m in affected])).drop("batch")
+    gaps = booking_gaps(part, carry=["bucket", "month"], blocks=blocks.drop("bucket"))
+    overwrite_partitions(gaps, gaps_table, ["bucket", "month"])
+
+
 def keep_gaps_current(bookings: DataFrame, history: str, gaps_table: str, checkpoint: str,
                       buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None,
                       after_batch=None) -> StreamingQuery:
@@ -35,7 +98,7 @@ def keep_gaps_current(bookings: DataFrame, history: str, gaps_table: str, checkp
     reports that derive from them.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_buckets(batch, batch_id, F.col("hotel_id"), history, gaps_table, booking_gaps, buckets)
+        update_gaps(batch, batch_id, history, gaps_table, buckets)
         if after_batch:
             after_batch(batch_id)
 
@@ -52,7 +115,7 @@ def keep_current_bookings(bookings: DataFrame, history: str, table: str, checkpo
 
 
 def current(spark, table: str) -> DataFrame:
-    return read_result(spark, table)
+    return read_result(spark, table).drop("month")
 
 
 def export_batch(spark, batch_id: int, history: str, touched: list[int], export_path: str) -> None:
@@ -67,7 +130,7 @@ def export_batch(spark, batch_id: int, history: str, touched: list[int], export_
     from ..plans.export import export_rows
     from ..sources.avro import AVRO
 
-    rows = spark.read.parquet(history).where(F.col("bucket").isin(touched))
+    rows = spark.read.parquet(history).where(F.col("bucket").isin(touched)).drop("month")
     gaps = booking_gaps(rows, carry=["batch"]).where(F.col("batch") == batch_id)
     out = export_rows(valid_bookings(gaps)).withColumn("batch", F.lit(batch_id).cast("long"))
     (
@@ -83,7 +146,8 @@ def export_valid_stream(bookings: DataFrame, history: str, gaps_table: str, expo
                         buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
     """Keep the gaps current and append each batch's valid bookings to the yearly folders."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = refresh_buckets(batch, batch_id, F.col("hotel_id"), history, gaps_table, booking_gaps, buckets)
+        update_gaps(batch, batch_id, history, gaps_table, buckets)
+        touched = sorted(r.b for r in batch.select(key_bucket(F.col("hotel_id"), buckets).alias("b")).distinct().collect())
         if touched:
             export_batch(batch.sparkSession, batch_id, history, touched, export_path)
 

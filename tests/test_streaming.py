@@ -236,3 +236,30 @@ def test_live_reports_follow_late_bookings_and_records(spark):
     valid, invalid = B.split_sets(B.booking_gaps(rows))
     assert counts == {r.Country: r.row_count for r in R.count_by_country(valid, hotels).collect()}
     assert alerts == sorted(tuple(r) for r in R.idle_hotel_report(invalid, hotels).collect())
+
+
+def test_gap_stream_rewrites_only_affected_months(spark):
+    watched = tempfile.mkdtemp(prefix="bookings-in-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="gaps-", dir="/tmp")
+    rows = booking_df(spark)
+    _drop(rows.where("id <> 4"), watched, "a.parquet")
+
+    def start():
+        return SB.keep_gaps_current(_booking_stream(spark, watched), f"{work}/h", f"{work}/g", f"{work}/ck")
+
+    def files():
+        out = set()
+        for root, _, names in os.walk(f"{work}/g"):
+            out |= {os.path.join(root, n) for n in names if n.endswith(".parquet")}
+        return out
+
+    _run(start)
+    before = files()
+    _drop(rows.where("id = 4"), watched, "b.parquet")  # 2017-01-02 at hotel 1: its block and the next change
+    _run(start)
+    after = files()
+    rewritten = {os.path.dirname(f) for f in after - before}
+    assert len(rewritten) <= 2
+    assert all("month=m2017-01" in d or "month=m2017-02" in d for d in rewritten)
+    got = collections.Counter(tuple(r) for r in SB.current(spark, f"{work}/g").select(*B.GAP_COLUMNS).collect())
+    assert got == collections.Counter(tuple(r) for r in B.booking_gaps(rows).collect())
