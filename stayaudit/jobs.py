@@ -4,14 +4,14 @@ Settings come from the Spark configuration, so a properties file passed to
 ``spark-submit --properties-file`` configures a run:
 
 ==============================  ================================================
-``spark.hdfs.master``           filesystem URI prefixed to the two paths below
-``spark.hdfs.expedia.path``     folder of Avro booking files
-``spark.hdfs.store.valid.path`` export folder, replaced by each run
-``spark.offsets.starting``      ``earliest``, ``latest`` or a JSON offset map
+``spark.audit.fs.prefix``       filesystem URI prefixed to the two paths below
+``spark.audit.bookings.path``   folder of Avro booking files
+``spark.audit.export.path``     export folder, replaced by each run
+``spark.audit.offsets.starting`` ``earliest``, ``latest`` or a JSON offset map
 ``spark.audit.kafka.servers``   Kafka bootstrap servers
 ``spark.audit.kafka.topic``     hotel-weather topic (default ``hotel-weather``)
 ``spark.audit.reports.path``    where the reports table is written (default:
-                                ``reports`` beside the export folder)
+                                ``<export folder>_reports``)
 ==============================  ================================================
 
 Usage::
@@ -48,13 +48,13 @@ def _offsets(text: str):
 
 
 def audit(spark: SparkSession) -> None:
-    master = _setting(spark, "spark.hdfs.master", "")
-    bookings_path = master + _setting(spark, "spark.hdfs.expedia.path")
-    export_path = master + _setting(spark, "spark.hdfs.store.valid.path")
+    prefix = _setting(spark, "spark.audit.fs.prefix", "")
+    bookings_path = prefix + _setting(spark, "spark.audit.bookings.path")
+    export_path = prefix + _setting(spark, "spark.audit.export.path")
     reports_path = _setting(spark, "spark.audit.reports.path", export_path.rstrip("/") + "_reports")
     servers = _setting(spark, "spark.audit.kafka.servers")
     topic = _setting(spark, "spark.audit.kafka.topic", DEFAULT_TOPIC)
-    starting = _offsets(_setting(spark, "spark.offsets.starting", "earliest"))
+    starting = _offsets(_setting(spark, "spark.audit.offsets.starting", "earliest"))
     bookings = read_booking_folder(spark, bookings_path)
     records = read_topic(spark, servers, topic, starting=starting, ending="latest")
     run_audit(spark, bookings, records, export_path=export_path, reports_path=reports_path, out=sys.stdout)
