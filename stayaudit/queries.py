@@ -342,7 +342,7 @@ def streaming_booking_gaps(spark: SparkSession, inputs_dir: str) -> DataFrame:
     run = new_run_dir(spark, "gaps-stream")
     _await(SB.keep_gaps_current(_booking_stream(spark, inputs_dir), f"{run}/history", f"{run}/gaps",
                                 f"{run}/_checkpoint"))
-    return SB.current(spark, f"{run}/gaps").select(*B.GAP_COLUMNS)
+    return SB.current_gaps(spark, f"{run}/gaps")
 
 
 def booking_merge_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:

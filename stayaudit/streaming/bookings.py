@@ -115,7 +115,15 @@ def keep_current_bookings(bookings: DataFrame, history: str, table: str, checkpo
 
 
 def current(spark, table: str) -> DataFrame:
-    return read_result(spark, table).drop("month")
+    """The rows of a table kept by these jobs, without its bucket column."""
+    return read_result(spark, table)
+
+
+def current_gaps(spark, gaps_table: str) -> DataFrame:
+    """The rows of a gaps table, without its partition columns."""
+    from ..plans.bookings import GAP_COLUMNS
+
+    return read_result(spark, gaps_table).select(*GAP_COLUMNS)
 
 
 def export_batch(spark, batch_id: int, history: str, touched: list[int], export_path: str) -> None:
