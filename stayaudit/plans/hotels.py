@@ -204,20 +204,42 @@ def current_hotel_dimension(decoded: DataFrame) -> DataFrame:
 def hotel_dimension_history(records: DataFrame) -> DataFrame:
     """Version history of each hotel's attributes: one row per unchanged stretch.
 
-    Per-Id records are few (one per weather day), so a window over each Id's
-    records is bounded by the number of days the feed covers.
+    A version starts at an Id's first record and wherever the attributes
+    differ from the previous record's. Records are windowed per (Id, UTC day)
+    rather than per Id, so a hotel with a very long feed is spread over its
+    days: each day block finds its changes locally, and a small window over
+    the day blocks of an Id supplies the record before each block and the
+    number of versions begun before it.
     """
     h = hotel_weather(records, keep=ARRIVAL_ORDER).where(F.col("Id").isNotNull())
-    w = Window.partitionBy("Id").orderBy(*ARRIVAL_ORDER)
     attrs = F.struct(*ATTRIBUTE_FIELDS)
-    prev = F.lag(attrs).over(w)
-    changed = prev.isNull() | ~prev.eqNullSafe(attrs)
-    versioned = (
-        h.withColumn("_change", changed.cast("int"))
-        .withColumn("version", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    rows = h.withColumn("_attrs", attrs).withColumn("_day", utc_date("timestamp"))
+    in_day = Window.partitionBy("Id", "_day").orderBy(*ARRIVAL_ORDER)
+    prev_in_day = F.lag("_attrs").over(in_day)
+    rows = rows.withColumn("_rank", F.row_number().over(in_day)).withColumn(
+        "_inner_change", (prev_in_day.isNotNull() & ~prev_in_day.eqNullSafe(F.col("_attrs"))).cast("int"))
+
+    days = rows.groupBy("Id", "_day").agg(
+        F.min_by("_attrs", _arrival_struct()).alias("_first"),
+        F.max_by("_attrs", _arrival_struct()).alias("_last"),
+        F.sum("_inner_change").alias("_inner"),
+    )
+    by_day = Window.partitionBy("Id").orderBy("_day")
+    prev_last = F.lag("_last").over(by_day)
+    days = days.withColumn(
+        "_opens", (prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first"))).cast("int")
+    ).withColumn("_before", F.coalesce(
+        F.sum(F.col("_opens") + F.col("_inner")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
+
+    rows = rows.join(days.select("Id", "_day", "_opens", "_before"), ["Id", "_day"])
+    change = F.when(F.col("_rank") == 1, F.col("_opens")).otherwise(F.col("_inner_change"))
+    versioned = rows.withColumn("_change", change).withColumn(
+        "version",
+        (F.col("_before") + F.sum("_change").over(in_day.rowsBetween(Window.unboundedPreceding, 0))).cast("int"),
     )
     per_version = versioned.groupBy("Id", "version").agg(
-        F.min_by(attrs, _arrival_struct()).alias("_a"),
+        F.min_by("_attrs", _arrival_struct()).alias("_a"),
         F.min("timestamp").alias("valid_from"),
         F.count(F.lit(1)).alias("records"),
     )

@@ -105,3 +105,25 @@ def test_audit_job_prints_every_row_in_full(spark):
     idle = sorted(tuple(r) for r in R.idle_hotel_report(invalid, hotels).collect())
     got_idle = sorted(tuple(r)[1:10] for r in reports.where("report = 'idle'").collect())
     assert got_idle == idle
+
+
+def test_dimension_history_with_changes_inside_a_day(spark):
+    import datetime
+
+    base = datetime.datetime(2017, 3, 1, 8, 0)
+    h = datetime.timedelta(hours=5)
+    # Made-up records of one hotel: two changes on one day, a name that returns, a repeat.
+    names = ["A", "A", "B", "A", "A", "C", "C", None, None, "A"]
+    values = ['{"Id":"7","Name":%s,"Country":"FR"}' % ("null" if n is None else f'"{n}"') for n in names]
+    rows = [(b"0", v.encode(), "t", 0, i, base + i * h, 0) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, timestampType int")
+    got = [(r.version, r.Name, r.records, r.valid_from, r.valid_to)
+           for r in H.hotel_dimension_history(df).orderBy("version").collect()]
+    expected, start = [], 0
+    for i in range(1, len(names) + 1):
+        if i == len(names) or names[i] != names[start]:
+            expected.append((len(expected) + 1, names[start], i - start, base + start * h,
+                             base + i * h if i < len(names) else None))
+            start = i
+    assert got == expected
