@@ -243,10 +243,13 @@ def hotel_dimension_history(records: DataFrame) -> DataFrame:
         F.min("timestamp").alias("valid_from"),
         F.count(F.lit(1)).alias("records"),
     )
-    nxt = Window.partitionBy("Id").orderBy("version")
-    return per_version.select(
+    # Each version ends where the next one starts: a join on (Id, version),
+    # which spreads a hotel with many versions instead of windowing them.
+    following = per_version.select(
+        "Id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return per_version.join(following, ["Id", "version"], "left").select(
         "Id", "version", *[F.col("_a")[n].alias(n) for n in ATTRIBUTE_FIELDS],
-        "valid_from", F.lead("valid_from").over(nxt).alias("valid_to"), "records",
+        "valid_from", "valid_to", "records",
     )
 
 
