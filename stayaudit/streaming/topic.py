@@ -118,14 +118,23 @@ def dedup_batch(batch: DataFrame, batch_id: int, state_table: str, out_table: st
     state = latest(spark, state_table, before=batch_id)
     if state is None:
         state = spark.createDataFrame([], "digest string, last_kept_us bigint")
-    rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("digest")))
+    per_value = Window.partitionBy("digest")
+    rows = (
+        rows.withColumn("_n", F.count(F.lit(1)).over(per_value))
+        .withColumn("_first", F.min("_ts").over(per_value))
+        .withColumn("_span", F.max("_ts").over(per_value) - F.col("_first"))
+        .withColumn("_pos", F.row_number().over(per_value.orderBy(*_ORDER)))
+    )
     rows = rows.join(state.withColumnRenamed("last_kept_us", "_last"), "digest", "left").persist()
     try:
-        singles = rows.where(F.col("_n") == 1).where(
-            F.col("_last").isNull() | (F.col("_ts") - F.col("_last") > limit_us)
-        ).select("topic", "partition", "offset", "timestamp", "value", "_ts", "digest")
-        repeats = rows.where(F.col("_n") > 1).groupBy("digest").applyInPandas(_walk_repeats(limit_us), _CHAIN_OUT)
-        kept = singles.unionByName(repeats).persist()
+        out_cols = ["topic", "partition", "offset", "timestamp", "value", "_ts", "digest"]
+        opens = F.col("_last").isNull() | (F.col("_first") - F.col("_last") > limit_us)
+        # A value seen once, or whose copies all fall within the limit of a kept
+        # first copy, is decided here; only the other repeats walk in order.
+        simple = (F.col("_n") == 1) | ((F.col("_span") <= limit_us) & opens)
+        decided = rows.where(simple & (F.col("_pos") == 1) & opens).select(*out_cols)
+        repeats = rows.where(~simple).groupBy("digest").applyInPandas(_walk_repeats(limit_us), _CHAIN_OUT)
+        kept = decided.unionByName(repeats).persist()
         try:
             (
                 kept.drop("_ts", "digest").withColumn("batch", F.lit(batch_id).cast("long"))
