@@ -27,7 +27,7 @@ K, S, SIZE = 16, 8, 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def joined_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Hash of two neighbouring stretches from their hashes."""
     z = (a * _MIX + b) * np.uint64(0xBF58476D1CE4E5B9)
     return z ^ (z >> np.uint64(32))
@@ -47,10 +47,10 @@ def fingerprints(texts: list[str], k: int = K, s: int = S, size: int = SIZE) ->
     pad = "\0" * (k // 2), "\0" * (k - k // 2)
     codes = np.frombuffer("".join(pad[0] + t + pad[1] for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = codes.astype(np.uint64) + np.uint64(1)
-    inner = over(letters, s, _joined) * _MIX
+    inner = over(letters, s, joined_hash) * _MIX
     lowest = over(inner, k - s + 1, np.minimum)
     anchor = (inner[: len(lowest)] == lowest) | (inner[k - s :] == lowest)
-    hashes = (over(letters, k, _joined) * _MIX >> np.uint64(32)).astype(np.uint32)
+    hashes = (over(letters, k, joined_hash) * _MIX >> np.uint64(32)).astype(np.uint32)
     made, start = [], 0
     for text in texts:
         end = start + len(text) + 1
