@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .chat_windows import digest_windows, format_conversations
+from .decontaminate import find_items
 from .language_id import identify_languages, language_samples
 from .merge_dropout import decode_pieces, encode_texts
 from .secret_scan import find_secrets, label_credentials
+from .simhash import near_duplicates
+from .suffix_dedup import remove_repeats
 from .syncmers import fingerprint_edits
 from .texts import documents
 from .token_counts import count_tokens
+from .toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
 
 def vocabulary(name: str) -> str:
@@ -35,6 +39,17 @@ def document_fingerprints(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return fingerprint_edits(documents(spark, inputs_dir))
 
 
+def passage_dedup(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 50 bytes or more that an earlier one has."""
+    return remove_repeats(documents(spark, inputs_dir))
+
+
+def similar_documents(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id that links of four bits or fewer lead to."""
+    found = near_duplicates(documents(spark, inputs_dir), words=4, bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def secret_scan(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the pattern matches, and all spans."""
     docs = documents(spark, inputs_dir)
@@ -57,6 +72,29 @@ def document_languages(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), F.col("margin").alias("score"), "language")
 
 
+def benchmark_leaks(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item of which it holds four fifths of the shingles or more."""
+    return find_items(documents(spark, inputs_dir), spark.read.parquet(f"{inputs_dir}/benchmark.parquet"))
+
+
+def toxicity_model(spark: SparkSession, inputs_dir: str, rows: int = 3000) -> ToxicityModel:
+    """The toxicity model of a folder's labels; one fold in five is held out.
+
+    Label rows are sampled first: at most ``rows`` ids of each label, so they
+    can be sent to the documents rather than these to them.
+    """
+    labels = spark.read.parquet(f"{inputs_dir}/labels.parquet").where(fold("doc_id", 5) != 0).where(F.col("toxic").isin(0, 1))
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = labels.select("doc_id", "toxic").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
+    return learn_toxicity(documents(spark, inputs_dir).select("doc_id", "text").join(F.broadcast(picked), "doc_id"), rows)
+
+
+def document_toxicity(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Every document's toxicity score, with the words that cause it."""
+    scored = score_toxicity(documents(spark, inputs_dir), toxicity_model(spark, inputs_dir))
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
 def chat_digests(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """All conversations formatted into windows and read back, and one (-1) whose texts imitate the template."""
     turns = spark.read.parquet(f"{inputs_dir}/conversations.parquet").select("conv_id", "turn", "role", "text")

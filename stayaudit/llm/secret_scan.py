@@ -10,9 +10,9 @@ reported as ``format``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .automata import Automaton
@@ -86,16 +86,27 @@ def label_credentials(docs: DataFrame, rows: int = 50_000, values: int = 1000, t
 
     found = map_texts(sample, [], text, make, "found array<struct<kind: string, value: string>>")
     once = found.select(F.explode("found").alias("f")).select("f.*").distinct()
+    ranked = once.withColumn("n", F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")))
     labelled: dict[str, list[str]] = {}
-    for kind in KINDS[:3]:
-        picked = once.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(values)
-        if got := [r.value for r in picked.collect()]:
-            labelled[kind] = got
+    for row in ranked.where(F.col("n") <= values).orderBy("kind", "n").collect():
+        labelled.setdefault(row.kind, []).append(row.value)
     return labelled
 
 
-def find_secrets(docs: DataFrame, labelled: dict[str, list[str]], id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: the id and ``secrets``, an array of (start, end, kind, value) in code points, by start and kind.
+def _finder(labelled: dict[str, list[str]]) -> Callable[[str], list[Span]]:
+    """A function that finds all spans of a text, by pattern and by format."""
+    formats = Formats(labelled)
+
+    def spans(text: str) -> list[Span]:
+        sure = pattern_spans(text)
+        more = [(a, b, "format", text[a:b]) for a, b in candidates(text) if not any(a < e and s < b for s, e, *_ in sure) and formats.like(text[a:b])]
+        return in_order(sure + more) if more else sure
+
+    return spans
+
+
+def find_secrets(docs: DataFrame, labelled: dict[str, list[str]], keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """Per row: the ``keep`` columns and ``secrets``, an array of (start, end, kind, value) in code points, by start and kind.
 
     Kinds are ``assign``, ``access`` and ``hex`` by pattern, and ``format``
     for candidates outside these that an automaton takes for a credential.
@@ -103,16 +114,20 @@ def find_secrets(docs: DataFrame, labelled: dict[str, list[str]], id: str = "doc
     """
 
     def make():
-        formats = Formats(labelled)
+        spans = _finder(labelled)
+        return lambda texts: [[spans(t) for t in texts]]
 
-        def spans(text: str) -> list[Span]:
-            sure = pattern_spans(text)
-            more = [(a, b, "format", text[a:b]) for a, b in candidates(text) if not any(a < e and s < b for s, e, *_ in sure) and formats.like(text[a:b])]
-            return in_order(sure + more) if more else sure
+    return map_texts(docs, keep, text, make, "secrets array<struct<start: int, end: int, kind: string, value: string>>")
 
-        return lambda texts: [[spans(t) for t in texts]]
 
-    return map_texts(docs, [id], text, make, "secrets array<struct<start: int, end: int, kind: string, value: string>>")
+def redact_secrets(docs: DataFrame, labelled: dict[str, list[str]], keep: Sequence[str] = ("doc_id",), text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """Per row: the ``keep`` columns and ``redacted``, the text with a mark in place of each run of secrets."""
+
+    def make():
+        spans = _finder(labelled)
+        return lambda texts: [[redact(t, [s[:2] for s in spans(t)], mark) for t in texts]]
+
+    return map_texts(docs, keep, text, make, "redacted string")
 
 
 def redact(text: str, spans: Iterable[tuple[int, int]], mark: str = "[SECRET]") -> str:

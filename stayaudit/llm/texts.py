@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Characters handed to a text function at once (a longer text is handed over alone).
 PIECE_CHARS = 1 << 21
@@ -42,9 +44,8 @@ def map_texts(
     returns one sequence (list, numpy or Arrow array) per column of the DDL
     string ``fields``. The ``keep`` columns pass through untouched.
     """
-    kept = df.select(*keep)
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in kept.schema)}, {fields}".lstrip(", ")
-    types = _arrow_types(df.sparkSession, schema)[len(keep):]
+    schema = StructType([*df.select(*keep).schema, *StructType.fromDDL(fields)])
+    names, types = schema.names, to_arrow_schema(schema).types[len(keep) :]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
@@ -55,14 +56,12 @@ def map_texts(
                 made = [_column(v, t) for v, t in zip(function(texts[part]), types)]
                 yield pa.RecordBatch.from_arrays(same + made, names=names)
 
-    names = [f.name for f in df.sparkSession.createDataFrame([], schema).schema]
     return df.select(*keep, F.col(text).cast("string").alias("_text")).mapInArrow(run, schema)
 
 
-def _arrow_types(spark: SparkSession, ddl: str) -> list[pa.DataType]:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return list(to_arrow_schema(spark.createDataFrame([], ddl).schema).types)
+def whole_rows(df: DataFrame, text: str = "text") -> DataFrame:
+    """Each row as one column ``row`` beside its text, to keep with a function's results whatever the columns' names."""
+    return df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
 
 
 def _column(values, kind: pa.DataType) -> pa.Array:
