@@ -9,9 +9,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 # A readable date: four-digit year, then optionally a one- or two-digit month
 # and day, with nothing else once surrounding white space is removed.
-DATE_TEXT_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?\z"
 # A date written exactly as yyyy-MM-dd.
-STANDARD_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STANDARD_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_ws(c: Column) -> Column:

@@ -17,8 +17,8 @@ Settings come from the Spark configuration, so a properties file passed to
 Usage::
 
     spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 \\
-        --properties-file audit.conf -m stayaudit.jobs audit
-    spark-submit ... -m stayaudit.jobs publish <text folder>
+        --properties-file audit.conf run_job.py audit
+    spark-submit ... run_job.py publish <text folder>
 """
 
 from __future__ import annotations

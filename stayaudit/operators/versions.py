@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of the table at ``path``, ascending (empty when none)."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
 

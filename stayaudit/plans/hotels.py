@@ -179,11 +179,6 @@ def _arrival_struct():
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
-def hotel_dimension_current(records: DataFrame) -> DataFrame:
-    """One row per hotel Id with its latest attributes and first/last sighting."""
-    return current_hotel_dimension(hotel_weather(records, keep=ARRIVAL_ORDER))
-
-
 def current_hotel_dimension(decoded: DataFrame) -> DataFrame:
     """The hotel dimension from decoded records carrying their arrival keys.
 
@@ -253,11 +248,6 @@ def hotel_dimension_history(records: DataFrame) -> DataFrame:
     )
 
 
-def hotel_weather_latest(records: DataFrame) -> DataFrame:
-    """One current record per (Id, year, month, day): the latest arrival wins."""
-    return latest_weather_per_day(hotel_weather(records, keep=ARRIVAL_ORDER))
-
-
 def latest_weather_per_day(decoded: DataFrame) -> DataFrame:
     """The latest decoded record per hotel and day, by timestamp, partition, offset."""
     h = decoded.where(

@@ -44,11 +44,12 @@ def line_table(spark: SparkSession, inputs_dir: str) -> DataFrame:
 def table_stream(spark: SparkSession, inputs_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one input table as they appear in the inputs folder.
 
-    The schema is taken from the table as it is now; new files of the same
-    name pattern are picked up by later micro-batches.
+    The schema is taken from the table as it is now. The table may be one file
+    or a folder; new files of the folder are picked up by later micro-batches.
     """
     schema = spark.read.parquet(_path(inputs_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(inputs_dir)
+    # A pattern that only the table matches: a stream takes it for a file as well as for a folder of files.
+    return reader.parquet(_path(inputs_dir, f"{name[:-1]}[{name[-1]}]"))

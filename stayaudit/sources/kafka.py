@@ -67,12 +67,13 @@ def read_topic_stream(
 
 
 # Producer settings of the loader: acknowledgement from all in-sync replicas,
-# five retries, 16 KiB batches and a 1 ms linger.
+# five retries, 16 KiB batches, a 1 ms linger and the largest send buffer.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
     "kafka.retries": "5",
     "kafka.batch.size": "16384",
     "kafka.linger.ms": "1",
+    "kafka.buffer.memory": "2147483647",
 }
 
 

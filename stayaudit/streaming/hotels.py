@@ -43,10 +43,3 @@ def keep_hotel_dimension_current(records: DataFrame, history: str, table: str, c
                                  buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
     """Upsert each hotel's latest attributes and sightings into a table keyed by Id."""
     return _merge_stream(records, history, table, checkpoint, current_hotel_dimension, buckets, trigger)
-
-
-def keep_decoded_records(records: DataFrame, history: str, table: str, checkpoint: str,
-                         buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None,
-                         after_batch=None) -> StreamingQuery:
-    """Keep every decoded record, bucketed by Id, and call ``after_batch`` after each batch."""
-    return _merge_stream(records, history, table, checkpoint, lambda df: df, buckets, trigger, after_batch)

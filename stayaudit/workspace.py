@@ -2,20 +2,19 @@
 
 Jobs that write tables (exports, quarantine tables, merged tables) and jobs
 that cut lineage with ``checkpoint()`` use the folder named by the session's
-``spark.checkpoint.dir``. On a cluster that folder must be shared storage; a
-local session without one gets a fresh temporary folder, as tests do.
+``spark.checkpoint.dir``, which must be shared storage on a cluster. A session
+without one uses a folder of its warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a temporary one only for local sessions."""
+    """The session's checkpoint folder, or one inside its warehouse."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -24,10 +23,8 @@ def work_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stayaudit-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables there")
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

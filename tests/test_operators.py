@@ -1,7 +1,11 @@
 import tempfile
 
+import pytest
+
+from stayaudit.operators.components import connected_components
 from stayaudit.operators.spread import spread
 from stayaudit.operators.versions import latest, versions, write_version
+from stayaudit.sources.inputs import table_stream
 
 
 def test_spread_only_touches_thin_inputs(spark):
@@ -21,3 +25,28 @@ def test_versions_replace_and_order(spark):
     assert versions(spark, path) == [3, 5]
     assert [r.x for r in latest(spark, path).collect()] == [2]
     assert [r.x for r in latest(spark, path, before=5).collect()] == [9]
+
+
+def test_a_failed_read_is_not_taken_for_an_empty_table(spark):
+    path = tempfile.mkdtemp(prefix="versions-", dir="/tmp") + "/t"
+    with open(path, "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        versions(spark, path)
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(f"h{i:03}", f"k{j}") for i in range(300) for j in (i, i + 1)] + [("alone", None)], "e string, k string")
+    found = {r.e: (r.component, r.component_size) for r in connected_components(links, "e", "k").collect()}
+    assert found.pop("alone") == ("alone", 1)
+    assert len(found) == 300 and set(found.values()) == {("h000", 300)}
+
+
+def test_streams_read_a_table_of_one_file_or_many(spark):
+    folder = tempfile.mkdtemp(prefix="inputs-", dir="/tmp")
+    spark.range(30).repartition(3).write.parquet(f"{folder}/many.parquet")
+    spark.range(5).write.parquet(f"{folder}/other.parquet")
+    seen = []
+    stream = table_stream(spark, folder, "many.parquet").writeStream.trigger(availableNow=True)
+    stream.foreachBatch(lambda df, _: seen.extend(r.id for r in df.collect())).option("checkpointLocation", f"{folder}/state").start().awaitTermination()
+    assert sorted(seen) == list(range(30))
