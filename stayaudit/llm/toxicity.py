@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .crf import likely, messages, train
-from .texts import map_texts
+from .texts import map_texts, pieces
 
 _WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 17
 #: Words remembered in a worker before it starts afresh.
 REMEMBERED = 1_000_000
 #: Tokens of a training sequence.
-STRETCH = 64
+STRETCH = 24
 
 
 def traits(word: str) -> tuple[str, ...]:
@@ -73,13 +73,17 @@ def _summary(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def telling_traits(texts: list[list[str]], toxic: list[int]) -> set[str]:
     """Traits that toxic texts show far more often than chance allows, given how many traits there are."""
-    shown, clean = Counter(), Counter()
-    for words, label in zip(texts, toxic):
-        (shown if label else clean).update({t for w in words for t in traits(w)[:3]})
     share = sum(toxic) / max(len(toxic), 1)
+    shown: Counter[str] = Counter()
+    for words in (w for w, label in zip(texts, toxic) if label):
+        shown.update({t for w in words for t in traits(w)[:3]})
     bound = np.log(len(shown) + 1) + 3
+    frequent = {t: p for t, p in shown.items() if p * np.log(1 / share) > bound}
+    clean: Counter[str] = Counter()
+    for words in (w for w, label in zip(texts, toxic) if not label):
+        clean.update({t for w in words for t in traits(w)[:3] if t in frequent})
     found = set()
-    for trait, p in shown.items():
+    for trait, p in frequent.items():
         n = clean[trait]
         gain = p * np.log(p / (p + n) / share) + (n * np.log(n / (p + n) / (1 - share)) if n else 0)
         if p > 9 * n * share / (1 - share) and gain > bound:
@@ -97,7 +101,8 @@ def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, t
     ranked = known.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("hash")))
     sample = ranked.where((F.col("n") <= rows) & F.col("label").isin(0, 1)).select("label", F.substring("text", 1, chars).alias("text")).collect()
     sample = sorted({(r.text, r.label) for r in sample})
-    texts, toxic = [_WORD.findall(t) for t, _ in sample], [y for _, y in sample]
+    once: dict[str, str] = {}  # each word is held in memory once
+    texts, toxic = [[once.setdefault(w, w) for w in _WORD.findall(t)] for t, _ in sample], [y for _, y in sample]
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(SLOTS), np.zeros(3), np.array([-5.0, 0.0, 0.0]))
     telling = telling_traits(texts, toxic)
@@ -105,13 +110,14 @@ def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, t
     stretches = [(words[i : i + STRETCH], tags[i : i + STRETCH]) for words, tags in zip(texts, marked) for i in range(0, len(words), STRETCH)]
     hot = [s for s in stretches if any(s[1])]
     cold = [s for s in stretches if not any(s[1])]
-    chosen = hot + cold[:: max(1, len(cold) // (2 * len(hot) + 100))]
+    chosen = hot + cold[:: max(1, len(cold) // (len(hot) + 100))]
     lengths = np.array([len(words) for words, _ in chosen])
-    number = {w: slots(w) for w in {w for words, _ in chosen for w in words}}
-    features = np.array([number[w] for words, _ in chosen for w in words])
+    number = {w: i for i, w in enumerate(dict.fromkeys(w for words, _ in chosen for w in words))}
+    features = np.array([slots(w) for w in number], np.int32)[[number[w] for words, _ in chosen for w in words]]
     weights, moves = train(features, np.array([t for _, tags in chosen for t in tags]), lengths, SLOTS)
     model = ToxicityModel(weights, moves)
-    model.scale = _calibrated(_summary(*model.tagged([t for t, _ in sample])), np.array(toxic))
+    summary = [_summary(*model.tagged([t for t, _ in sample[part]])) for part in pieces([t for t, _ in sample])]
+    model.scale = _calibrated(np.concatenate(summary), np.array(toxic))
     model.known = {}
     return model
 
