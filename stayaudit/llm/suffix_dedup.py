@@ -4,9 +4,8 @@ Every ``length``-byte string of every document is a suffix cut to that length.
 Suffixes are dealt into buckets by the smallest hash of their inner k-mers, so
 equal ones meet, and neighbours mostly stay together: a bucket receives
 stretches of text rather than single suffixes. Buckets are sorted one at a
-time. A stretch that an earlier document holds as a whole needs no sorting, nor
-does one whose k-mer no other has. The others' suffixes are sorted by their
-first and last bytes, and long ties are resolved by ranks worked out before for
+time. A stretch that an earlier document holds as a whole needs no sorting. The
+others' suffixes are sorted by their first and last bytes, and long ties are resolved by ranks worked out before for
 a difference cover of the positions: any two suffixes have a covered position
 at a common distance, so equal ranks there mean equal suffixes.
 
@@ -26,13 +25,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import new_run_dir
 from .syncmers import joined_hash, over
 from .texts import pieces
 
 #: Any difference modulo PERIOD is one of two members of the cover.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 #: Bytes of the k-mers that choose a bucket.
-K = 12
+K = 8
 _LAST = np.iinfo(np.int64).max
 
 
@@ -69,6 +69,19 @@ def _ranks(words: np.ndarray, at: np.ndarray, offsets: tuple[int, ...]) -> np.nd
     return rank
 
 
+def _may_tie(words: np.ndarray, at: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
+    """All positions whose words at ``offsets`` some other has as well, and a few more: those that meet another in a hash slot."""
+    mixed = words[at + offsets[0]]
+    for offset in offsets[1:]:
+        mixed = joined_hash(mixed, words[at + offset])
+    slot = (mixed >> np.uint64(41)).astype(np.int64)
+    owner, shared = np.zeros(1 << 23, np.int32), np.zeros(1 << 23, bool)
+    number = np.arange(len(at), dtype=np.int32)
+    owner[slot] = number
+    shared[slot[owner[slot] != number]] = True
+    return np.flatnonzero(shared[slot])
+
+
 def _reach(size: int) -> tuple[int, ...]:
     """Offsets of 8-byte words that cover ``size`` bytes; the last may overlap."""
     return (*range(0, size - 8, 8), size - 8)
@@ -84,11 +97,14 @@ def earliest(text: np.ndarray, at: np.ndarray, docs: np.ndarray, length: int) ->
     for i in range(8):
         words = words << np.uint64(8) | wide[i : len(wide) - 7 + i]
     found = docs.copy()
-    ends = _ranks(words, at, (*_reach(PERIOD), *(length - PERIOD + o for o in _reach(PERIOD))))
-    tied = np.flatnonzero(np.bincount(ends)[ends] > 1)
+    offsets = (*_reach(PERIOD), *(length - PERIOD + o for o in _reach(PERIOD)))
+    tied = _may_tie(words, at, offsets)
+    ends = _ranks(words, at[tied], offsets)
+    more = np.bincount(ends, minlength=1)[ends] > 1
+    tied, ends = tied[more], ends[more]
     if not len(tied):
         return found
-    at, docs, ends = at[tied], docs[tied], ends[tied]
+    at, docs = at[tied], docs[tied]
     covered = np.zeros(len(text), bool)
     for d in range(PERIOD):
         covered[at + d] = True
@@ -108,16 +124,14 @@ def earliest(text: np.ndarray, at: np.ndarray, docs: np.ndarray, length: int) ->
     return found
 
 
-def sort_bucket(docs: np.ndarray, starts: np.ndarray, anchors: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def sort_bucket(docs: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Repeated runs among a bucket's stretches: document, start and end in its bytes."""
     order = np.argsort(docs, kind="stable")
-    docs, starts, anchors, texts = docs[order], starts[order], anchors[order], [texts[i] for i in order.tolist()]
+    docs, starts, texts = docs[order], starts[order], [texts[i] for i in order.tolist()]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     known = settle(texts, docs.tolist())
     made = [(docs[known], starts[known], starts[known] + sizes[known])]
     left = np.flatnonzero(~known)
-    _, group, count = np.unique(anchors[left], return_inverse=True, return_counts=True)
-    left = left[count[group] > 1]
     if len(left):
         text = np.frombuffer(b"".join([*(texts[i] for i in left.tolist()), bytes(8)]), np.uint8)
         suffixes = sizes[left] - length + 1
@@ -168,24 +182,24 @@ def repeated_runs(docs: DataFrame, id: str, text: str, length: int, bucket_bytes
                         at = order[a:b]
                         new = at[~known[at]]
                         made.append((bucket, *(pack(x[at].tobytes()) for x in (own, starts.astype(np.int32), lengths.astype(np.int32))),
-                                     pack(known[at].tobytes()), pack(anchors[new].tobytes()), pack(b"".join([found[i] for i in new.tolist()]))))
+                                     pack(known[at].tobytes()), pack(b"".join([found[i] for i in new.tolist()]))))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], names=names) if made else empty
 
     def sort(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         parts, sure = [], []
         for row in table.to_pylist():
-            own, starts, sizes, known, anchors = (np.frombuffer(unpack(row[n]), t) for n, t in (("doc", np.int64), ("start", np.int32), ("size", np.int32), ("known", bool), ("anchor", np.uint32)))
+            own, starts, sizes, known = (np.frombuffer(unpack(row[n]), t) for n, t in (("doc", np.int64), ("start", np.int32), ("size", np.int32), ("known", bool)))
             sure.append((own[known], starts[known].astype(np.int64), starts[known].astype(np.int64) + sizes[known]))
-            text, ends = unpack(row["text"]) if len(anchors) else b"", np.cumsum(sizes[~known]).tolist()
-            parts.append((own[~known], starts[~known].astype(np.int64), anchors, [text[a:b] for a, b in zip([0, *ends], ends)]))
+            text, ends = unpack(row["text"]) if not known.all() else b"", np.cumsum(sizes[~known]).tolist()
+            parts.append((own[~known], starts[~known].astype(np.int64), [text[a:b] for a, b in zip([0, *ends], ends)]))
         columns = list(zip(*parts))
-        found = sort_bucket(*map(np.concatenate, columns[:3]), [t for texts in columns[3] for t in texts], length)
+        found = sort_bucket(*map(np.concatenate, columns[:2]), [t for texts in columns[2] for t in texts], length)
         return pa.table([pa.array(np.concatenate(c)) for c in zip(found, *sure)], names=["doc", "start", "end"])
 
-    names = ["bucket", "doc", "start", "size", "known", "anchor", "text"]
+    names = ["bucket", "doc", "start", "size", "known", "text"]
     empty = pa.RecordBatch.from_pylist([], pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in names[1:])]))
-    dealt = rows.mapInArrow(deal, "bucket long, doc binary, start binary, size binary, known binary, anchor binary, text binary")
+    dealt = rows.mapInArrow(deal, "bucket long, doc binary, start binary, size binary, known binary, text binary")
     return dealt.groupBy("bucket").applyInArrow(sort, "doc long, start long, end long")
 
 
@@ -198,7 +212,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     taken as distinct: rows that share one are one document, and lose the
     places found in any of its texts.
     """
-    runs = repeated_runs(docs, id, text, length).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "repeats")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")  # the buckets' text is not needed once their runs are written
+    try:
+        repeated_runs(docs, id, text, length).write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
+    runs = spark.read.parquet(folder).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
     rows = docs.select(id, F.coalesce(F.col(text), F.lit("")).alias("_text"), F.coalesce(F.col(id).cast("long"), F.lit(_LAST)).alias("doc"))
     joined = rows.join(runs, "doc", "left").select(id, "_text", "_runs.start", "_runs.end")
 
