@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -26,7 +27,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 17
 #: Words remembered in a worker before it starts afresh.
 REMEMBERED = 1_000_000
-#: Tokens of a training sequence.
+#: Most words of a sequence, in training and in scoring; longer texts are cut into several.
 STRETCH = 24
 
 
@@ -36,6 +37,18 @@ def traits(word: str) -> tuple[str, ...]:
     return word, word[:5] + "-", word[:4] + "-", "-" + word[-3:]
 
 
+class Evidence(dict):
+    """The evidence of each word met so far; a new word's is the sum of its traits' weights."""
+
+    def __init__(self, weights: np.ndarray):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        self[word] = found = float(sum(map(self.weights.item, slots(word))))
+        return found
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -43,23 +56,30 @@ class ToxicityModel:
     scale: np.ndarray = field(default_factory=lambda: np.array([-3.0, 1.0, 0.0]))
 
     def __post_init__(self):
-        self.known: dict[str, float] = {}
+        self.known = Evidence(self.weights)
 
     def tagged(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """How likely each word of all texts is toxic, and how many words each text has."""
         cut = [_WORD.findall(t) for t in texts]
+        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for word in set().union(*cut).difference(self.known):
-            self.known[word] = float(self.weights[slots(word)].sum())
-        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
-        evidence = np.fromiter((e for words in cut for e in map(self.known.__getitem__, words)), float, int(lengths.sum()))
-        return likely(sum(messages(evidence, lengths, self.moves))), lengths
+        evidence = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), float, int(lengths.sum()))
+        return likely(sum(messages(evidence, stretches(lengths), self.moves))), lengths
 
     def scores(self, toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return likely(_summary(toxic, lengths) @ self.scale)
 
 
+def stretches(lengths: np.ndarray) -> np.ndarray:
+    """Lengths of the sequences that texts of ``lengths`` words are cut into."""
+    counts = -(-lengths // STRETCH)
+    made = np.full(int(counts.sum()), STRETCH)
+    some = lengths > 0
+    made[np.cumsum(counts)[some] - 1] = (lengths - (counts - 1) * STRETCH)[some]
+    return made
+
+
 def slots(word: str) -> list[int]:
     return [0, *(1 + xxhash.xxh32_intdigest(t) % (SLOTS - 1) for t in traits(word))]
 
@@ -71,24 +91,25 @@ def _summary(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(lengths)), np.log(sums[ends] - sums[ends - lengths] + 1e-2), np.log1p(lengths)], axis=1)
 
 
-def telling_traits(texts: list[list[str]], toxic: list[int]) -> set[str]:
-    """Traits that toxic texts show far more often than chance allows, given how many traits there are."""
+def telling_words(texts: list[list[str]], toxic: list[int]) -> set[str]:
+    """Words with a trait that toxic texts show far more often than chance allows, given how many traits there are."""
+    starts = {w: traits(w)[:3] for w in set().union(*texts)}
     share = sum(toxic) / max(len(toxic), 1)
     shown: Counter[str] = Counter()
     for words in (w for w, label in zip(texts, toxic) if label):
-        shown.update({t for w in words for t in traits(w)[:3]})
+        shown.update({t for w in set(words) for t in starts[w]})
     bound = np.log(len(shown) + 1) + 3
     frequent = {t: p for t, p in shown.items() if p * np.log(1 / share) > bound}
     clean: Counter[str] = Counter()
     for words in (w for w, label in zip(texts, toxic) if not label):
-        clean.update({t for w in words for t in traits(w)[:3] if t in frequent})
+        clean.update({t for w in set(words) for t in starts[w] if t in frequent})
     found = set()
     for trait, p in frequent.items():
         n = clean[trait]
         gain = p * np.log(p / (p + n) / share) + (n * np.log(n / (p + n) / (1 - share)) if n else 0)
         if p > 9 * n * share / (1 - share) and gain > bound:
             found.add(trait)
-    return found
+    return {w for w, own in starts.items() if found.intersection(own)}
 
 
 def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, text: str = "text", label: str = "toxic") -> ToxicityModel:
@@ -105,11 +126,11 @@ def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, t
     texts, toxic = [[once.setdefault(w, w) for w in _WORD.findall(t)] for t, _ in sample], [y for _, y in sample]
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(SLOTS), np.zeros(3), np.array([-5.0, 0.0, 0.0]))
-    telling = telling_traits(texts, toxic)
-    marked = [[int(bool(y and telling.intersection(traits(w)[:3]))) for w in words] for words, y in zip(texts, toxic)]
-    stretches = [(words[i : i + STRETCH], tags[i : i + STRETCH]) for words, tags in zip(texts, marked) for i in range(0, len(words), STRETCH)]
-    hot = [s for s in stretches if any(s[1])]
-    cold = [s for s in stretches if not any(s[1])]
+    telling = telling_words(texts, toxic)
+    marked = [[int(y and w in telling) for w in words] for words, y in zip(texts, toxic)]
+    parts = [(words[i : i + STRETCH], tags[i : i + STRETCH]) for words, tags in zip(texts, marked) for i in range(0, len(words), STRETCH)]
+    hot = [s for s in parts if any(s[1])]
+    cold = [s for s in parts if not any(s[1])]
     chosen = hot + cold[:: max(1, len(cold) // (len(hot) + 100))]
     lengths = np.array([len(words) for words, _ in chosen])
     number = {w: i for i, w in enumerate(dict.fromkeys(w for words, _ in chosen for w in words))}
@@ -118,7 +139,7 @@ def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, t
     model = ToxicityModel(weights, moves)
     summary = [_summary(*model.tagged([t for t, _ in sample[part]])) for part in pieces([t for t, _ in sample])]
     model.scale = _calibrated(np.concatenate(summary), np.array(toxic))
-    model.known = {}
+    model.known.clear()
     return model
 
 
