@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+#: Column that is true in a partition's placeholder row and null in all others.
+PLACEHOLDER = "_placeholder"
 
 
 def key_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -39,6 +41,22 @@ def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, col: str, values: list[int]) -> None:
+    """Make ``df`` the content of the partitions ``col`` = ``values``; one that ``df`` has no rows for becomes empty.
+
+    Each partition gets a placeholder row, so that the overwrite reaches the
+    empty ones too; ``read_rows`` leaves these out.
+    """
+    each = F.explode(F.array(*[F.lit(v).cast(df.schema[col].dataType) for v in values]))
+    places = df.sparkSession.range(1).select(each.alias(col), F.lit(True).alias(PLACEHOLDER))
+    overwrite_partitions(df.unionByName(places, allowMissingColumns=True), path, [col])
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table written by ``replace_partitions``."""
+    return spark.read.parquet(path).where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER)
+
+
 def refresh_buckets(
     batch: DataFrame,
     batch_id: int,
@@ -67,9 +85,9 @@ def refresh_buckets(
         return []
     history = spark.read.parquet(history_path).where(F.col("bucket").isin(touched)).drop("bucket", "batch")
     result = compute(history).withColumn("bucket", key_bucket(key, buckets))
-    overwrite_partitions(result, result_path, ["bucket"])
+    replace_partitions(result, result_path, "bucket", touched)
     return touched
 
 
-def read_result(spark, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).drop("bucket")
+def read_result(spark: SparkSession, result_path: str) -> DataFrame:
+    return read_rows(spark, result_path).drop("bucket")

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .buckets import read_rows, replace_partitions
+
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
@@ -31,7 +33,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+    return read_rows(spark, path).where(F.col("version") == version).drop("version")
 
 
 def latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -41,11 +43,5 @@ def latest(spark: SparkSession, path: str, before: int | None = None) -> DataFra
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version``, replacing that version only."""
-    (
-        df.withColumn("version", F.lit(version).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(path)
-    )
+    """Write ``df``, which may be empty, as version ``version``, replacing that version only."""
+    replace_partitions(df.withColumn("version", F.lit(version).cast("long")), path, "version", [version])

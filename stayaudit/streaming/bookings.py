@@ -123,7 +123,7 @@ def current_gaps(spark, gaps_table: str) -> DataFrame:
     """The rows of a gaps table, without its partition columns."""
     from ..plans.bookings import GAP_COLUMNS
 
-    return read_result(spark, gaps_table).select(*GAP_COLUMNS)
+    return spark.read.parquet(gaps_table).select(*GAP_COLUMNS)
 
 
 def export_batch(spark, batch_id: int, history: str, touched: list[int], export_path: str) -> None:

@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,10 +43,11 @@ from ..plans.reports import (
 
 
 def _side(stream: DataFrame, key, history: str, summary: str, checkpoint: str,
-          compute: Callable[[DataFrame], DataFrame], refresh, trigger) -> StreamingQuery:
+          compute: Callable[[DataFrame], DataFrame], refresh, writing: Lock, trigger) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_buckets(batch, batch_id, key, history, summary, compute)
-        refresh()
+        with writing:  # the report reads both summaries, so neither may change meanwhile
+            refresh_buckets(batch, batch_id, key, history, summary, compute)
+            refresh()
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -57,19 +60,22 @@ def _side(stream: DataFrame, key, history: str, summary: str, checkpoint: str,
 def _keep_report(spark: SparkSession, bookings: DataFrame, records: DataFrame, work: str,
                  booking_summary, record_summary, combine, trigger) -> tuple[StreamingQuery, StreamingQuery, str]:
     booking_table, record_table, report_table = f"{work}/booking_summary", f"{work}/record_summary", f"{work}/report"
+    writing = Lock()
 
     def refresh() -> None:
         try:
             n, m = read_result(spark, booking_table), read_result(spark, record_table)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return  # one side has not committed a batch yet
         write_version(combine(n, m), report_table, time.time_ns() // 1000)
 
     decoded = decode_records(records, "value", keep=ARRIVAL_ORDER)
     q_records = _side(decoded, F.col("Id"), f"{work}/record_history", record_table, f"{work}/_ck_records",
-                      record_summary, refresh, trigger)
+                      record_summary, refresh, writing, trigger)
     q_bookings = _side(bookings, F.col("hotel_id"), f"{work}/booking_history", booking_table,
-                       f"{work}/_ck_bookings", lambda rows: booking_summary(booking_gaps(rows)), refresh, trigger)
+                       f"{work}/_ck_bookings", lambda rows: booking_summary(booking_gaps(rows)), refresh, writing, trigger)
     return q_records, q_bookings, report_table
 
 

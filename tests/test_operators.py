@@ -1,6 +1,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayaudit.operators.components import connected_components
 from stayaudit.operators.spread import spread
@@ -50,3 +51,16 @@ def test_streams_read_a_table_of_one_file_or_many(spark):
     stream = table_stream(spark, folder, "many.parquet").writeStream.trigger(availableNow=True)
     stream.foreachBatch(lambda df, _: seen.extend(r.id for r in df.collect())).option("checkpointLocation", f"{folder}/state").start().awaitTermination()
     assert sorted(seen) == list(range(30))
+
+
+def test_buckets_and_versions_can_become_empty(spark):
+    """A bucket whose last result row goes is empty afterwards, and so is a version without rows."""
+    from stayaudit.operators.buckets import read_result, refresh_buckets
+
+    folder = tempfile.mkdtemp(prefix="emptied-", dir="/tmp")
+    once = lambda rows: rows.groupBy("k").count().where("count = 1")
+    for n, expected in enumerate(([("a", 1)], [])):
+        refresh_buckets(spark.createDataFrame([("a",)], "k string"), n, F.col("k"), f"{folder}/h", f"{folder}/t", once)
+        assert [tuple(r) for r in read_result(spark, f"{folder}/t").collect()] == expected
+        write_version(read_result(spark, f"{folder}/t"), f"{folder}/v", n)
+        assert [tuple(r) for r in latest(spark, f"{folder}/v").collect()] == expected

@@ -51,11 +51,11 @@ def test_gap_stream_revises_gaps_and_resumes(spark):
         return SB.keep_gaps_current(_booking_stream(spark, watched), f"{work}/h", f"{work}/g", f"{work}/ck")
 
     _run(start)
-    first = {r.expedia_id: r.date_diff_col for r in SB.current(spark, f"{work}/g").collect()}
+    first = {r.expedia_id: r.date_diff_col for r in SB.current_gaps(spark, f"{work}/g").collect()}
     assert first[5] == 32  # 2016-12-31 -> 2017-02-01 while booking 4 is unseen
     _drop(late, watched, "b.parquet")
     _run(start)  # a restart resumes after file a and picks up file b only
-    got = collections.Counter(tuple(r) for r in SB.current(spark, f"{work}/g").select(*B.GAP_COLUMNS).collect())
+    got = collections.Counter(tuple(r) for r in SB.current_gaps(spark, f"{work}/g").select(*B.GAP_COLUMNS).collect())
     expected = collections.Counter(tuple(r) for r in B.booking_gaps(rows).collect())
     assert got == expected
     assert dict((k[1], k[4]) for k in got)[5] == 30
@@ -261,5 +261,5 @@ def test_gap_stream_rewrites_only_affected_months(spark):
     rewritten = {os.path.dirname(f) for f in after - before}
     assert len(rewritten) <= 2
     assert all("month=m2017-01" in d or "month=m2017-02" in d for d in rewritten)
-    got = collections.Counter(tuple(r) for r in SB.current(spark, f"{work}/g").select(*B.GAP_COLUMNS).collect())
+    got = collections.Counter(tuple(r) for r in SB.current_gaps(spark, f"{work}/g").select(*B.GAP_COLUMNS).collect())
     assert got == collections.Counter(tuple(r) for r in B.booking_gaps(rows).collect())
