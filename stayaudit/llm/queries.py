@@ -81,12 +81,14 @@ def toxicity_model(spark: SparkSession, inputs_dir: str, rows: int = 3000) -> To
     """The toxicity model of a folder's labels; one fold in five is held out.
 
     Label rows are sampled first: at most ``rows`` ids of each label, so they
-    can be sent to the documents rather than these to them.
+    can be sent to the documents rather than these to them. All of them are
+    counted, so that a score means the same however few are sampled.
     """
     labels = spark.read.parquet(f"{inputs_dir}/labels.parquet").where(fold("doc_id", 5) != 0).where(F.col("toxic").isin(0, 1))
+    totals = dict(labels.groupBy(F.col("toxic").cast("int")).count().collect())
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = labels.select("doc_id", "toxic").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
-    return learn_toxicity(documents(spark, inputs_dir).select("doc_id", "text").join(F.broadcast(picked), "doc_id"), rows)
+    return learn_toxicity(documents(spark, inputs_dir).select("doc_id", "text").join(F.broadcast(picked), "doc_id"), rows, totals=totals)
 
 
 def document_toxicity(spark: SparkSession, inputs_dir: str) -> DataFrame:

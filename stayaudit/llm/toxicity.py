@@ -112,13 +112,16 @@ def telling_words(texts: list[list[str]], toxic: list[int]) -> set[str]:
     return {w for w, own in starts.items() if found.intersection(own)}
 
 
-def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, text: str = "text", label: str = "toxic") -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, text: str = "text", label: str = "toxic", totals: dict[int, int] | None = None) -> ToxicityModel:
     """Fit the field on up to ``rows`` distinct texts of each label, spread evenly by hash, and ``chars`` of each.
 
-    These bounds make the sample the only text that reaches the driver. With
-    no toxic or no clean text, every score is low.
+    These bounds make the sample the only text that reaches the driver.
+    ``totals`` tells how many rows have each label where ``labelled`` is itself
+    a sample; scores are chances among that many. With no toxic or no clean
+    text, every score is low.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna().withColumn("hash", F.xxhash64("text"))
+    totals = totals or dict(known.groupBy("label").count().collect())
     ranked = known.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("hash")))
     sample = ranked.where((F.col("n") <= rows) & F.col("label").isin(0, 1)).select("label", F.substring("text", 1, chars).alias("text")).collect()
     sample = sorted({(r.text, r.label) for r in sample})
@@ -138,18 +141,19 @@ def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, t
     weights, moves = train(features, np.array([t for _, tags in chosen for t in tags]), lengths, SLOTS)
     model = ToxicityModel(weights, moves)
     summary = [_summary(*model.tagged([t for t, _ in sample[part]])) for part in pieces([t for t, _ in sample])]
-    model.scale = _calibrated(np.concatenate(summary), np.array(toxic))
+    model.scale = _calibrated(np.concatenate(summary), np.array(toxic), totals[1] / (totals[0] + totals[1]))
     model.known.clear()
     return model
 
 
-def _calibrated(x: np.ndarray, y: np.ndarray, rounds: int = 30, ridge: float = 1e-2) -> np.ndarray:
-    """Logistic regression by Newton's method, lightly held back; both labels weigh the same as in the sample."""
+def _calibrated(x: np.ndarray, y: np.ndarray, share: float, rounds: int = 30, ridge: float = 1e-2) -> np.ndarray:
+    """Logistic regression by Newton's method, lightly held back; rows are weighted so that ``share`` of them is toxic."""
     w = np.zeros(x.shape[1])
+    weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     for _ in range(rounds):
         p = likely(x @ w)
-        bent = (x * (p * (1 - p))[:, None]).T @ x + ridge * len(y) / 100 * np.eye(len(w))
-        w += np.linalg.solve(bent, x.T @ (y - p) - ridge * len(y) / 100 * w)
+        bent = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge * len(y) / 100 * np.eye(len(w))
+        w += np.linalg.solve(bent, x.T @ (weight * (y - p)) - ridge * len(y) / 100 * w)
     return w
 
 

@@ -165,3 +165,11 @@ def test_toxic_texts_are_told_from_held_out_ones(spark):
     fresh = spark.createDataFrame([(0, prose(1001, 80)), (1, prose(1002, 50) + " zworp fool"), (2, None)], "doc_id int, text string")
     got = {r.doc_id: r for r in toxicity.score_toxicity(fresh, model).collect()}
     assert got[1].score > 0.5 > max(got[0].score, got[2].score) and got[1].spans and not got[2].spans
+
+
+def test_toxicity_scores_are_chances_among_all_rows_not_the_sampled_ones(spark):
+    # One text in ten is toxic; half of these show it by a word, the others look like clean ones.
+    rows = [(prose(i, 60) + (" zworp fool" if i % 20 == 0 else ""), int(i % 10 == 0)) for i in range(1000)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), rows=100)
+    scores = model.scores(*model.tagged([t for t, _ in rows]))
+    assert abs(scores.mean() - 0.1) < 0.03
