@@ -2,10 +2,12 @@
 
 A text is cut into words at spaces. Each word starts as single characters; an
 agenda (a heap ordered by the pieces' rank, then place) proposes merges of
-neighbours, and a hash keyed by the seed decides for each whether it is
-skipped. The agendas of all new words run in step, as numpy arrays. Without dropout this is the vocabulary's own segmentation. Every
-word occurrence takes one of ``variants`` keys by its place in the text, so
-texts vary while each (word, key) is segmented only once a worker.
+neighbours, and a hash keyed by the seed, the text and the word's place in it
+decides for each whether it is skipped, so every occurrence of a word is
+sampled anew. Occurrences of a frequent word that skip the same of its possible
+merges come out alike, and are segmented only once a worker. The agendas of all new words
+run in step, as numpy arrays. Without dropout this is the vocabulary's own
+segmentation.
 
 Characters outside the vocabulary, and the character that stands for a space,
 become byte pieces, so any text decodes to itself. A null text is read as an
@@ -17,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pairs import NO_MERGE, PairTable
+from .syncmers import joined_hash
 from .texts import map_texts
 
 SPACE = "▁"
@@ -33,12 +37,16 @@ SPACE = "▁"
 REMEMBERED = 1_000_000
 #: Characters from which a word gets an agenda of its own.
 LONG = 200
+#: Occurrences among the texts at hand from which it pays to list a word's possible merges.
+OFTEN = 8
+#: Word occurrences whose skipped merges are worked out at once.
+AT_ONCE = 1 << 16
 
 
 class Segmenter:
     """Encodes with the pieces of a SentencePiece model of merge type, and decodes."""
 
-    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, variants: int = 4):
+    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.raw = [b""] * size
@@ -61,8 +69,11 @@ class Segmenter:
                 self.letters[ord(piece)] = i
         self.letters[ord(" ")] = ids[SPACE]
         self.keys = np.array([xxhash.xxh64_intdigest(str(i), seed) for i in range(size)], np.uint64)
-        self.skipped, self.seed, self.variants = np.uint64(int(dropout * (1 << 32))), seed, variants
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        self.spelled = {p.replace(SPACE, " "): i for p, i in ids.items()}
+        self.longest = max(map(len, ids))
+        self.skipped, self.seed = np.uint64(int(dropout * (1 << 32))), seed
+        self.known: dict[tuple[str, int], bytes] = {}
+        self.possible: dict[str, bytes] = {}
 
     def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all words in a row, and how many each has: a piece a character, or its bytes."""
@@ -77,21 +88,55 @@ class Segmenter:
         last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) - 1
         return made, np.diff(ends[last], prepend=0)
 
-    def _skips(self, made: np.ndarray, place: np.ndarray, key: int) -> np.ndarray:
+    def _skips(self, made: np.ndarray, place: np.ndarray, key: np.ndarray) -> np.ndarray:
         """Whether the keyed hash of a merge and its place in the word drops it."""
-        mixed = (self.keys[made] ^ (place.astype(np.uint64) * np.uint64(8191) + np.uint64(key))) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (self.keys[made] ^ (place.astype(np.uint64) * np.uint64(8191) + key)) * np.uint64(0x9E3779B97F4A7C15)
         return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32) < self.skipped
 
-    def segmented(self, words: list[str], key: int) -> list[bytes]:
-        """Piece ids (32-bit) of non-empty words: the agendas of all run in step, each doing its best merge."""
+    def _merges(self, word: str) -> bytes:
+        """All merges that can come up in a word, whatever is skipped: the piece each makes, and its place (32-bit)."""
+        places = [0, *accumulate(1 if c in self.spelled else len(c.encode()) for c in word)]
+        ends = range(2, self.longest + 1)
+        found = [(self.spelled[p], places[i]) for i in range(len(word) - 1) for n in ends if i + n <= len(word) and (p := word[i : i + n]) in self.spelled]
+        return np.array(found, np.int32).tobytes()
+
+    def _skipped_sets(self, words: list[str], which: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """For each occurrence of one of ``words``, a hash of the set of merges that its key skips; 0 for none.
+
+        Rare and long words have no listed merges; the key itself stands for their set.
+        """
+        if len(self.possible) > REMEMBERED:
+            self.possible.clear()
+        often = np.flatnonzero(np.bincount(which) >= OFTEN).tolist()
+        self.possible.update((w, self._merges(w)) for w in map(words.__getitem__, often) if len(w) <= LONG and w not in self.possible)
+        merges = [self.possible.get(w, b"") for w in words]
+        made, place = np.frombuffer(b"".join(merges), np.int32).reshape(-1, 2).T
+        sizes = np.fromiter(map(len, merges), np.int64, len(merges)) // 8
+        begins = np.cumsum(sizes) - sizes
+        sets = np.where(np.fromiter((w in self.possible for w in words), bool, len(words))[which], np.uint64(0), keys)
+        for start in range(0, len(which), AT_ONCE):
+            own, key = which[start : start + AT_ONCE], keys[start : start + AT_ONCE]
+            count = sizes[own]
+            owner = np.repeat(np.arange(len(own)), count)
+            at = np.arange(len(owner)) + np.repeat(begins[own] - np.cumsum(count) + count, count)
+            skips = np.flatnonzero(self._skips(made[at], place[at], key[owner]))
+            at, owner = at[skips], owner[skips]
+            if len(at):
+                first = np.flatnonzero(np.diff(owner, prepend=-1))
+                sets[start + owner[first]] = np.add.reduceat(joined_hash(self.keys[made[at]], place[at].astype(np.uint64)), first)
+        return sets
+
+    def segmented(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """Piece ids (32-bit) of non-empty words, each with its key: the agendas of all run in step, each doing its best merge."""
         symbols, lengths = self._symbols(words)
+        key = np.repeat(keys, lengths)
         place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         result, which = [b""] * len(words), np.arange(len(words))
         while len(which):
             starts = np.cumsum(lengths) - lengths
             ranks, made = self.pairs.find(symbols, starts)
             some = np.flatnonzero(ranks != NO_MERGE)
-            ranks[some[self._skips(made[some], place[some], key)]] = NO_MERGE
+            ranks[some[self._skips(made[some], place[some], key[some])]] = NO_MERGE
             best = np.minimum.reduceat(ranks, starts)
             done = best == NO_MERGE
             if done.any():
@@ -99,17 +144,17 @@ class Segmenter:
                 ids, ends = symbols[own].astype(np.int32).tobytes(), (np.cumsum(lengths[done]) * 4).tolist()
                 for word, a, b in zip(which[done].tolist(), [0, *ends], ends):
                     result[word] = ids[a:b]
-                symbols, place, ranks, made = symbols[~own], place[~own], ranks[~own], made[~own]
+                symbols, place, key, ranks, made = symbols[~own], place[~own], key[~own], ranks[~own], made[~own]
                 which, lengths, best = which[~done], lengths[~done], best[~done]
             word = np.repeat(np.arange(len(which)), lengths)
             at = np.flatnonzero(ranks == best[word])
             at = at[np.diff(word[at], prepend=-1) > 0]
             symbols[at] = made[at]
-            symbols, place = np.delete(symbols, at + 1), np.delete(place, at + 1)
+            symbols, place, key = (np.delete(x, at + 1) for x in (symbols, place, key))
             lengths = lengths - 1
         return result
 
-    def agenda(self, word: str, key: int) -> bytes:
+    def agenda(self, word: str, key: np.uint64) -> bytes:
         """The same for one word of any length, with a heap for its agenda."""
         ids = self._symbols([word])[0].tolist()
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
@@ -138,20 +183,37 @@ class Segmenter:
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; a space is put before it, as the vocabulary expects."""
         cut = [_words(t) for t in texts]
-        offsets = [xxhash.xxh32_intdigest(t, self.seed) for t in texts]
-        made: list[list[bytes]] = [[b""] * len(words) for words in cut]
-        for v in range(self.variants):
-            known = self.known[v]
-            if len(known) > REMEMBERED // self.variants:
-                known.clear()
-            own = [slice((v + o) % self.variants, None, self.variants) for o in offsets]
-            new = set().union(*(words[part] for words, part in zip(cut, own))).difference(known)
-            short = [w for w in new if len(w) <= LONG]
-            known.update(zip(short, self.segmented(short, v)))
-            known.update((w, self.agenda(w, v)) for w in new if len(w) > LONG)
-            for words, ids, part in zip(cut, made, own):
-                ids[part] = map(known.__getitem__, words[part])
-        return [np.frombuffer(b"".join(ids), np.int32) for ids in made]
+        words, counts = list(chain.from_iterable(cut)), np.fromiter(map(len, cut), np.int64, len(cut))
+        if not words:
+            return [np.zeros(0, np.int32) for _ in texts]
+        ends = np.cumsum(counts)
+        own = np.fromiter((xxhash.xxh64_intdigest(t, self.seed) for t in texts), np.uint64, len(texts))
+        keys = joined_hash(np.repeat(own, counts), (np.arange(len(words)) - np.repeat(ends - counts, counts)).astype(np.uint64))
+        number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        which = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        sets = self._skipped_sets(list(number), which, keys) if self.skipped else np.zeros(len(words), np.uint64)
+        order = np.lexsort((sets, which))
+        new = np.ones(len(order), bool)
+        new[1:] = (which[order][1:] != which[order][:-1]) | (sets[order][1:] != sets[order][:-1])
+        alike = np.empty(len(order), np.int64)
+        alike[order] = np.cumsum(new) - 1
+        lead = order[new]
+        cases = [(words[i], s) for i, s in zip(lead.tolist(), sets[lead].tolist())]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        made = [self.known.get(case) for case in cases]
+        fresh = [i for i, ids in enumerate(made) if ids is None]
+        short = [i for i in fresh if len(cases[i][0]) <= LONG]
+        for i, ids in zip(short, self.segmented([cases[i][0] for i in short], keys[lead[short]]) if short else []):
+            made[i] = ids
+        for i in fresh:
+            word, skipped = cases[i]
+            if made[i] is None:
+                made[i] = self.agenda(word, keys[lead[i]])
+            if not skipped or word in self.possible:
+                self.known[word, skipped] = made[i]
+        ids = [made[i] for i in alike.tolist()]
+        return [np.frombuffer(b"".join(ids[a:b]), np.int32) for a, b in zip((ends - counts).tolist(), ends.tolist())]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
@@ -175,11 +237,11 @@ def _words(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=2)
-def segmenter(path: str, dropout: float, seed: int, variants: int) -> Segmenter:
-    return Segmenter(path, dropout, seed, variants)
+def segmenter(path: str, dropout: float, seed: int) -> Segmenter:
+    return Segmenter(path, dropout, seed)
 
 
-def encode_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 4, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """Per row: the ``keep`` columns, ``pieces`` (array of piece ids) and ``n_pieces``.
 
     ``model`` is the path of a SentencePiece model of merge type, readable by
@@ -187,7 +249,7 @@ def encode_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int =
     """
 
     def make():
-        own = segmenter(model, dropout, seed, variants)
+        own = segmenter(model, dropout, seed)
 
         def function(texts):
             made = own.encode_all(texts)
@@ -206,7 +268,7 @@ def decode_pieces(encoded: DataFrame, model: str, keep: Sequence[str] = ("doc_id
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "text string"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = segmenter(model, 0.0, 0, 1)
+        own = segmenter(model, 0.0, 0)
         for batch in batches:
             arrays = batch.column(len(keep))
             ids, ends = arrays.flatten().to_numpy(), np.cumsum(arrays.value_lengths().fill_null(0).to_numpy()).tolist()

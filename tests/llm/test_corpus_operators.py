@@ -53,8 +53,17 @@ def test_pieces_equal_the_models_without_dropout_and_decode_with_it(odd_texts):
         if "▁" not in text:
             assert ids.tolist() == model.encode(text)
     word = " understanding"
-    assert sampled.agenda(word, 1) == sampled.segmented([word], 1)[0]
-    assert len({sampled.segmented([word], k)[0] for k in range(4)}) > 1
+    keys = np.arange(4, dtype=np.uint64)
+    assert sampled.agenda(word, keys[1]) == sampled.segmented([word], keys[1:2])[0]
+    assert len(set(sampled.segmented([word] * 4, keys))) > 1
+
+
+def test_every_occurrence_of_a_word_is_sampled_anew():
+    sampled = merge_dropout.Segmenter(vocabulary("piece_bpe_32k.model"), 0.1, seed=5)
+    ids = sampled.encode_all([" ".join(["understanding"] * 500)])[0]
+    starts = [i for i, piece in enumerate(ids.tolist()) if sampled.raw[piece].startswith(b" ")]
+    assert len(starts) == 500
+    assert len({tuple(part) for part in np.split(ids, starts)[1:]}) > 10
 
 
 def test_repeats_are_removed_as_by_brute_force(docs):
