@@ -3,7 +3,9 @@
 Every ``length``-byte string of every document is a suffix cut to that length.
 Suffixes are dealt into buckets by the smallest hash of their inner k-mers, so
 equal ones meet, and neighbours mostly stay together: a bucket receives
-stretches of text rather than single suffixes. Buckets are sorted one at a
+stretches of text rather than single suffixes. Where a common k-mer would fill
+a bucket, as a sample of the text tells, its suffixes are dealt by longer
+k-mers instead, in the end by the whole suffix. Buckets are sorted one at a
 time. A stretch that an earlier document holds as a whole needs no sorting. The
 others' suffixes are sorted by their first and last bytes, and long ties are resolved by ranks worked out before for
 a difference cover of the positions: any two suffixes have a covered position
@@ -31,15 +33,21 @@ from .texts import pieces
 
 #: Any difference modulo PERIOD is one of two members of the cover.
 PERIOD, COVER = 13, (0, 1, 3, 9)
-#: Bytes of the k-mers that choose a bucket.
-K = 8
+#: Bytes of the k-mers that choose a bucket; each next size is for suffixes whose k-mer of the size before is too common.
+SIZES = (8, 16, 32)
+#: Bytes of text settled together, most bytes of the sample that shows common k-mers, and characters of each of its cuts.
+PART, SAMPLE, CUT = 1 << 22, 1 << 24, 1 << 12
 _LAST = np.iinfo(np.int64).max
 
 
-def stretches(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with one smallest k-mer: document number, first and last + 1 suffix, and that k-mer's hash."""
+def stretches(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray, length: int, common: np.ndarray, level: int = 0) -> tuple[np.ndarray, ...]:
+    """Runs of suffixes with one smallest k-mer: document number, first and last + 1 suffix, and that k-mer's hash.
+
+    Runs whose hash is among the ``common`` ones are cut further by longer k-mers.
+    """
+    k = next((k for k in SIZES[level:] if k < length), length)
     codes = np.concatenate([raw, np.zeros(length, np.uint8)]).astype(np.uint64) + np.uint64(1)
-    lowest = (over(over(codes, K, joined_hash), length - K + 1, np.minimum) >> np.uint64(20)).astype(np.uint32)[: len(raw)]
+    lowest = (over(over(codes, k, joined_hash), length - k + 1, np.minimum) >> np.uint64(20)).astype(np.uint32)[: len(raw)]
     doc = np.repeat(np.arange(len(sizes)), sizes)
     whole = np.arange(len(raw)) + length <= np.repeat(begins + sizes, sizes)
     change = np.ones(len(raw), bool)
@@ -47,7 +55,48 @@ def stretches(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray, length: in
     first = np.flatnonzero(change)
     last = np.append(first[1:], len(raw))
     keep = whole[first]
-    return doc[first][keep], first[keep], last[keep], lowest[first][keep]
+    made = doc[first][keep], first[keep], last[keep], lowest[first][keep]
+    full = np.isin(made[3], common)
+    if k == length or not full.any():
+        return made
+    doc, first, last, _ = (c[full] for c in made)
+    sizes = last - first + length - 1
+    begins = np.cumsum(sizes) - sizes
+    text = raw[np.arange(sizes.sum()) + np.repeat(first - begins, sizes)]
+    run, start, end, hashes = stretches(text, begins, sizes, length, common, level + 1)
+    moved = (first - begins)[run]
+    return tuple(np.concatenate([c[~full], d]) for c, d in zip(made, (doc[run], start + moved, end + moved, hashes)))
+
+
+def common_hashes(texts: list[bytes], length: int, most: float) -> np.ndarray:
+    """Hashes of k-mers, of any size but the last, that bring more than ``most`` bytes of distinct stretches together."""
+    common = np.zeros(0, np.uint32)
+    for _ in SIZES:
+        hashes, weights = [], []
+        for part in pieces(texts, PART):
+            raw = b"".join(texts[part])
+            sizes = np.fromiter(map(len, texts[part]), np.int64, len(texts[part]))
+            _, first, last, own = stretches(np.frombuffer(raw, np.uint8), np.cumsum(sizes) - sizes, sizes, length, common)
+            once = {raw[a:b]: i for i, (a, b) in enumerate(zip(first.tolist(), (last + length - 1).tolist()))}
+            kept = np.fromiter(once.values(), np.int64, len(once))
+            hashes.append(own[kept])
+            weights.append((last - first + length - 1)[kept])
+        if not hashes:
+            break
+        values, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        more = np.setdiff1d(values[np.bincount(which, np.concatenate(weights), len(values)) > most], common)
+        if not len(more):
+            break
+        common = np.union1d(common, more)
+    return common
+
+
+def sampled_cuts(rows: DataFrame, share: int) -> list[bytes]:
+    """One in ``share`` of all cuts of the texts, chosen by hash."""
+    cuts = F.sequence(F.lit(0), F.floor(F.length("text") / CUT).cast("int"))
+    chosen = F.filter(cuts, lambda i: F.pmod(F.xxhash64("doc", i), F.lit(share)) == 0)
+    found = rows.where("text is not null").select("text", F.explode(chosen).alias("i")).select(F.substring("text", F.col("i") * CUT + 1, F.lit(CUT)).alias("cut"))
+    return [r.cut.encode() for r in found.collect()]
 
 
 def settle(texts: list[bytes], docs: list[int]) -> np.ndarray:
@@ -152,37 +201,41 @@ def sort_bucket(docs: np.ndarray, starts: np.ndarray, texts: list[bytes], length
 def repeated_runs(docs: DataFrame, id: str, text: str, length: int, bucket_bytes: int = 1 << 23) -> DataFrame:
     """Byte runs (doc, start, end) that begin in a document of smaller id as well; they may overlap.
 
-    A null id counts as the largest. Buckets hold about ``bucket_bytes`` of text.
+    A null id counts as the largest. Buckets hold about ``bucket_bytes`` of text,
+    however common a k-mer is.
     """
     rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(_LAST)).alias("doc"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = int(4 * total // bucket_bytes) + 1
+    sample = sampled_cuts(rows, max(32, total // SAMPLE)) if 4 * total > bucket_bytes else []
+    common = common_hashes(sample, length, bucket_bytes / 2 * sum(map(len, sample)) / max(total, 1))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             batch = batch.take(pa.compute.sort_indices(batch.column(0)))
             ids, texts = batch.column(0).to_numpy(), batch.column(1).fill_null("").to_pylist()
-            for part in pieces(texts, 1 << 22):
+            for part in pieces(texts, PART):
                 raws = [t.encode() for t in texts[part]]
                 sizes = np.fromiter(map(len, raws), np.int64, len(raws))
                 begins, raw = np.cumsum(sizes) - sizes, b"".join(raws)
                 if not raw:
                     continue
-                number, first, last, anchors = stretches(np.frombuffer(raw, np.uint8), begins, sizes, length)
+                number, first, last, anchors = stretches(np.frombuffer(raw, np.uint8), begins, sizes, length, common)
                 found = [raw[a:b] for a, b in zip(first.tolist(), (last + length - 1).tolist())]
                 own = ids[part][number]
                 known = settle(found, own.tolist())
                 starts, lengths = first - begins[number], last - first + length - 1
-                order = np.argsort(anchors % count, kind="stable")
-                cuts = np.searchsorted(anchors[order] % count, np.arange(count + 1)).tolist()
+                new = np.flatnonzero(~known)
+                new = new[np.argsort(anchors[new] % count, kind="stable")]
+                cuts = np.searchsorted(anchors[new] % count, np.arange(count + 1)).tolist()
+                # Settled runs need no meeting; any bucket can pass them on.
+                groups = [(int(ids[part][0]) % count, np.flatnonzero(known)), *((i, new[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])))]
                 made = []
-                for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if a < b:
-                        at = order[a:b]
-                        new = at[~known[at]]
-                        made.append((bucket, *(pack(x[at].tobytes()) for x in (own, starts.astype(np.int32), lengths.astype(np.int32))),
-                                     pack(known[at].tobytes()), pack(b"".join([found[i] for i in new.tolist()]))))
+                for bucket, at in groups:
+                    if len(at):
+                        text = b"" if known[at[0]] else b"".join([found[i] for i in at.tolist()])
+                        made.append((bucket, *(pack(x[at].tobytes()) for x in (own, starts.astype(np.int32), lengths.astype(np.int32), known)), pack(text)))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], names=names) if made else empty
 
     def sort(table: pa.Table) -> pa.Table:

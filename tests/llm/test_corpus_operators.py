@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from stayaudit.llm import chat_windows, crf, language_id, merge_dropout, secret_scan, simhash, syncmers, token_counts, toxicity
 from stayaudit.llm.decontaminate import find_items
-from stayaudit.llm.suffix_dedup import remove_repeats
+from stayaudit.llm.suffix_dedup import common_hashes, remove_repeats, repeated_runs, stretches
 
 LETTERS = [chr(c) for c in [*range(1, 0x250), 0x2581, 0x3000, 0x4E00, 0x1F600]] + [" "] * 60
 PROSE = "the quick brown fox jumps over the lazy dog while seven wizards quietly box my jug of liquid lamps".split()
@@ -80,6 +80,30 @@ def test_repeats_are_removed_as_by_brute_force(docs):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_a_common_phrase_does_not_fill_a_bucket(spark):
+    rng = random.Random(8)
+    texts = ["".join("".join(rng.choices("abcdefghijklmnop", k=12)) + " of the same " for _ in range(400)) for _ in range(20)]
+    texts += [t[500:2500] for t in texts[:5]]
+    raws = [t.encode() for t in texts]
+    sizes = np.array([len(r) for r in raws])
+
+    def largest(common):
+        _, first, last, hashes = stretches(np.frombuffer(b"".join(raws), np.uint8), np.cumsum(sizes) - sizes, sizes, 50, common)
+        assert (last - first).sum() == (sizes - 49).sum()
+        return np.bincount(np.unique(hashes, return_inverse=True)[1], last - first + 49).max()
+
+    most = 4000
+    assert largest(np.zeros(0, np.uint32)) > 10 * most
+    assert largest(common_hashes(raws, 50, most)) <= 2 * most
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    covered = [set(), set()]
+    for found, size in zip(covered, (1 << 14, 1 << 23)):
+        for r in repeated_runs(docs, "doc_id", "text", 50, size).collect():
+            found.update((r.doc, i) for i in range(r.start, r.end))
+    assert covered[0] == covered[1] == {(20 + n, i) for n in range(5) for i in range(2000)}
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: r.fingerprint & (1 << 64) - 1 for i, r in found.items()}
