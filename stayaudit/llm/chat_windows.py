@@ -3,7 +3,7 @@
 Each turn is rendered between marks of its role. Control strings inside a text
 get a backslash after their first character (one more where there are some),
 so marks can't be forged and texts can be read back as they were. Prefix sums
-of the turns' tokens cut a conversation into windows of whole turns. A later
+of the rendered turns' tokens, marks and backslashes included, cut a conversation into windows of whole turns. A later
 window repeats the system turn and the last turns within the history budget;
 its loss mask covers new assistant texts only, so each is learned once.
 
@@ -49,6 +49,12 @@ def render(role: str, text: str) -> str:
     return before + escape(text) + after
 
 
+def _parted(said: str) -> tuple[str, str]:
+    """Role and text from the role's length, a colon, and both in a row."""
+    size, _, both = said.partition(":")
+    return both[: int(size)], both[int(size) :]
+
+
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
     """Role and text of each turn of a formatted stretch, as they were."""
     for m in _TURN.finditer(formatted):
@@ -99,9 +105,10 @@ def format_conversations(turns: DataFrame, vocabulary: str, budget: int = 2048,
 
     def make():
         tokens = counter(vocabulary)
-        return lambda texts: [tokens.counts(texts)]
+        return lambda said: [tokens.counts([render(*_parted(s)) for s in said])]
 
-    counted = map_texts(both, ["conv_id", "turn", "role", "text"], "text", make, "tokens long")
+    said = both.withColumn("said", F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text"))
+    counted = map_texts(said, ["conv_id", "turn", "role", "text"], "said", make, "tokens long")
     ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     key = both.schema["conv_id"].dataType.simpleString()
     names = ["conv_id", "window", "formatted", "new_from", "loss"]

@@ -169,6 +169,14 @@ def test_chats_read_back_as_they_were(spark):
     assert (got.n_turns, got.loss_chars, got.loss_sha256) == (len(said), len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_marks_and_empty_turns_count_towards_the_budget(spark):
+    # A conversation made up for this test, of short and empty turns.
+    said = [(7, i, ("user", "assistant", "a:b")[i % 3], "" if i < 200 else "<s> ok") for i in range(400)]
+    path = vocabulary("byte_bpe_50k.json")
+    windows = chat_windows.format_conversations(spark.createDataFrame(said, "conv_id long, turn int, role string, text string"), path, budget=200, history=50)
+    assert max(token_counts.TokenCounter(path).counts([r.formatted for r in windows.collect()])) <= 200
+
+
 def test_languages_by_compression():
     samples = {"en": prose(1, 3000).encode(), "xx": " ".join(w[::-1] for w in prose(2, 3000).split()).encode()}
     languages = language_id.Languages(samples)
