@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chat_windows import digest_windows, format_conversations
@@ -77,6 +77,12 @@ def benchmark_leaks(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return find_items(documents(spark, inputs_dir), spark.read.parquet(f"{inputs_dir}/benchmark.parquet"))
 
 
+def sampled_labels(labels: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` ids of each label, spread evenly by hash; each task passes on its own first ones only."""
+    first = lambda label: labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return first(0).unionByName(first(1))
+
+
 def toxicity_model(spark: SparkSession, inputs_dir: str, rows: int = 3000) -> ToxicityModel:
     """The toxicity model of a folder's labels; one fold in five is held out.
 
@@ -86,8 +92,7 @@ def toxicity_model(spark: SparkSession, inputs_dir: str, rows: int = 3000) -> To
     """
     labels = spark.read.parquet(f"{inputs_dir}/labels.parquet").where(fold("doc_id", 5) != 0).where(F.col("toxic").isin(0, 1))
     totals = dict(labels.groupBy(F.col("toxic").cast("int")).count().collect())
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = labels.select("doc_id", "toxic").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
+    picked = sampled_labels(labels, rows)
     return learn_toxicity(documents(spark, inputs_dir).select("doc_id", "text").join(F.broadcast(picked), "doc_id"), rows, totals=totals)
 
 

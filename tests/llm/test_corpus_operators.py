@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from stayaudit.llm import chat_windows, crf, language_id, merge_dropout, secret_scan, simhash, syncmers, token_counts, toxicity
 from stayaudit.llm.decontaminate import find_items
+from stayaudit.llm.queries import sampled_labels
 from stayaudit.llm.suffix_dedup import common_hashes, remove_repeats, repeated_runs, stretches
 
 LETTERS = [chr(c) for c in [*range(1, 0x250), 0x2581, 0x3000, 0x4E00, 0x1F600]] + [" "] * 60
@@ -214,3 +215,13 @@ def test_toxicity_scores_are_chances_among_all_rows_not_the_sampled_ones(spark):
     model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), rows=100)
     scores = model.scores(*model.tagged([t for t, _ in rows]))
     assert abs(scores.mean() - 0.1) < 0.03
+
+
+def test_labels_are_sampled_without_sorting_all_rows_of_one_in_a_task(spark):
+    labels = spark.range(5000).selectExpr("id as doc_id", "cast(id % 10 = 0 as int) as toxic")
+    picked = sampled_labels(labels, 1500)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("TakeOrderedAndProject") >= 2
+    rows = labels.selectExpr("doc_id", "toxic", "xxhash64(doc_id) as h").collect()
+    expected = {r.doc_id for y in (0, 1) for r in sorted((r for r in rows if r.toxic == y), key=lambda r: (r.h, r.doc_id))[:1500]}
+    assert {r.doc_id for r in picked.collect()} == expected
