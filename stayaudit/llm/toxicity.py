@@ -27,8 +27,10 @@ _WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 17
 #: Words remembered in a worker before it starts afresh.
 REMEMBERED = 1_000_000
-#: Most words of a sequence, in training and in scoring; longer texts are cut into several.
+#: Most words of a sequence in training, and most that a sequence tells of in scoring; longer texts are cut into several.
 STRETCH = 24
+#: Words that a sequence also reads on either side in scoring, so that a cut hides no neighbours.
+BESIDE = 12
 
 
 def traits(word: str) -> tuple[str, ...]:
@@ -65,7 +67,8 @@ class ToxicityModel:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         evidence = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), float, int(lengths.sum()))
-        return likely(sum(messages(evidence, stretches(lengths), self.moves))), lengths
+        at, sizes, inner = overlapping(lengths)
+        return likely(sum(messages(evidence[at], sizes, self.moves))[inner]), lengths
 
     def scores(self, toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return likely(_summary(toxic, lengths) @ self.scale)
@@ -80,6 +83,18 @@ def stretches(lengths: np.ndarray) -> np.ndarray:
     return made
 
 
+def overlapping(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all sequences with those beside them, each sequence's length, and which words are its own."""
+    own, ends = stretches(lengths), np.cumsum(lengths)
+    text = np.repeat(np.arange(len(lengths)), -(-lengths // STRETCH))
+    stop = np.cumsum(own)
+    start = stop - own
+    first, last = np.maximum(start - BESIDE, (ends - lengths)[text]), np.minimum(stop + BESIDE, ends[text])
+    sizes = last - first
+    at = np.arange(int(sizes.sum())) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    return at, sizes, (at >= np.repeat(start, sizes)) & (at < np.repeat(stop, sizes))
+
+
 def slots(word: str) -> list[int]:
     return [0, *(1 + xxhash.xxh32_intdigest(t) % (SLOTS - 1) for t in traits(word))]
 
@@ -113,9 +128,10 @@ def telling_words(texts: list[list[str]], toxic: list[int]) -> set[str]:
 
 
 def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, text: str = "text", label: str = "toxic", totals: dict[int, int] | None = None) -> ToxicityModel:
-    """Fit the field on up to ``rows`` distinct texts of each label, spread evenly by hash, and ``chars`` of each.
+    """Fit the field on up to ``rows`` distinct whole texts of each label, spread evenly by hash.
 
-    These bounds make the sample the only text that reaches the driver.
+    These are fewer where they would have more than ``chars`` characters on
+    average over ``rows``, so the sample that reaches the driver is bounded.
     ``totals`` tells how many rows have each label where ``labelled`` is itself
     a sample; scores are chances among that many. With no toxic or no clean
     text, every score is low.
@@ -123,7 +139,9 @@ def learn_toxicity(labelled: DataFrame, rows: int = 3000, chars: int = 20_000, t
     known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna().withColumn("hash", F.xxhash64("text"))
     totals = totals or dict(known.groupBy("label").count().collect())
     ranked = known.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("hash")))
-    sample = ranked.where((F.col("n") <= rows) & F.col("label").isin(0, 1)).select("label", F.substring("text", 1, chars).alias("text")).collect()
+    chosen = ranked.where((F.col("n") <= rows) & F.col("label").isin(0, 1))
+    so_far = F.sum(F.length("text").cast("long")).over(Window.partitionBy("label").orderBy("n"))
+    sample = chosen.withColumn("so_far", so_far).where(F.col("so_far") <= rows * chars).select("label", "text").collect()
     sample = sorted({(r.text, r.label) for r in sample})
     once: dict[str, str] = {}  # each word is held in memory once
     texts, toxic = [[once.setdefault(w, w) for w in _WORD.findall(t)] for t, _ in sample], [y for _, y in sample]

@@ -225,3 +225,17 @@ def test_labels_are_sampled_without_sorting_all_rows_of_one_in_a_task(spark):
     rows = labels.selectExpr("doc_id", "toxic", "xxhash64(doc_id) as h").collect()
     expected = {r.doc_id for y in (0, 1) for r in sorted((r for r in rows if r.toxic == y), key=lambda r: (r.h, r.doc_id))[:1500]}
     assert {r.doc_id for r in picked.collect()} == expected
+
+
+def test_words_beside_a_cut_are_tagged_as_in_the_whole_text():
+    model = toxicity.ToxicityModel(np.random.default_rng(4).normal(size=toxicity.SLOTS), np.array([-1.0, -0.5, 1.0]))
+    texts = [prose(1, 300), "", prose(2, 25), "fox"]
+    found, lengths = model.tagged(texts)
+    evidence = np.array([model.known[w] for t in texts for w in t.split()])
+    assert np.abs(found - crf.likely(sum(crf.messages(evidence, lengths, model.moves)))).max() < 1e-3
+
+
+def test_toxic_words_late_in_a_long_text_are_learned(spark):
+    rows = [(prose(i, 4500) + (" zworp fool" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.tagged(["lazy dog zworp fool"])[0][2] > 0.5
