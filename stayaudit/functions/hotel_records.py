@@ -66,6 +66,12 @@ def value_text(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("binary").cast("string"))
 
 
+def line_text(line: Column | str) -> Column:
+    """A line of a text file without a leading byte-order mark and surrounding white space."""
+    line = F.col(line) if isinstance(line, str) else line
+    return strip_ws(F.regexp_replace(line, "^\ufeff", ""))
+
+
 def _parsed_array(text: Column, schema: T.StructType) -> Column:
     return F.from_json(_wrapped(text), T.ArrayType(schema), JSON_OPTIONS)
 

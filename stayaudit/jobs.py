@@ -1,4 +1,4 @@
-"""Command-line jobs: the audit run and the text-to-topic loader.
+"""Command-line jobs: the audit run, the text-to-topic loader, and both in a row.
 
 Settings come from the Spark configuration, so a properties file passed to
 ``spark-submit --properties-file`` configures a run:
@@ -19,6 +19,7 @@ Usage::
     spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 \\
         --properties-file audit.conf run_job.py audit
     spark-submit ... run_job.py publish <text folder>
+    spark-submit ... run_job.py load <text folder>      # publish, then audit
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from __future__ import annotations
 import json
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans.audit import run_audit
+from .plans.audit import publish_and_audit, run_audit
 from .plans.publish import DEFAULT_TOPIC, publish, topic_records
 from .sources.avro import read_booking_folder
 from .sources.kafka import read_topic
@@ -47,37 +49,55 @@ def _offsets(text: str):
     return json.loads(text) if text.startswith("{") else text
 
 
-def audit(spark: SparkSession) -> None:
+def _topic(spark: SparkSession) -> tuple[str, str]:
+    return _setting(spark, "spark.audit.kafka.servers"), _setting(spark, "spark.audit.kafka.topic", DEFAULT_TOPIC)
+
+
+def _records(spark: SparkSession) -> DataFrame:
+    """The topic from the offsets in the settings up to its end as it is now."""
+    servers, topic = _topic(spark)
+    return read_topic(spark, servers, topic, starting=_offsets(_setting(spark, "spark.audit.offsets.starting", "earliest")), ending="latest")
+
+
+def _audit_inputs(spark: SparkSession) -> dict:
+    """Bookings, export folder and reports folder as the settings name them."""
     prefix = _setting(spark, "spark.audit.fs.prefix", "")
-    bookings_path = prefix + _setting(spark, "spark.audit.bookings.path")
     export_path = prefix + _setting(spark, "spark.audit.export.path")
-    reports_path = _setting(spark, "spark.audit.reports.path", export_path.rstrip("/") + "_reports")
-    servers = _setting(spark, "spark.audit.kafka.servers")
-    topic = _setting(spark, "spark.audit.kafka.topic", DEFAULT_TOPIC)
-    starting = _offsets(_setting(spark, "spark.audit.offsets.starting", "earliest"))
-    bookings = read_booking_folder(spark, bookings_path)
-    records = read_topic(spark, servers, topic, starting=starting, ending="latest")
-    run_audit(spark, bookings, records, export_path=export_path, reports_path=reports_path, out=sys.stdout)
+    return {
+        "bookings": read_booking_folder(spark, prefix + _setting(spark, "spark.audit.bookings.path")),
+        "export_path": export_path,
+        "reports_path": _setting(spark, "spark.audit.reports.path", export_path.rstrip("/") + "_reports"),
+    }
 
 
-def publish_folder(spark: SparkSession, folder: str) -> None:
-    servers = _setting(spark, "spark.audit.kafka.servers")
-    topic = _setting(spark, "spark.audit.kafka.topic", DEFAULT_TOPIC)
-    sent = publish(topic_records(read_lines(spark, folder), topic), servers=servers)
+def audit(spark: SparkSession) -> None:
+    run_audit(spark, records=_records(spark), **_audit_inputs(spark), out=sys.stdout)
+
+
+def _send(spark: SparkSession, records: DataFrame) -> int:
+    sent = publish(records, servers=_topic(spark)[0])
     print(f"records sent: {sent}")
+    return sent
+
+
+def publish_folder(spark: SparkSession, folder: str) -> None:
+    _send(spark, topic_records(read_lines(spark, folder), _topic(spark)[1]))
+
+
+def load_and_audit(spark: SparkSession, folder: str) -> None:
+    """Publish a folder's lines and audit the bookings against the topic as it is afterwards."""
+    send = lambda records: _send(spark, records.withColumn("topic", F.lit(_topic(spark)[1])))
+    publish_and_audit(spark, read_lines(spark, folder), send=send, read=lambda: _records(spark), **_audit_inputs(spark), out=sys.stdout)
 
 
 def main(argv: list[str] | None = None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
-    if not argv or argv[0] not in ("audit", "publish"):
-        raise SystemExit("usage: stayaudit.jobs audit | publish <text folder>")
+    if argv[:1] != ["audit"] and (len(argv) != 2 or argv[0] not in ("publish", "load")):
+        raise SystemExit("usage: run_job.py audit | publish <text folder> | load <text folder>")
     from .session import build_session
 
     spark = build_session(app_name=f"stayaudit-{argv[0]}")
-    if argv[0] == "audit":
-        audit(spark)
-    else:
-        publish_folder(spark, argv[1])
+    {"audit": audit, "publish": publish_folder, "load": load_and_audit}[argv[0]](spark, *argv[1:])
 
 
 if __name__ == "__main__":

@@ -9,55 +9,29 @@ The rows are ordered by an order column first and tie columns after it. So the
 previous row of a row that is not the first of its (group, order value) block
 has the same order value, and the previous row of a block's first row is the
 last row of the block before it, whose order value is the previous *distinct*
-order value of the group. The ``lag`` therefore only needs one row per
-(group, order value) block, and the rows themselves are spread by
-(group, order value): one shuffle of the input, one local sort, and a small
-window over the block table.
+order value of the group. The ``lag`` therefore only needs one row per block.
+
+That row is the block's smallest, so a partial aggregation finds it: each task
+passes on one candidate a block, and no task ever sorts or holds a block, however
+many rows share a group and an order value. All other rows are what is left once
+the first rows are taken away, copy for copy.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_G_VAL, _G_NULL, _O_VAL, _O_NULL = "_grp_val", "_grp_null", "_ord_val", "_ord_null"
-_KEYS = [_G_VAL, _G_NULL, _O_VAL, _O_NULL]
-
-
-def _null_safe_key(c: Column, default) -> tuple[Column, Column]:
-    """Encode a nullable key as (value with nulls replaced, is-null flag).
-
-    Plain equality on the pair behaves like null-safe equality on the
-    original, and keeps the columns usable as shuffle keys that later joins
-    and windows on the same pair can reuse.
-    """
-    return F.coalesce(c, default), c.isNull()
-
-
-def _filler(df: DataFrame, name: str) -> Column:
-    """A non-null value of the column's own type, to stand in for nulls."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.DateType):
-        return F.lit(datetime.date(1970, 1, 1))
-    if isinstance(dtype, T.TimestampType):
-        return F.lit(datetime.datetime(1970, 1, 1))
-    return F.lit(0).cast(dtype)
 
 
 @dataclass(frozen=True)
 class Ordered:
     """Rows annotated with their position relative to the previous row.
 
-    rows: the input columns plus ``_block_rank`` (1 for the first row of its
-        (group, order value) block), ``prev_order`` (the previous row's order
-        value, or null) and ``has_previous`` (false for the group's first row).
+    rows: the input columns plus ``prev_order`` (the previous row's order
+        value, or null), ``has_previous`` (false for the group's first row) and
+        ``opens_block`` (true for the first row of its (group, order value) block).
     blocks: one row per (group, order value) with ``block_rows``,
         ``prev_order``, ``has_previous`` and ``block_index`` (1, 2, ... in order).
     """
@@ -76,62 +50,28 @@ def order_within_groups(
     """Place each row after its predecessor in (order_col, *tie_cols) within group_col.
 
     Nulls sort first in every key and all null groups form one group. Rows
-    equal in every key are told apart arbitrarily but exactly once each, so
-    repeated rows keep their multiplicity.
+    equal in every key are ordered by their other columns, and repeated rows
+    keep their multiplicity: exactly one row opens each block.
 
     ``blocks`` (group_col, order_col, block_rows) may give the block table of
     a larger history than ``df``: then ``df`` may hold only some whole blocks
     of a group, and each block's predecessor is still found in the history.
     """
-    g_val, g_null = _null_safe_key(F.col(group_col), _filler(df, group_col))
-    o_val, o_null = _null_safe_key(F.col(order_col), _filler(df, order_col))
-    encoded = (
-        df.withColumn(_G_VAL, g_val)
-        .withColumn(_G_NULL, g_null)
-        .withColumn(_O_VAL, o_val)
-        .withColumn(_O_NULL, o_null)
-    )
-    # One shuffle of the rows, keyed by (group, order value): a large group
-    # is spread over as many tasks as it has distinct order values.
-    keyed = encoded.repartition(*_KEYS)
-    in_block = Window.partitionBy(*_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in tie_cols])
-    ranked = keyed.withColumn("_block_rank", F.row_number().over(in_block))
-
-    # One row per block, counted with a map-side partial aggregation, so this
-    # second pass over the input shuffles only a few rows per task. The key
-    # values are decoded from the null-safe pair rather than carried along.
-    if blocks is None:
-        blocks = encoded.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("block_rows"))
-    else:
-        blocks = blocks.select(
-            group_col, order_col, "block_rows",
-            g_val.alias(_G_VAL), g_null.alias(_G_NULL), o_val.alias(_O_VAL), o_null.alias(_O_NULL),
-        )
-    blocks = blocks.select(
-        *_KEYS,
-        F.when(~F.col(_G_NULL), F.col(_G_VAL)).alias(group_col),
-        F.when(~F.col(_O_NULL), F.col(_O_VAL)).alias(order_col),
-        "block_rows",
-    )
-    by_group = Window.partitionBy(_G_VAL, _G_NULL).orderBy(
-        F.col(_O_NULL).desc(), F.col(_O_VAL).asc()
-    )
-    blocks = (
-        blocks.withColumn("prev_order", F.lag(order_col).over(by_group))
+    block = [group_col, order_col]
+    others = [c for c in df.columns if c not in (*block, *tie_cols)]
+    found = df.groupBy(*block).agg(F.count(F.lit(1)).alias("block_rows"), F.min(F.struct(*tie_cols, *others)).alias("_first"))
+    if blocks is not None:
+        # Grouping matches null keys, which a join would not.
+        history = blocks.select(*block, "block_rows")
+        found = history.unionByName(found.drop("block_rows"), allowMissingColumns=True).groupBy(*block).agg(
+            F.max("block_rows").alias("block_rows"), F.max("_first").alias("_first"))
+    by_group = Window.partitionBy(group_col).orderBy(F.col(order_col).asc_nulls_first())
+    found = (
+        found.withColumn("prev_order", F.lag(order_col).over(by_group))
         .withColumn("block_index", F.row_number().over(by_group))
         .withColumn("has_previous", F.col("block_index") > 1)
     )
-
-    rows = ranked.join(
-        blocks.select(*_KEYS, F.col("prev_order").alias("_block_prev"), F.col("has_previous").alias("_block_has_prev")),
-        on=_KEYS,
-        how="inner",
-    )
-    first = F.col("_block_rank") == 1
-    rows = rows.select(
-        *df.columns,
-        "_block_rank",
-        F.when(first, F.col("_block_prev")).otherwise(F.col(order_col)).alias("prev_order"),
-        (~first | F.col("_block_has_prev")).alias("has_previous"),
-    )
-    return Ordered(rows=rows, blocks=blocks.drop(*_KEYS))
+    first = found.where(F.col("_first").isNotNull()).select(*block, "_first.*", "prev_order", "has_previous", F.lit(True).alias("opens_block"))
+    later = df.exceptAll(first.select(*df.columns)).select(
+        "*", F.col(order_col).alias("prev_order"), F.lit(True).alias("has_previous"), F.lit(False).alias("opens_block"))
+    return Ordered(rows=first.select(*later.columns).unionByName(later), blocks=found.drop("_first"))

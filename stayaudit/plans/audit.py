@@ -10,6 +10,7 @@ there in full, and returned.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from typing import TextIO
 
 from pyspark import StorageLevel
@@ -20,6 +21,7 @@ from ..workspace import reliable_checkpoint
 from .bookings import DEFAULT_HI, DEFAULT_LO, booking_gaps, is_invalid_gap, split_sets
 from .export import export_valid
 from .hotels import hotel_weather
+from .publish import topic_records
 from .reports import IDLE_COLUMNS, count_by_city, count_by_country, idle_hotel_report, keyed_hotels
 
 REPORT_COLUMNS = ["report"] + IDLE_COLUMNS[:-1] + ["date_diff_col", "row_count"]
@@ -91,6 +93,28 @@ def run_audit(
     return reports
 
 
+def publish_and_audit(
+    spark: SparkSession,
+    lines: DataFrame,
+    bookings: DataFrame,
+    send: Callable[[DataFrame], int],
+    read: Callable[[], DataFrame],
+    export_path: str,
+    reports_path: str,
+    **settings,
+) -> DataFrame:
+    """Publish the loader's lines, then audit the bookings against all that the topic holds.
+
+    ``send`` sends topic records and returns their number; ``read`` opens the topic
+    once they are sent, so the snapshot that the audit takes has them. Returns the
+    audit's reports and one row 'published' with that number.
+    """
+    sent = send(topic_records(lines))
+    reports = run_audit(spark, bookings, read(), export_path, reports_path, **settings)
+    published = spark.range(1).select(F.lit("published").alias("report"), F.lit(sent).cast("long").alias("row_count"))
+    return reports.unionByName(published, allowMissingColumns=True)
+
+
 def result_row_counts(gaps: DataFrame, hotels: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI) -> DataFrame:
     """Sizes of the printouts: invalid bookings, country groups and city groups.
 

@@ -135,8 +135,8 @@ def top_idle_hotels(gaps: DataFrame, k: int = 10, lo: int = DEFAULT_LO, hi: int
     return top.select(rank.cast("int").alias("hotel_rank"), "hotel_id", "invalid_bookings", "total_bookings")
 
 
-def longest_idle_run(bookings: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI) -> DataFrame:
-    """Per hotel, the longest streak of consecutive bookings that each follow an invalid gap.
+def idle_runs(bookings: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI) -> DataFrame:
+    """Every streak of a hotel's consecutive bookings that each follow an invalid gap.
 
     Only the first row of a (hotel, check-in text) block can have a non-zero
     gap, and a run can only pass through a block of exactly one row. So runs
@@ -157,15 +157,19 @@ def longest_idle_run(bookings: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAUL
         .withColumn("run_id", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .where("inv")
     )
-    per_run = runs.groupBy("hotel_id", "run_id").agg(
+    return runs.groupBy("hotel_id", "run_id").agg(
         F.count(F.lit(1)).alias("longest_run"),
         F.sum("gap").cast("long").alias("run_days"),
         F.min_by("srch_ci", "block_index").alias("run_start"),
         F.max_by("srch_ci", "block_index").alias("run_end"),
     )
+
+
+def longest_idle_run(bookings: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI) -> DataFrame:
+    """Per hotel, its longest streak of bookings that each follow an invalid gap; the first of equally long ones."""
     best = Window.partitionBy("hotel_id").orderBy(F.col("longest_run").desc(), F.col("run_id").asc())
     return (
-        per_run.withColumn("_r", F.row_number().over(best))
+        idle_runs(bookings, lo, hi).withColumn("_r", F.row_number().over(best))
         .where(F.col("_r") == 1)
         .select("hotel_id", "longest_run", "run_days", "run_start", "run_end")
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import read_date
 from ..sources.avro import read_yearly, write_yearly
+from .bookings import booking_gaps, valid_bookings
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -42,3 +43,34 @@ def export_valid(spark: SparkSession, valid: DataFrame, path: str) -> DataFrame:
     """
     write_yearly(export_rows(valid), path, "srch_ci_year")
     return read_yearly(spark, path, EXPORT_SCHEMA).select(*EXPORT_COLUMNS)
+
+
+def export_changes(bookings: DataFrame, arrived: Column) -> DataFrame:
+    """What a reader of the export without the ``arrived`` rows has to withdraw and to add.
+
+    Returns the distinct export rows whose number of copies differs, with ``change``
+    ('added' or 'withdrawn') and ``copies``.
+
+    A hotel's gaps depend on its own bookings only. So both exports are worked out
+    for the hotels of the new rows alone, and the difference is a signed count.
+    """
+    touched = bookings.where(arrived).select(F.col("hotel_id").alias("_hotel")).distinct()
+    rows = bookings.join(touched, F.col("hotel_id").eqNullSafe(F.col("_hotel")), "left_semi")
+    signed = lambda part, sign: export_rows(valid_bookings(booking_gaps(part))).withColumn("_copies", F.lit(sign))
+    counts = signed(rows, 1).unionByName(signed(rows.where(~arrived), -1)).groupBy(*EXPORT_COLUMNS).agg(F.sum("_copies").alias("_copies"))
+    return counts.where("_copies != 0").select(
+        *EXPORT_COLUMNS, F.when(F.col("_copies") > 0, "added").otherwise("withdrawn").alias("change"), F.abs("_copies").alias("copies"))
+
+
+def changes_of_file(bookings: DataFrame, newest: str | None = None) -> DataFrame:
+    """The export changes that one booking file brings, by default the file that sorts last by name."""
+    if newest is None:
+        newest = bookings.agg(F.max("source_file")).first()[0]
+    return export_changes(bookings, F.col("source_file") == F.lit(newest))
+
+
+def apply_changes(changes: DataFrame) -> DataFrame:
+    """The export that all changes so far add up to, with as many copies of each row as it has."""
+    signed = F.when(F.col("change") == "added", F.col("copies")).otherwise(-F.col("copies"))
+    held = changes.groupBy(*EXPORT_COLUMNS).agg(F.sum(signed).alias("_copies")).where("_copies > 0")
+    return held.select(*EXPORT_COLUMNS, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")

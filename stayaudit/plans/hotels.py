@@ -17,11 +17,14 @@ from ..functions.hotel_records import (
     HOTEL_FIELDS,
     decode_failure,
     decode_records,
+    line_text,
     value_text,
 )
 
 # Keys that order a hotel's records in arrival order.
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
+# The same over several topics.
+RECORD_ORDER = [*ARRIVAL_ORDER, "topic"]
 
 
 def hotel_weather(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -267,10 +270,9 @@ def line_quality_summary(lines: DataFrame) -> DataFrame:
     classified once.
     """
     v = F.col("value")
-    cleaned = strip_ws(F.regexp_replace(v, "^\ufeff", ""))
     cls = (
         F.when(v.rlike(r"^\s*$"), F.lit("blank"))
-        .when(decode_failure(cleaned).isNull(), F.lit("record"))
+        .when(decode_failure(line_text(v)).isNull(), F.lit("record"))
         .otherwise(F.lit("invalid"))
     )
     per_value = lines.groupBy("value").agg(F.count(F.lit(1)).alias("_n")).withColumn("line_class", cls)

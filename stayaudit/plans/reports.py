@@ -12,12 +12,13 @@ skew of the bookings, and the ``n * m`` product is summed rather than built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import read_date, weather_date
-from ..functions.hotel_records import hotel_key
+from ..functions.dates import read_date, utc_date, weather_date
+from ..functions.hotel_records import ATTRIBUTE_FIELDS, hotel_key
 from .bookings import GAP_COLUMNS, is_invalid_gap
+from .hotels import RECORD_ORDER
 
 IDLE_COLUMNS = ["Id", "Name", "Country", "City", "Address", "Longitude", "Latitude", "GeoHash", "date_diff_col"]
 _K = "_hotel_key"
@@ -166,6 +167,49 @@ def unknown_hotel_bookings(valid: DataFrame, hotels: DataFrame) -> DataFrame:
     return valid.join(known, "hotel_id", "left_anti").select(*GAP_COLUMNS)
 
 
+def valid_bookings_with_hotel(valid: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Each valid row once, with its hotel's attributes as they were known at check-in.
+
+    That is the hotel's last record before the check-in day ends, or else its
+    first record, with ``known_at_checkin`` false. ``decoded`` holds topic records
+    with their arrival columns. Rows whose hotel has no record are left out
+    (``unknown_hotel_bookings`` has these).
+
+    A record counts for a check-in by its day alone, so the last record of each
+    hotel and day is picked first, by partial aggregation. What is then searched in
+    order is one row for each day of a hotel, however many records and bookings it has.
+    """
+    record, order = F.struct(*ATTRIBUTE_FIELDS), F.struct(*RECORD_ORDER)
+    named = keyed_hotels(decoded).select(F.col(_K).alias("hotel_id"), utc_date("timestamp").alias("day"), record.alias("_record"), order.alias("_order"))
+    last = named.groupBy("hotel_id", "day").agg(F.max_by("_record", "_order").alias("_last"))
+    first = named.groupBy("hotel_id").agg(F.min_by("_record", "_order").alias("_first"))
+
+    rows = valid.withColumn("day", read_date("srch_ci"))
+    asked = rows.select("hotel_id", "day").where(F.col("hotel_id").isNotNull()).distinct()
+    calendar = asked.withColumn("_asked", F.lit(True)).unionByName(
+        last.select("hotel_id", "day", F.col("day").alias("_known")), allowMissingColumns=True
+    ).groupBy("hotel_id", "day").agg(F.max("_asked").alias("_asked"), F.max("_known").alias("_known"))
+    so_far = Window.partitionBy("hotel_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    known = calendar.withColumn("_known", F.max("_known").over(so_far)).where("_asked").drop("_asked")
+    known = known.join(last.withColumnRenamed("day", "_known"), ["hotel_id", "_known"], "left").join(first, "hotel_id")
+    known = known.select("hotel_id", "day", F.coalesce("_last", "_first").alias("_record"), F.col("_last").isNotNull().alias("known_at_checkin"))
+    return rows.join(known, ["hotel_id", "day"]).select(*GAP_COLUMNS, "_record.*", "known_at_checkin")
+
+
+def invalid_gap_runs_by_country(runs: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Countries ranked by the days that their hotels spent in runs of invalid gaps.
+
+    A hotel whose records name several countries counts in each. Runs are summed up
+    by hotel before they meet countries, and the ranking sees one row a country.
+    """
+    per_hotel = runs.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("runs"), F.sum("run_days").alias("run_days"))
+    countries = keyed_hotels(hotels).select(F.col(_K).alias("hotel_id"), "Country").distinct()
+    summed = per_hotel.join(countries, "hotel_id").groupBy("Country").agg(
+        F.count(F.lit(1)).alias("hotels"), F.sum("runs").cast("long").alias("runs"), F.sum("run_days").cast("long").alias("run_days"))
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("run_days"), F.asc_nulls_last("Country")))
+    return summed.select(rank.alias("country_rank"), "Country", "hotels", "runs", "run_days")
+
+
 def hotels_without_bookings(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Hotel keys of the records that no booking row names, with their record counts."""
     records = keyed_hotels(hotels).groupBy(F.col(_K).alias("hotel_id")).agg(F.count(F.lit(1)).alias("records"))

@@ -11,16 +11,18 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import areas as A
 from .plans import bookings as B
 from .plans import hotels as H
 from .plans import occupancy as O
+from .plans import properties as P
 from .plans import reports as R
 from .plans import sketches as K
 from .plans.audit import result_row_counts as _result_row_counts
-from .plans.audit import run_audit
-from .plans.export import export_valid
-from .plans.publish import publish, topic_records
-from .sources.avro import avro_rows
+from .plans.audit import publish_and_audit, run_audit
+from .plans.export import changes_of_file, export_valid
+from .plans.publish import new_records, publish, topic_records
+from .sources.avro import avro_rows, is_avro_file
 from .sources.inputs import BOOKINGS, LINES, TOPIC, booking_table, line_table, table_stream, topic_table
 from .sources.kafka import offset_slice
 from .operators.versions import latest as latest_version
@@ -56,6 +58,11 @@ def _hotels(spark, inputs_dir):
     return hotel_weather_load(spark, inputs_dir)
 
 
+def _arrived_hotels(spark, inputs_dir):
+    """Decoded topic records with the columns that tell when they arrived."""
+    return H.hotel_weather(topic_table(spark, inputs_dir), keep=H.RECORD_ORDER)
+
+
 # Gaps and the split -------------------------------------------------------
 
 def booking_gaps(spark: SparkSession, inputs_dir: str) -> DataFrame:
@@ -199,6 +206,15 @@ def unknown_hotel_bookings(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return R.unknown_hotel_bookings(B.valid_bookings(_gaps(spark, inputs_dir)), _hotels(spark, inputs_dir))
 
 
+def valid_bookings_with_hotel(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Each valid booking with its hotel's attributes as known at check-in."""
+    return R.valid_bookings_with_hotel(B.valid_bookings(_gaps(spark, inputs_dir)), _arrived_hotels(spark, inputs_dir))
+
+
+def invalid_gap_runs_by_country(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    return R.invalid_gap_runs_by_country(B.idle_runs(avro_booking_scan(spark, inputs_dir)), _hotels(spark, inputs_dir))
+
+
 def hotels_without_bookings(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return R.hotels_without_bookings(avro_booking_scan(spark, inputs_dir), _hotels(spark, inputs_dir))
 
@@ -211,6 +227,18 @@ def invalid_share_by_checkin_temperature(spark: SparkSession, inputs_dir: str) -
     return R.invalid_share_by_checkin_temperature(B.booking_split(_gaps(spark, inputs_dir)), _hotels(spark, inputs_dir))
 
 
+def checkin_weather_by_area(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """The temperature at or near each booked hotel on each of its check-in days."""
+    return A.checkin_weather_by_area(avro_booking_scan(spark, inputs_dir), _arrived_hotels(spark, inputs_dir))
+
+
+def idle_gap_evidence(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """What happened at and around each hotel during its invalid gaps."""
+    table = booking_table(spark, inputs_dir)
+    scan = avro_rows(table)
+    return A.idle_gap_evidence(B.booking_gaps(scan), scan, table.where(~is_avro_file("source_file")), _arrived_hotels(spark, inputs_dir))
+
+
 def result_row_counts(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return _result_row_counts(_gaps(spark, inputs_dir), _hotels(spark, inputs_dir))
 
@@ -235,6 +263,37 @@ def audit_job(spark: SparkSession, inputs_dir: str) -> DataFrame:
     )
 
 
+def export_changes(spark: SparkSession, inputs_dir: str, newest: str | None = None) -> DataFrame:
+    """What the newest booking file withdraws from the yearly export and adds to it."""
+    return changes_of_file(avro_booking_scan(spark, inputs_dir), newest)
+
+
+def load_and_audit(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Publish the loader's lines and audit the bookings against the topic as it is then.
+
+    With no broker at hand, the topic is the table of its records and a folder that
+    new ones are sent to; ``jobs.load_and_audit`` does the same with Kafka.
+    """
+    run = new_run_dir(spark, "load")
+    return publish_and_audit(
+        spark,
+        line_table(spark, inputs_dir),
+        avro_booking_scan(spark, inputs_dir),
+        send=lambda records: publish(records, folder=f"{run}/sent"),
+        read=lambda: topic_table(spark, inputs_dir).select("value").unionByName(spark.read.parquet(f"{run}/sent").select("value")),
+        export_path=f"{run}/valid",
+        reports_path=f"{run}/reports",
+        out=sys.stderr,
+    )
+
+
+def publish_new_records(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Send only the loader's records that the topic lacks; the records sent are returned."""
+    folder = new_run_dir(spark, "published-new")
+    publish(new_records(line_table(spark, inputs_dir), topic_table(spark, inputs_dir)), folder=folder)
+    return spark.read.parquet(folder).select("topic", "key", "value")
+
+
 def file_to_topic(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Publish every loader line as a topic record; the records sent are returned.
 
@@ -284,6 +343,16 @@ def hotel_record_components(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return H.hotel_record_components(_hotels(spark, inputs_dir))
 
 
+def property_gap_corrections(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Bookings whose verdict changes when a property listed under several Ids is audited as one hotel."""
+    return P.property_gap_corrections(avro_booking_scan(spark, inputs_dir), _hotels(spark, inputs_dir))
+
+
+def property_master(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """One clean record per property, whatever its Ids and spellings."""
+    return P.property_master(_hotels(spark, inputs_dir))
+
+
 # Streams and merges -----------------------------------------------------------
 #
 # Each of these streams the input tables through a query with its own
@@ -300,6 +369,11 @@ def _topic_stream(spark, inputs_dir):
     return table_stream(spark, inputs_dir, TOPIC)
 
 
+def _buckets(spark) -> int:
+    """Buckets of a table that starts in this session: one for each shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _await(*queries_) -> None:
     for q in queries_:
         q.awaitTermination()
@@ -321,12 +395,14 @@ def streaming_message_quarantine(spark: SparkSession, inputs_dir: str) -> DataFr
 def streaming_message_dedup(spark: SparkSession, inputs_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dedup-stream")
     _await(ST.dedup_messages_to(_topic_stream(spark, inputs_dir), f"{run}/table", f"{run}/_checkpoint"))
+    ST.finish_dedup(spark, f"{run}/table")
     return ST.kept_messages(spark, f"{run}/table")
 
 
 def streaming_daily_temperature(spark: SparkSession, inputs_dir: str) -> DataFrame:
     run = new_run_dir(spark, "daily-temperature")
     _await(ST.daily_temperature_to(_topic_stream(spark, inputs_dir), f"{run}/table", f"{run}/_checkpoint"))
+    ST.finish_days(spark, f"{run}/table")
     return ST.daily_temperature_result(latest_version(spark, f"{run}/table"))
 
 
@@ -341,7 +417,7 @@ def text_stream_publish(spark: SparkSession, inputs_dir: str) -> DataFrame:
 def streaming_booking_gaps(spark: SparkSession, inputs_dir: str) -> DataFrame:
     run = new_run_dir(spark, "gaps-stream")
     _await(SB.keep_gaps_current(_booking_stream(spark, inputs_dir), f"{run}/history", f"{run}/gaps",
-                                f"{run}/_checkpoint"))
+                                f"{run}/_checkpoint", _buckets(spark)))
     return SB.current_gaps(spark, f"{run}/gaps")
 
 
@@ -349,7 +425,7 @@ def booking_merge_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Merge the booking files batch by batch into a current-bookings table keyed by id."""
     run = new_run_dir(spark, "booking-merge")
     scan = _booking_stream(spark, inputs_dir)
-    _await(SB.keep_current_bookings(scan, f"{run}/history", f"{run}/current", f"{run}/_checkpoint"))
+    _await(SB.keep_current_bookings(scan, f"{run}/history", f"{run}/current", f"{run}/_checkpoint", _buckets(spark)))
     return SB.current(spark, f"{run}/current").select(*booking_table(spark, inputs_dir).columns)
 
 
@@ -357,7 +433,7 @@ def hotel_weather_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Merge topic records into one current weather record per hotel and day."""
     run = new_run_dir(spark, "weather-upsert")
     _await(SH.keep_weather_current(_topic_stream(spark, inputs_dir), f"{run}/history", f"{run}/current",
-                                   f"{run}/_checkpoint"))
+                                   f"{run}/_checkpoint", _buckets(spark)))
     return SB.current(spark, f"{run}/current")
 
 
@@ -365,7 +441,7 @@ def hotel_dimension_current(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Upsert each hotel's latest attributes into a table keyed by Id."""
     run = new_run_dir(spark, "hotel-dimension")
     _await(SH.keep_hotel_dimension_current(_topic_stream(spark, inputs_dir), f"{run}/history", f"{run}/current",
-                                           f"{run}/_checkpoint"))
+                                           f"{run}/_checkpoint", _buckets(spark)))
     return SB.current(spark, f"{run}/current")
 
 
@@ -407,14 +483,7 @@ def checkin_demand_forecast(spark: SparkSession, inputs_dir: str, cutoff: str =
 
 
 def streaming_valid_export(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    """Append valid bookings to yearly Avro folders as booking files arrive; return the export."""
-    from pyspark.sql import types as T
-
-    from .plans.export import EXPORT_COLUMNS, EXPORT_SCHEMA
-    from .sources.avro import AVRO
-
+    """Append what arriving booking files change in the yearly export; return the export they add up to."""
     run = new_run_dir(spark, "valid-export-stream")
-    _await(SB.export_valid_stream(_booking_stream(spark, inputs_dir), f"{run}/history", f"{run}/gaps",
-                                  f"{run}/export", f"{run}/_checkpoint"))
-    schema = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    return spark.read.format(AVRO).schema(schema).load(f"{run}/export").select(*EXPORT_COLUMNS)
+    _await(SB.export_valid_stream(_booking_stream(spark, inputs_dir), f"{run}/history", f"{run}/export", f"{run}/_checkpoint", _buckets(spark)))
+    return SB.current_export(spark, f"{run}/export")

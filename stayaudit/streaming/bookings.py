@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.buckets import DEFAULT_BUCKETS, key_bucket, overwrite_partitions, read_result, refresh_buckets
 from ..plans.bookings import booking_dedup, booking_gaps
+from ..plans.export import EXPORT_SCHEMA, apply_changes, export_changes
+from ..sources.avro import AVRO
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, trigger: dict | None) -> StreamingQuery:
@@ -84,9 +86,12 @@ def update_gaps(batch: DataFrame, batch_id: int, history: str, gaps_table: str,
     affected = [(r.bucket, r.month) for r in months.collect()]
     new_blocks.unpersist()
     keys = F.concat_ws("|", F.col("bucket").cast("string"), F.col("month"))
-    part = past.where(keys.isin([f"{b}|{m}" for b, m in affected])).drop("batch")
-    gaps = booking_gaps(part, carry=["bucket", "month"], blocks=blocks.drop("bucket"))
-    overwrite_partitions(gaps, gaps_table, ["bucket", "month"])
+    part = past.where(keys.isin([f"{b}|{m}" for b, m in affected])).drop("batch").persist()
+    try:
+        gaps = booking_gaps(part, carry=["bucket", "month"], blocks=blocks.drop("bucket"))
+        overwrite_partitions(gaps, gaps_table, ["bucket", "month"])
+    finally:
+        part.unpersist()
 
 
 def keep_gaps_current(bookings: DataFrame, history: str, gaps_table: str, checkpoint: str,
@@ -126,37 +131,31 @@ def current_gaps(spark, gaps_table: str) -> DataFrame:
     return spark.read.parquet(gaps_table).select(*GAP_COLUMNS)
 
 
-def export_batch(spark, batch_id: int, history: str, touched: list[int], export_path: str) -> None:
-    """Write the valid rows among batch ``batch_id``'s bookings to the yearly folders.
+def export_valid_stream(bookings: DataFrame, history: str, export_path: str, checkpoint: str,
+                        buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
+    """Append what each batch of bookings changes in the yearly export to its folders.
 
-    Their gaps are taken against every booking seen so far. Rows go to
-    ``srch_ci_year=Y/batch=K`` folders replaced as a whole, so a replayed batch
-    writes the same files; rows of earlier batches are not revised when a late
-    booking changes their gap (the gaps table is).
+    A late booking can change the gap, and so the verdict, of a row exported before.
+    So a batch adds rows and withdraws others (``plans.export.export_changes``), and
+    the changes so far add up to the export (``current_export``). They are worked out
+    from the history up to the batch and go to ``srch_ci_year=Y/batch=K`` folders
+    replaced as a whole, so a replayed batch writes the same files.
     """
-    from ..plans.bookings import valid_bookings
-    from ..plans.export import export_rows
-    from ..sources.avro import AVRO
-
-    rows = spark.read.parquet(history).where(F.col("bucket").isin(touched)).drop("month")
-    gaps = booking_gaps(rows, carry=["batch"]).where(F.col("batch") == batch_id)
-    out = export_rows(valid_bookings(gaps)).withColumn("batch", F.lit(batch_id).cast("long"))
-    (
-        out.write.format(AVRO)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("srch_ci_year", "batch")
-        .save(export_path)
-    )
-
-
-def export_valid_stream(bookings: DataFrame, history: str, gaps_table: str, export_path: str, checkpoint: str,
-                        buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the gaps current and append each batch's valid bookings to the yearly folders."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_gaps(batch, batch_id, history, gaps_table, buckets)
-        touched = sorted(r.b for r in batch.select(key_bucket(F.col("hotel_id"), buckets).alias("b")).distinct().collect())
-        if touched:
-            export_batch(batch.sparkSession, batch_id, history, touched, export_path)
+        spark = batch.sparkSession
+        rows = batch.select("hotel_id", "id", "srch_ci", "srch_co", key_bucket(F.col("hotel_id"), buckets).alias("bucket"), F.lit(batch_id).cast("long").alias("batch"))
+        overwrite_partitions(rows, history, ["bucket", "batch"])
+        seen = spark.read.schema(rows.schema).parquet(history)
+        touched = [r.bucket for r in seen.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
+        known = seen.where(F.col("bucket").isin(touched) & (F.col("batch") <= batch_id))
+        changes = export_changes(known, F.col("batch") == batch_id).withColumn("batch", F.lit(batch_id).cast("long"))
+        writer = changes.write.format(AVRO).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("srch_ci_year", "batch").save(export_path)
 
     return _run(bookings, checkpoint, handle, trigger)
+
+
+def current_export(spark, export_path: str) -> DataFrame:
+    """The valid bookings that the export's changes add up to."""
+    extra = [T.StructField("change", T.StringType()), T.StructField("copies", T.LongType()), T.StructField("batch", T.LongType())]
+    return apply_changes(spark.read.format(AVRO).schema(T.StructType(EXPORT_SCHEMA.fields + extra)).load(export_path))

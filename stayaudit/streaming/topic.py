@@ -10,15 +10,18 @@ the table exactly once.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions.dates import utc_midnight_after, weather_date
 from ..functions.hotel_records import decode_records, value_text
-from ..operators.versions import latest, write_version
+from ..operators.buckets import read_rows, replace_partitions
+from ..operators.versions import latest, versions, write_version
 from ..plans.hotels import message_quarantine
 from ..plans.publish import topic_records
 
@@ -67,90 +70,56 @@ def publish_lines(lines: DataFrame, checkpoint: str, servers: str | None = None,
 # Message deduplication -------------------------------------------------------
 #
 # A record is kept when it is its value's first record or comes more than the
-# limit after the value's last kept record. Each micro-batch is decided with
-# Spark joins against a small state table (value -> last kept time, one
-# version per batch): a value seen once in the batch is kept or dropped by a
-# comparison; only values repeated within the batch, a small share, go through
-# a per-value function that walks their records in order. State for a value
-# is dropped once no record can still fall within its limit.
-
-_ORDER = ["timestamp", "partition", "offset"]
-_CHAIN_OUT = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("value", T.BinaryType()),
-    T.StructField("_ts", T.LongType()),
-    T.StructField("digest", T.StringType()),
-])
-
-
-def _walk_repeats(limit_us: int):
-    def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(_ORDER, kind="mergesort")
-        last = rows["_last"].iloc[0]
-        last = None if pd.isna(last) else int(last)
-        keep = []
-        for t in rows["_ts"].tolist():
-            ok = last is None or t - last > limit_us
-            keep.append(ok)
-            if ok:
-                last = t
-        return rows[keep][["topic", "partition", "offset", "timestamp", "value", "_ts", "digest"]]
-
-    return walk
+# limit after the value's last kept record, in the order of their timestamps. So
+# a record is decided only once the stream has gone on for a while after it, when
+# no older one is expected. The state holds the records that still wait and, for
+# each value, the time of its last kept record while that can still drop another.
 
+_RECORD = ["topic", "partition", "offset", "timestamp", "value"]
+_DEDUP_STATE = "topic string, partition int, offset long, timestamp timestamp, value binary, digest string, time long, decided boolean"
 
-def dedup_batch(batch: DataFrame, batch_id: int, state_table: str, out_table: str,
-                limit_seconds: int = 3600) -> None:
-    """Decide one micro-batch: append its kept records and write the next state version."""
-    from pyspark.sql import Window
 
+def _keep_first(rows: DataFrame, limit_us: int) -> DataFrame:
+    """The undecided rows to keep, given the decided ones.
+
+    Rows pass in order of value and time, so a value repeated without end takes no
+    more memory than one that comes once.
+    """
+    order = ["digest", "time", F.desc("decided"), "partition", "offset"]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = last = None
+        for batch in batches:
+            keep = []
+            for own, time, decided in zip(*(batch.column(c).to_pylist() for c in ("digest", "time", "decided"))):
+                if own != digest:
+                    digest, last = own, None
+                keep.append(not decided and (last is None or time - last > limit_us))
+                if decided or keep[-1]:
+                    last = time
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return rows.repartition("digest").sortWithinPartitions(*order).mapInArrow(walk, rows.schema)
+
+
+def dedup_batch(batch: DataFrame, batch_id: int, state_table: str, out_table: str,
+                limit_seconds: int = 3600, wait_seconds: int = 3600) -> None:
+    """Keep or drop the records that are due; write the kept ones and the next state version."""
     spark = batch.sparkSession
-    limit_us = limit_seconds * 1_000_000
+    limit_us, value = limit_seconds * 1_000_000, F.col("value").cast("binary")
     rows = batch.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", F.col("value").cast("binary").alias("value"),
-        F.unix_micros("timestamp").alias("_ts"),
-        F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
-    )
-    # State is keyed by the value's SHA-256 digest: 32 bytes per value held.
+        *_RECORD[:-1], value.alias("value"), F.sha2(value, 256).alias("digest"), F.unix_micros("timestamp").alias("time"), F.lit(False).alias("decided"))
     state = latest(spark, state_table, before=batch_id)
-    if state is None:
-        state = spark.createDataFrame([], "digest string, last_kept_us bigint")
-    per_value = Window.partitionBy("digest")
-    rows = (
-        rows.withColumn("_n", F.count(F.lit(1)).over(per_value))
-        .withColumn("_first", F.min("_ts").over(per_value))
-        .withColumn("_span", F.max("_ts").over(per_value) - F.col("_first"))
-        .withColumn("_pos", F.row_number().over(per_value.orderBy(*_ORDER)))
-    )
-    rows = rows.join(state.withColumnRenamed("last_kept_us", "_last"), "digest", "left").persist()
+    rows = rows.to(StructType.fromDDL(_DEDUP_STATE)) if state is None else state.unionByName(rows)
+    rows = rows.persist()
     try:
-        out_cols = ["topic", "partition", "offset", "timestamp", "value", "_ts", "digest"]
-        opens = F.col("_last").isNull() | (F.col("_first") - F.col("_last") > limit_us)
-        # A value seen once, or whose copies all fall within the limit of a kept
-        # first copy, is decided here; only the other repeats walk in order.
-        simple = (F.col("_n") == 1) | ((F.col("_span") <= limit_us) & opens)
-        decided = rows.where(simple & (F.col("_pos") == 1) & opens).select(*out_cols)
-        repeats = rows.where(~simple).groupBy("digest").applyInPandas(_walk_repeats(limit_us), _CHAIN_OUT)
-        kept = decided.unionByName(repeats).persist()
+        due_until = (rows.agg(F.max("time")).first()[0] or 0) - wait_seconds * 1_000_000
+        due = F.col("decided") | (F.col("time") <= due_until)
+        kept = _keep_first(rows.where(due), limit_us).persist()
         try:
-            (
-                kept.drop("_ts", "digest").withColumn("batch", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch").parquet(out_table)
-            )
-            newest = rows.agg(F.max("_ts")).first()[0]
-            updated = kept.groupBy("digest").agg(F.max("_ts").alias("last_kept_us"))
-            carried = state.join(updated.select("digest"), "digest", "left_anti")
-            next_state = carried.unionByName(updated)
-            if newest is not None:
-                # Records may arrive up to the limit out of order; beyond that a
-                # value whose last kept record is older than twice the limit
-                # cannot drop anything any more.
-                next_state = next_state.where(F.col("last_kept_us") >= F.lit(newest - 2 * limit_us))
-            write_version(next_state, state_table, batch_id)
+            replace_partitions(kept.select(*_RECORD, F.lit(batch_id).cast("long").alias("batch")), out_table, "batch", [batch_id])
+            marks = rows.where("decided").union(kept).groupBy("digest").agg(F.max("time").alias("time")).where(F.col("time") >= due_until - limit_us)
+            write_version(rows.where(~due).unionByName(marks.withColumn("decided", F.lit(True)), allowMissingColumns=True), state_table, batch_id)
         finally:
             kept.unpersist()
     finally:
@@ -158,20 +127,34 @@ def dedup_batch(batch: DataFrame, batch_id: int, state_table: str, out_table: st
 
 
 def dedup_messages_to(records: DataFrame, table: str, checkpoint: str, limit_seconds: int = 3600,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Start the deduplicating stream; kept records land in ``table``, one partition per batch."""
-    state_table = table.rstrip("/") + "_state"
+                      wait_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Start the deduplicating stream; kept records land in ``table``, one partition per batch.
+
+    Records may be read up to ``wait_seconds`` later than newer ones. One that is
+    later still is judged by the records kept before it only.
+    """
     return (
         records.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: dedup_batch(df, bid, state_table, table, limit_seconds))
+        .foreachBatch(lambda df, bid: dedup_batch(df, bid, f"{table}_state", table, limit_seconds, wait_seconds))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def kept_messages(spark, table: str) -> DataFrame:
+def finish_dedup(spark: SparkSession, table: str, limit_seconds: int = 3600) -> None:
+    """Decide the records that still wait, once the input has ended.
+
+    This takes the place of the next batch. If the stream goes on after all, that
+    batch starts from the state before and replaces what is written here.
+    """
+    if past := versions(spark, f"{table}_state"):
+        nothing = spark.createDataFrame([], _DEDUP_STATE)
+        dedup_batch(nothing, past[-1] + 1, f"{table}_state", table, limit_seconds, wait_seconds=0)
+
+
+def kept_messages(spark: SparkSession, table: str) -> DataFrame:
     """The kept records of a dedup table, with the value as text."""
-    return spark.read.parquet(table).select(
+    return read_rows(spark, table).select(
         "topic", "partition", "offset", "timestamp", value_text("value").alias("value")
     )
 
@@ -194,56 +177,48 @@ def on_time_weather(records: DataFrame, late_days: int = 2) -> DataFrame:
     return dated.where(F.col("timestamp") <= deadline)
 
 
-def daily_temperature_updates(records: DataFrame, late_days: int = 2) -> DataFrame:
-    """Per (Country, weather_date): on-time record count and temperature sum, as a streaming aggregate.
+def daily_temperature_to(records: DataFrame, table: str, checkpoint: str, late_days: int = 2,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Add up on-time records by country and day; a day's row comes out once its lateness limit has passed.
 
-    The watermark on the day's end trails by the lateness limit plus a day,
-    so no on-time record is ever behind it, and a day's state is dropped once
-    no on-time record can still arrive for it.
-    """
-    rows = on_time_weather(records, late_days).withWatermark("day_end", f"{late_days + 1} days")
-    return rows.groupBy("Country", "weather_date", "day_end").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("avg_tmpr_c").alias("tmpr_sum")
-    )
+    Whether a record is late depends on its own timestamp and day alone, so
+    neither the order of records nor one for a far-off day changes any result. The
+    stream's time is its newest timestamp. A record read after its day has come
+    out, but in time by its timestamp, revises that day's row.
 
+    Each batch writes a version of all days so far to ``<table>_days``, which is
+    small, and one of the finished days to ``table``; a replayed batch writes the
+    same ones again.
+    """
+    days_table = f"{table}_days"
 
-def _merge_daily(table: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select("Country", "weather_date", "records", "tmpr_sum")
-        previous = latest(spark, table, before=batch_id)
-        if previous is not None:
-            kept = previous.join(
-                updates.select("Country", "weather_date"),
-                (previous["Country"].eqNullSafe(updates["Country"]))
-                & (previous["weather_date"] == updates["weather_date"]),
-                "left_anti",
-            )
-            updates = kept.unionByName(updates)
-        write_version(updates, table, batch_id)
-
-    return merge
+        past = latest(spark, days_table, before=batch_id)
+        sums = on_time_weather(batch, late_days).groupBy("Country", "weather_date").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("avg_tmpr_c").alias("tmpr_sum"))
+        times = [batch.agg(F.max("timestamp")).first()[0]]
+        if past is not None:
+            sums = past.drop("seen_until").unionByName(sums).groupBy("Country", "weather_date").agg(
+                F.sum("records").alias("records"), F.sum("tmpr_sum").alias("tmpr_sum"))
+            times.append(past.agg(F.max("seen_until")).first()[0])
+        seen_until = max((t for t in times if t), default=None)
+        write_version(sums.withColumn("seen_until", F.lit(seen_until).cast("timestamp")), days_table, batch_id)
+        limit = utc_midnight_after("weather_date") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+        write_version(latest(spark, days_table).where(limit < F.col("seen_until")), table, batch_id)
 
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-def daily_temperature_to(records: DataFrame, table: str, checkpoint: str, late_days: int = 2,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep a versioned table of per-day aggregates current; each batch writes one version.
 
-    The table is small (one row per country and day), so each version is the
-    previous one with the updated days replaced.
-    """
-    writer = (
-        daily_temperature_updates(records, late_days)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_daily(table))
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return writer.start()
+def finish_days(spark: SparkSession, table: str) -> None:
+    """Let the remaining days come out, once the input has ended; a later batch replaces this."""
+    if past := versions(spark, f"{table}_days"):
+        write_version(latest(spark, f"{table}_days"), table, past[-1] + 1)
 
 
 def daily_temperature_result(table_df: DataFrame) -> DataFrame:
-    """The per-day rows from a version of the aggregate table."""
+    """The per-day rows from a version of the table."""
     return table_df.select(
         "Country", "weather_date", F.col("records").cast("long").alias("records"),
         (F.col("tmpr_sum") / F.col("records")).alias("mean_tmpr_c"),

@@ -80,3 +80,32 @@ def gaps(rows):
             out.append((hotel, r[0], r[2], r[3], gap))
             prev = r
     return out
+
+
+def geohash(lat, lng, precision):
+    """The textbook algorithm: halve the longitudes and latitudes in turn."""
+    bounds, bits = {0: [-180.0, 180.0], 1: [-90.0, 90.0]}, ""
+    for i in range(precision * 5):
+        low, high = bounds[i % 2]
+        middle = (low + high) / 2
+        up = (lng, lat)[i % 2] >= middle
+        bounds[i % 2] = [middle, high] if up else [low, middle]
+        bits += "01"[up]
+    return "".join("0123456789bcdefghjkmnpqrstuvwxyz"[int(bits[i : i + 5], 2)] for i in range(0, len(bits), 5))
+
+
+def hotel_key(text):
+    """The hotel that an Id names, if it does."""
+    text = (text or "").strip(" \t\n\r\f\v")
+    return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) and -2**63 <= int(text) < 2**63 else None
+
+
+def groups(links):
+    """Nodes of a graph to the set of nodes they are connected with; ``links`` are pairs."""
+    found = {}
+    for a, b in links:
+        one, two = found.setdefault(a, {a}), found.setdefault(b, {b})
+        if one is not two:
+            one |= two
+            found.update(dict.fromkeys(two, one))
+    return found

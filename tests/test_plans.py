@@ -24,11 +24,13 @@ def test_gap_scan_reads_only_the_needed_columns(spark, data_dir):
         assert "srch_ci" in line and "hotel_id" in line
 
 
-def test_booking_rows_are_shuffled_once_for_the_gaps(spark, data_dir):
+def test_no_task_gathers_the_bookings_of_a_hotel_and_day(spark, data_dir):
     plan = _formatted(Q.booking_gaps(spark, os.path.join(data_dir, "sf0.001")))
-    # The only exchange keyed by check-in text is the one of the booking rows;
-    # the other exchanges carry one row per hotel and check-in.
-    assert plan.count("hashpartitioning(_grp_val") >= 1
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments: [lag(")]
+    # The only window runs over the days of a hotel, after its bookings are aggregated by day;
+    # the bookings themselves are dealt out by all their columns.
+    assert len(windows) == 1 and plan.count(") Window") == 1
+    assert plan.index("SortAggregate") < plan.index(") Window")
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 

@@ -124,12 +124,26 @@ def test_dedup_stream_across_batches(spark):
         return ST.dedup_messages_to(stream, f"{work}/t", f"{work}/ck", limit_seconds=3600)
 
     _run(start)
+    ST.finish_dedup(spark, f"{work}/t")  # the input seems to end here, but goes on
     _drop(df.where("offset >= 4"), watched, "b.parquet")
     _run(start)
+    ST.finish_dedup(spark, f"{work}/t")
     got = sorted(r.offset for r in ST.kept_messages(spark, f"{work}/t").collect())
     assert got == _bruteforce_dedup(items, 3600)
 
 
+def test_dedup_follows_timestamps_not_arrival(spark):
+    work = tempfile.mkdtemp(prefix="dedup-", dir="/tmp")
+    noon, m = datetime.datetime(2017, 3, 1, 12, 0), datetime.timedelta(minutes=1)
+    # Made-up messages; each value's older record arrives after a newer one.
+    items = [("A", noon + 120 * m), ("B", noon + 100 * m), ("A", noon), ("B", noon + 70 * m)]
+    df = _topic_rows(spark, items)
+    for i in range(4):
+        ST.dedup_batch(df.where(f"offset = {i}"), i, f"{work}/t_state", f"{work}/t")
+    ST.finish_dedup(spark, f"{work}/t")
+    assert sorted(r.offset for r in ST.kept_messages(spark, f"{work}/t").collect()) == _bruteforce_dedup(items, 3600) == [0, 2, 3]
+
+
 def test_dedup_matches_bruteforce_on_the_topic(spark, data_dir):
     from stayaudit import queries as Q
 
@@ -177,31 +191,48 @@ def test_daily_temperature_stream_drops_late_records(spark):
     assert [(r.Country, r.records, r.mean_tmpr_c) for r in rows] == [("FR", 2, 3.0)]
 
 
-def test_valid_export_stream_appends_each_batch(spark):
-    from stayaudit.plans.export import EXPORT_COLUMNS, EXPORT_SCHEMA
-    from stayaudit.sources.avro import AVRO
-    from pyspark.sql import types as T
+def test_days_come_out_after_their_limit_whatever_the_order(spark):
+    v = '{"Country":"FR","year":%s,"month":3,"day":%s,"avg_tmpr_c":%s}'
+    items = [(v % (2071, 1, 9.0), datetime.datetime(2017, 3, 2)),  # a made-up record for a far-off day
+             (v % (2017, 1, 2.0), datetime.datetime(2017, 3, 2)),
+             (v % (2017, 4, 5.0), datetime.datetime(2017, 3, 5)),
+             (v % (2017, 1, 4.0), datetime.datetime(2017, 3, 3))]  # in time, but read last
+    watched = tempfile.mkdtemp(prefix="topic-in-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="daily-", dir="/tmp")
+    df = _topic_rows(spark, items)
+    days = lambda: {(str(r.weather_date), r.records, r.mean_tmpr_c) for r in ST.daily_temperature_result(latest(spark, f"{work}/t")).collect()}
+    seen = []
+    for i in range(4):
+        _drop(df.where(f"offset = {i}"), watched, f"{i}.parquet")
+        stream = spark.readStream.schema(df.schema).option("pathGlobFilter", "*.parquet").parquet(watched)
+        _run(lambda: ST.daily_temperature_to(stream, f"{work}/t", f"{work}/ck"))
+        seen.append(days())
+    first = "2017-03-01"
+    assert seen == [set(), set(), {(first, 1, 2.0)}, {(first, 2, 3.0)}]
+    ST.finish_days(spark, f"{work}/t")
+    assert days() == {(first, 2, 3.0), ("2017-03-04", 1, 5.0), ("2071-03-01", 1, 9.0)}
+
+
+def test_valid_export_stream_revises_earlier_rows(spark):
+    from stayaudit.plans.export import export_rows
 
     watched = tempfile.mkdtemp(prefix="bookings-in-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="export-stream-", dir="/tmp")
     rows = booking_df(spark)
-    _drop(rows.where("id <= 8"), watched, "a.parquet")
 
     def start():
-        return SB.export_valid_stream(_booking_stream(spark, watched), f"{work}/h", f"{work}/g", f"{work}/out",
-                                      f"{work}/ck")
-
-    _run(start)
-    _drop(rows.where("id > 8"), watched, "b.parquet")
-    _run(start)
-    schema = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    out = spark.read.format(AVRO).schema(schema).load(f"{work}/out")
-    # Batch 1 holds the valid rows among file b's bookings, with gaps over all rows.
-    final_valid = {r.expedia_id for r in B.valid_bookings(B.booking_gaps(rows)).collect()}
-    second = {r.expedia_id for r in out.where("batch = 1").collect()}
-    assert second == {i for i in final_valid if i > 8}
-    assert {r.expedia_id for r in out.where("batch = 0").collect()} == {2, 3, 6}
-    assert sorted(os.listdir(f"{work}/out"))[-2:] == ["srch_ci_year=2016", "srch_ci_year=2017"]
+        return SB.export_valid_stream(_booking_stream(spark, watched), f"{work}/h", f"{work}/out", f"{work}/ck", buckets=4)
+
+    # Booking 4 arrives late: with it, booking 5 comes 30 days after another one and is no longer valid.
+    for name, part in (("a", "id <> 4 and id <= 10"), ("b", "id = 4 or id > 10")):
+        _drop(rows.where(part), watched, f"{name}.parquet")
+        _run(start)
+        seen = rows if name == "b" else rows.where(part)
+        expected = collections.Counter(map(tuple, export_rows(B.valid_bookings(B.booking_gaps(seen))).collect()))
+        found = collections.Counter(map(tuple, SB.current_export(spark, f"{work}/out").collect()))
+        assert found == expected
+        assert (5 in {r[1] for r in found}) == (name == "a")
+    assert {f for f in os.listdir(f"{work}/out") if "=" in f} == {"srch_ci_year=2016", "srch_ci_year=2017"}
 
 
 def test_live_reports_follow_late_bookings_and_records(spark):
