@@ -81,9 +81,10 @@ def cut_windows(turns: Iterable[tuple[str, str, int]], budget: int, history: int
         if new and used + turn[2] > budget:
             yield _window(repeated, new)
             seen = [t for t in (repeated + new) if not system or t is not system[0]]
-            room = min(history, budget - turn[2] - sum(t[2] for t in system))
+            kept = system if turn[2] + sum(t[2] for t in system) <= budget else []
+            room = min(history, budget - turn[2] - sum(t[2] for t in kept))
             sums = [0, *accumulate(t[2] for t in seen)]
-            repeated = system + seen[bisect_left(sums, sums[-1] - max(room, 0)) :]
+            repeated = kept + seen[bisect_left(sums, sums[-1] - max(room, 0)) :]
             used, new = sum(t[2] for t in repeated), []
         elif not new and not repeated and turn[0] == "system":
             system = [turn]

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from .texts import map_texts
 
 UNKNOWN = "und"
+#: Parts of a language's texts that are ranked by themselves.
+PARTS = 64
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -26,16 +28,22 @@ def plain_words(text: str) -> str:
 
 
 def language_samples(labelled: DataFrame, text: str, label: str, rows: int = 400, size: int = 1 << 17) -> dict[str, bytes]:
-    """Raw text of each language: ``size`` bytes at most, from ``rows`` texts spread evenly by hash.
+    """Raw text of each language: ``size`` bytes at most, from the beginnings of ``rows`` texts spread evenly by hash.
 
-    The bound makes this the only data that reaches the driver. Rows with a
-    null text or label are passed over.
+    A beginning has 4 * ``size`` / ``rows`` characters at most. The bound makes
+    this the only data that reaches the driver. Rows with a null text or label
+    are passed over; repeated texts may each be chosen.
+
+    Beginnings are cut before they are ranked, and ranked in parts first, so the
+    last ranking of a language sees few rows however many texts it has.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
-    known = labelled.select(F.col(label).alias("label"), F.col(text).alias("text")).dropna()
-    picked = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
+    begun = F.substring(text, 1, 4 * size // rows)
+    picked = labelled.select(F.col(label).alias("label"), F.xxhash64(text).alias("hash"), begun.alias("text")).dropna()
+    for parts in (["label", F.pmod("hash", F.lit(PARTS))], ["label"]):
+        order = Window.partitionBy(*parts).orderBy("hash", "text")
+        picked = picked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
     samples: dict[str, bytes] = {}
-    for row in picked.select("label", F.substring("text", 1, 4 * size // rows).alias("text")).toLocalIterator():
+    for row in picked.orderBy("label", "hash", "text").toLocalIterator():
         samples[row.label] = (samples.get(row.label, b"") + plain_words(row.text).encode() + b"\n")[:size]
     return dict(sorted(samples.items()))
 
@@ -52,9 +60,10 @@ class Languages:
             self.compressors.append(zstandard.ZstdCompressor(level=level, dict_data=content, write_content_size=False))
 
     def closest(self, text: str) -> tuple[str, float]:
-        """The language of fewest bytes, and by what share it beats the second."""
+        """The language of fewest bytes, the first by name of equal ones, and by what share it beats the second."""
         raw = plain_words(text).encode()
-        if not self.names or not raw:
+        # Fractions and raised digits pass for word characters, but aren't letters.
+        if not self.names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         blocks = [raw[i : i + self.block] for i in range(0, len(raw), self.block)]
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), name) for c, name in zip(self.compressors, self.names))
@@ -66,7 +75,8 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], min_margin: f
 
     ``language`` is ``nearest``, or ``und`` where the margin is below
     ``min_margin``. Texts that are null or have no letter are ``und`` in both,
-    as are all texts when there is no sample.
+    as are all texts when there is no sample. Repeated rows each get a result, and
+    an empty table gives none.
     """
 
     def make():

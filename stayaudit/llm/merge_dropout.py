@@ -5,8 +5,8 @@ agenda (a heap ordered by the pieces' rank, then place) proposes merges of
 neighbours, and a hash keyed by the seed, the text and the word's place in it
 decides for each whether it is skipped, so every occurrence of a word is
 sampled anew. Occurrences of a frequent word that skip the same of its possible
-merges come out alike, and are segmented only once a worker. The agendas of all new words
-run in step, as numpy arrays. Without dropout this is the vocabulary's own
+merges come out alike, and are segmented only once for the texts at hand. The agendas
+of all words run in step, as numpy arrays. Without dropout this is the vocabulary's own
 segmentation.
 
 Characters outside the vocabulary, and the character that stands for a space,
@@ -33,8 +33,10 @@ from .syncmers import joined_hash
 from .texts import map_texts
 
 SPACE = "▁"
-#: Segmented words remembered in a worker before it starts afresh.
-REMEMBERED = 1_000_000
+#: Frequent words whose possible merges a worker remembers before it starts afresh.
+REMEMBERED = 100_000
+#: Characters encoded at once, which bounds the arrays that this takes.
+AT_HAND = 1 << 19
 #: Characters from which a word gets an agenda of its own.
 LONG = 200
 #: Occurrences among the texts at hand from which it pays to list a word's possible merges.
@@ -72,7 +74,6 @@ class Segmenter:
         self.spelled = {p.replace(SPACE, " "): i for p, i in ids.items()}
         self.longest = max(map(len, ids))
         self.skipped, self.seed = np.uint64(int(dropout * (1 << 32))), seed
-        self.known: dict[tuple[str, int], bytes] = {}
         self.possible: dict[str, bytes] = {}
 
     def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,12 +127,15 @@ class Segmenter:
                 sets[start + owner[first]] = np.add.reduceat(joined_hash(self.keys[made[at]], place[at].astype(np.uint64)), first)
         return sets
 
-    def segmented(self, words: list[str], keys: np.ndarray) -> list[bytes]:
-        """Piece ids (32-bit) of non-empty words, each with its key: the agendas of all run in step, each doing its best merge."""
+    def segmented(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of non-empty words, each with its key, in a row, and how many each word has.
+
+        The agendas of all words run in step, each doing its best merge.
+        """
         symbols, lengths = self._symbols(words)
         key = np.repeat(keys, lengths)
         place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        result, which = [b""] * len(words), np.arange(len(words))
+        which, finished = np.arange(len(words)), []
         while len(which):
             starts = np.cumsum(lengths) - lengths
             ranks, made = self.pairs.find(symbols, starts)
@@ -141,20 +145,24 @@ class Segmenter:
             done = best == NO_MERGE
             if done.any():
                 own = np.repeat(done, lengths)
-                ids, ends = symbols[own].astype(np.int32).tobytes(), (np.cumsum(lengths[done]) * 4).tolist()
-                for word, a, b in zip(which[done].tolist(), [0, *ends], ends):
-                    result[word] = ids[a:b]
+                finished.append((symbols[own].astype(np.int32), which[done], lengths[done]))
                 symbols, place, key, ranks, made = symbols[~own], place[~own], key[~own], ranks[~own], made[~own]
                 which, lengths, best = which[~done], lengths[~done], best[~done]
             word = np.repeat(np.arange(len(which)), lengths)
             at = np.flatnonzero(ranks == best[word])
             at = at[np.diff(word[at], prepend=-1) > 0]
             symbols[at] = made[at]
-            symbols, place, key = (np.delete(x, at + 1) for x in (symbols, place, key))
+            left = np.ones(len(symbols), bool)
+            left[at + 1] = False
+            symbols, place, key = symbols[left], place[left], key[left]
             lengths = lengths - 1
-        return result
+        if not finished:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        ids, which, sizes = (np.concatenate(c) for c in zip(*finished))
+        order = np.argsort(which)
+        return _runs(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]), sizes[order]
 
-    def agenda(self, word: str, key: np.uint64) -> bytes:
+    def agenda(self, word: str, key: np.uint64) -> np.ndarray:
         """The same for one word of any length, with a heap for its agenda."""
         ids = self._symbols([word])[0].tolist()
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
@@ -178,7 +186,7 @@ class Segmenter:
                 propose(i, after[i])
             if before[i] >= 0:
                 propose(before[i], i)
-        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
+        return np.array([i for i in ids if i >= 0], np.int32)
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; a space is put before it, as the vocabulary expects."""
@@ -198,28 +206,28 @@ class Segmenter:
         alike = np.empty(len(order), np.int64)
         alike[order] = np.cumsum(new) - 1
         lead = order[new]
-        cases = [(words[i], s) for i, s in zip(lead.tolist(), sets[lead].tolist())]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        made = [self.known.get(case) for case in cases]
-        fresh = [i for i, ids in enumerate(made) if ids is None]
-        short = [i for i in fresh if len(cases[i][0]) <= LONG]
-        for i, ids in zip(short, self.segmented([cases[i][0] for i in short], keys[lead[short]]) if short else []):
-            made[i] = ids
-        for i in fresh:
-            word, skipped = cases[i]
-            if made[i] is None:
-                made[i] = self.agenda(word, keys[lead[i]])
-            if not skipped or word in self.possible:
-                self.known[word, skipped] = made[i]
-        ids = [made[i] for i in alike.tolist()]
-        return [np.frombuffer(b"".join(ids[a:b]), np.int32) for a, b in zip((ends - counts).tolist(), ends.tolist())]
+        cases = [words[i] for i in lead.tolist()]
+        long = np.fromiter(map(len, cases), np.int64, len(cases)) > LONG
+        ids, sizes = self.segmented([w for w in cases if len(w) <= LONG], keys[lead[~long]])
+        alone = [self.agenda(cases[i], keys[lead[i]]) for i in np.flatnonzero(long).tolist()]
+        size = np.empty(len(cases), np.int64)
+        size[~long], size[long] = sizes, [len(a) for a in alone]
+        start = np.empty(len(cases), np.int64)
+        start[~long] = np.cumsum(sizes) - sizes
+        start[long] = len(ids) + np.cumsum(size[long]) - size[long]
+        made = _runs(np.concatenate([ids, *alone]), start[alike], size[alike])
+        return np.split(made, np.append(0, np.cumsum(size[alike]))[ends[:-1]])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with these starts and sizes, in a row."""
+    return values[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+
+
 def _words(text: str) -> list[str]:
     """The text after one space, cut before each word: every item is spaces and what follows them. An empty text has none."""
     if not text:
@@ -259,7 +267,7 @@ def encode_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int =
 
         return function
 
-    return map_texts(docs, keep, text, make, "pieces array<int>, n_pieces int")
+    return map_texts(docs, keep, text, make, "pieces array<int>, n_pieces int", AT_HAND)
 
 
 def decode_pieces(encoded: DataFrame, model: str, keep: Sequence[str] = ("doc_id",), pieces: str = "pieces") -> DataFrame:

@@ -2,9 +2,9 @@
 
 Patterns find assigned passwords and tokens, access keys and long hex strings.
 The values they label train one probabilistic automaton for each kind. Every
-other run of credential characters that has a digit is then a candidate, and
+run of credential characters that isn't part of a match is then a candidate, and
 one whose format is as likely under an automaton as the labelled values' is
-reported as ``format``.
+reported as ``format``. So is a longer run that a match is only a part of.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_DIGIT = re.compile(r"[0-9]")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]*")
+#: Scored runs that a worker remembers before it starts afresh.
+REMEMBERED = 100_000
 
 Span = tuple[int, int, str, str]  # start, end, kind, value
 
@@ -45,20 +45,6 @@ def in_order(spans: Iterable[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def candidates(text: str, least: int = 16) -> list[tuple[int, int]]:
-    """Whole runs of credential characters that have a digit and ``least`` characters or more."""
-    found, at = [], 0
-    while digit := _DIGIT.search(text, at):
-        start = end = digit.start()
-        while start > at and _RUN.fullmatch(text[start - 1]):
-            start -= 1
-        end = _RUN.match(text, end).end()
-        if end - start >= least:
-            found.append((start, end))
-        at = end
-    return found
-
-
 class Formats:
     """One automaton a kind, and the likelihood that labelled values of the kind reach."""
 
@@ -68,9 +54,19 @@ class Formats:
             model = Automaton(values)
             scores = sorted(map(model.likelihood, values))
             self.models.append((model, scores[int(share * len(scores))], min(map(len, values))))
+        self.runs = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % min((least for *_, least in self.models), default=1))
+        self.known: dict[str, bool] = {}
+
+    def candidates(self, text: str) -> Iterable[re.Match]:
+        """Whole runs of credential characters, no shorter than all labelled values."""
+        return self.runs.finditer(text) if self.models else ()
 
     def like(self, value: str) -> bool:
-        return any(len(value) >= least and model.likelihood(value) >= bound for model, bound, least in self.models)
+        if value not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[value] = any(len(value) >= least and model.likelihood(value) >= bound for model, bound, least in self.models)
+        return self.known[value]
 
 
 def label_credentials(docs: DataFrame, rows: int = 50_000, values: int = 1000, text: str = "text") -> dict[str, list[str]]:
@@ -79,7 +75,7 @@ def label_credentials(docs: DataFrame, rows: int = 50_000, values: int = 1000, t
     At most ``values`` distinct values of each kind reach the driver.
     """
     share = rows / max(docs.count(), rows)
-    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 50)) < int(share * (1 << 50)))
 
     def make():
         return lambda texts: [[[(k, v) for _, _, k, v in pattern_spans(t)] for t in texts]]
@@ -99,7 +95,7 @@ def _finder(labelled: dict[str, list[str]]) -> Callable[[str], list[Span]]:
 
     def spans(text: str) -> list[Span]:
         sure = pattern_spans(text)
-        more = [(a, b, "format", text[a:b]) for a, b in candidates(text) if not any(a < e and s < b for s, e, *_ in sure) and formats.like(text[a:b])]
+        more = [(*m.span(), "format", m[0]) for m in formats.candidates(text) if formats.like(m[0]) and not any(s <= m.start() and m.end() <= e for s, e, *_ in sure)]
         return in_order(sure + more) if more else sure
 
     return spans
@@ -109,8 +105,8 @@ def find_secrets(docs: DataFrame, labelled: dict[str, list[str]], keep: Sequence
     """Per row: the ``keep`` columns and ``secrets``, an array of (start, end, kind, value) in code points, by start and kind.
 
     Kinds are ``assign``, ``access`` and ``hex`` by pattern, and ``format``
-    for candidates outside these that an automaton takes for a credential.
-    Null and empty texts have none.
+    for runs that aren't within these and that an automaton takes for a credential.
+    Null and empty texts have none. Repeated rows each get a result.
     """
 
     def make():

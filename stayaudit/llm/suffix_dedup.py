@@ -144,7 +144,9 @@ def earliest(text: np.ndarray, at: np.ndarray, docs: np.ndarray, length: int) ->
     wide = text.astype(np.uint64)
     words = np.zeros(len(text) - 7, np.uint64)
     for i in range(8):
-        words = words << np.uint64(8) | wide[i : len(wide) - 7 + i]
+        words <<= np.uint64(8)
+        words |= wide[i : len(wide) - 7 + i]
+    del wide
     found = docs.copy()
     offsets = (*_reach(PERIOD), *(length - PERIOD + o for o in _reach(PERIOD)))
     tied = _may_tie(words, at, offsets)
@@ -198,7 +200,7 @@ def sort_bucket(docs: np.ndarray, starts: np.ndarray, texts: list[bytes], length
     return tuple(np.concatenate(c) for c in zip(*made))
 
 
-def repeated_runs(docs: DataFrame, id: str, text: str, length: int, bucket_bytes: int = 1 << 23) -> DataFrame:
+def repeated_runs(docs: DataFrame, id: str, text: str, length: int, bucket_bytes: int = 1 << 22) -> DataFrame:
     """Byte runs (doc, start, end) that begin in a document of smaller id as well; they may overlap.
 
     A null id counts as the largest. Buckets hold about ``bucket_bytes`` of text,
@@ -228,9 +230,9 @@ def repeated_runs(docs: DataFrame, id: str, text: str, length: int, bucket_bytes
                 starts, lengths = first - begins[number], last - first + length - 1
                 new = np.flatnonzero(~known)
                 new = new[np.argsort(anchors[new] % count, kind="stable")]
-                cuts = np.searchsorted(anchors[new] % count, np.arange(count + 1)).tolist()
+                buckets, cuts = np.unique(anchors[new] % count, return_index=True)
                 # Settled runs need no meeting; any bucket can pass them on.
-                groups = [(int(ids[part][0]) % count, np.flatnonzero(known)), *((i, new[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])))]
+                groups = [(int(ids[part][0]) % count, np.flatnonzero(known)), *zip(buckets.tolist(), np.split(new, cuts[1:]))]
                 made = []
                 for bucket, at in groups:
                     if len(at):

@@ -37,12 +37,14 @@ def map_texts(
     text: str,
     make: Callable[[], Callable[[list[str]], Sequence]],
     fields: str,
+    max_chars: int = PIECE_CHARS,
 ) -> DataFrame:
     """Apply a text function to every row; a null text is read as an empty one.
 
     ``make`` builds the function once per task. It takes a list of texts and
     returns one sequence (list, numpy or Arrow array) per column of the DDL
-    string ``fields``. The ``keep`` columns pass through untouched.
+    string ``fields``. The ``keep`` columns pass through untouched. Texts are
+    handed over in lists of up to ``max_chars`` characters, a longer one alone.
     """
     schema = StructType([*df.select(*keep).schema, *StructType.fromDDL(fields)])
     names, types = schema.names, to_arrow_schema(schema).types[len(keep) :]
@@ -51,7 +53,7 @@ def map_texts(
         function = make()
         for batch in batches:
             texts = batch.column(len(keep)).fill_null("").to_pylist()
-            for part in pieces(texts):
+            for part in pieces(texts, max_chars):
                 same = [c.slice(part.start, part.stop - part.start) for c in batch.columns[: len(keep)]]
                 made = [_column(v, t) for v, t in zip(function(texts[part]), types)]
                 yield pa.RecordBatch.from_arrays(same + made, names=names)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -55,8 +56,10 @@ def test_pieces_equal_the_models_without_dropout_and_decode_with_it(odd_texts):
             assert ids.tolist() == model.encode(text)
     word = " understanding"
     keys = np.arange(4, dtype=np.uint64)
-    assert sampled.agenda(word, keys[1]) == sampled.segmented([word], keys[1:2])[0]
-    assert len(set(sampled.segmented([word] * 4, keys))) > 1
+    ids, sizes = sampled.segmented([word] * 4, keys)
+    ways = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert ways == [sampled.agenda(word, key).tolist() for key in keys]
+    assert len(set(map(tuple, ways))) > 1
 
 
 def test_every_occurrence_of_a_word_is_sampled_anew():
@@ -239,3 +242,87 @@ def test_toxic_words_late_in_a_long_text_are_learned(spark):
     rows = [(prose(i, 4500) + (" zworp fool" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
     model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
     assert model.tagged(["lazy dog zworp fool"])[0][2] > 0.5
+
+
+def test_a_long_system_turn_gives_way_to_new_turns(spark):
+    # A made-up conversation whose system turn nearly fills the budget.
+    path = vocabulary("byte_bpe_50k.json")
+    said = [(7, 0, "system", prose(1, 150)), *((7, i, ("user", "assistant")[i % 2], prose(i, 50)) for i in range(1, 9))]
+    windows = chat_windows.format_conversations(spark.createDataFrame(said, "conv_id long, turn int, role string, text string"), path, budget=200, history=50)
+    assert max(token_counts.TokenCounter(path).counts([r.formatted for r in windows.collect()])) <= 200
+
+
+def shingles(text, words=5):
+    said = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+    return {tuple(said[i : i + words]) for i in range(len(said) - words + 1)}, len(said)
+
+
+def test_benchmark_items_of_any_length_equal_a_full_search(spark):
+    rng = random.Random(7)
+    vocabulary_ = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    words = lambda n: rng.choices(vocabulary_, k=n)
+    items = [(n, words(1 + n % 60)) for n in range(240)]
+    docs = []
+    for n, (item, own) in enumerate(items):
+        held = own if n % 3 else own[: len(own) * 9 // 10 + 1]  # every third one is cut short
+        docs.append((n, " ".join(words(rng.randrange(300)) + held + words(rng.randrange(300))), n))
+    docs += [(900, None, 0), (901, "", 0), (5, docs[5][1], 0)]
+    items = [(i, " ".join(own)) for i, own in items] + [(990, "...")]
+    found = {(r.doc_id, r.item_id) for r in find_items(spark.createDataFrame(docs, "doc_id int, text string, item_id int"), spark.createDataFrame(items, "item_id int, text string")).collect()}
+    expected = set()
+    for i, text in items:
+        size = min(5, shingles(text)[1])
+        own = shingles(text, size)[0] if size else set()
+        expected |= {(d, i) for d, t, _ in docs if own and len(own & shingles(t, size)[0]) >= 0.8 * len(own)}
+    assert len(expected) > 200 and found <= expected and len(found) >= 0.98 * len(expected)
+
+
+def test_secrets_through_spark(spark):
+    # Credentials made up for this test.
+    rng = random.Random(3)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    loose = key()[:24] + "-" + key()[:20]
+    rows = [(i, f"say token={key()} {prose(i, 20)}", "x") for i in range(60)]
+    odd = [(100, None, "x"), (101, "", "x"), (102, prose(5, 40_000) + " secret: " + "q1" * 6, "x"), (103, f"{'a' * 33}-{'b2' * 8}", "x"), (103, f"{'a' * 33}-{'b2' * 8}", "x")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, secrets string")
+    labelled = secret_scan.label_credentials(docs)
+    found = [(r.doc_id, [(s.kind, s.start, s.end) for s in r.secrets]) for r in secret_scan.find_secrets(docs, labelled).collect()]
+    texts = dict(r[:2] for r in rows + odd)
+    assert len(found) == 65
+    for doc, spans in found:
+        text = texts[doc] or ""
+        expected = [("assign", *m.span()) for m in re.finditer(r"(?:token|secret)[:=] ?[0-9a-zq]{8,}", text)] + [("hex", *m.span()) for m in re.finditer("[0-9a-f]{32,}", text)]
+        assert sorted(s for s in spans if s[0] != "format") == sorted(expected)
+    formats = secret_scan.Formats({"hex": [key() for _ in range(200)]})
+    assert [formats.like(m[0]) for m in formats.candidates(f"{prose(1, 50)} {key()}{key()} {'z' * 50}")] == [True, False]
+    assert secret_scan.find_secrets(docs.limit(0), secret_scan.label_credentials(docs.limit(0))).collect() == []
+
+
+def test_languages_through_spark(spark):
+    reverse = lambda text: " ".join(w[::-1] for w in text.split())
+    rows = [(i, reverse(prose(i, 30)) if i % 2 else prose(i, 30), ("en", "xx")[i % 2], "x") for i in range(80)]
+    odd = [(100, None, None, "x"), (101, "", "en", "x"), (102, "½ ² 77 ?", "en", "x"), (103, prose(9, 30_000), None, "x"), (104, "ZEBRA", None, "x"), (0, rows[0][1], "en", "x")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, nearest string")
+    samples = language_id.language_samples(docs.where("doc_id % 3 != 0"), "text", "lang", rows=20)
+    found = [(r.doc_id, r.nearest) for r in language_id.identify_languages(docs, samples).collect()]
+    assert len(found) == 86 and {n for i, n in found if i in (100, 101, 102)} == {"und"}
+    right = [n == ("en", "xx")[i % 2] for i, n in found if i < 80]
+    assert sum(right) >= 0.95 * len(right) and dict(found)[103] == "en"
+    nothing = docs.limit(0)
+    assert language_id.identify_languages(nothing, language_id.language_samples(nothing, "text", "lang")).collect() == []
+
+
+def test_pieces_and_tokens_through_spark(spark, odd_texts):
+    texts = [None, prose(3, 30_000), *odd_texts, odd_texts[3]]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, pieces string")
+    path = vocabulary("piece_bpe_32k.model")
+    encoded = merge_dropout.encode_texts(docs, path, dropout=0.2, seed=3)
+    assert {r.doc_id: r.text for r in merge_dropout.decode_pieces(encoded, path).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert encoded.where("size(pieces) != n_pieces").count() == 0
+    again = merge_dropout.encode_texts(docs.repartition(7), path, dropout=0.2, seed=3)
+    assert {r.doc_id: r.pieces for r in again.collect()} == {r.doc_id: r.pieces for r in encoded.collect()}
+
+    path = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()} == {i: len(e.ids) for i, e in enumerate(library)}
+    assert token_counts.count_tokens(docs.limit(0), path).collect() == encoded.limit(0).collect() == []
