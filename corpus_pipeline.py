@@ -5,7 +5,9 @@ one document of each group of near duplicates stays, documents that hold a
 benchmark item go, secrets are masked, and what is left is encoded. Every
 stage takes (spark, docs, sf_dir) and returns all columns of ``docs``; the last
 adds the pieces. Rows without an id cannot be singled out, so the second and
-third stage keep them. An empty table passes through empty.
+third stage keep them; rows that share an id are one document to these stages and
+stay or go together. Texts without words are copies of each other. An empty
+table passes through empty.
 """
 
 from __future__ import annotations
