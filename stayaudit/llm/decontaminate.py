@@ -2,8 +2,8 @@
 
 Texts become sets of hashed five-word shingles. A document's sketch keeps the
 smallest hash of each of a number of equal ranges (one-permutation MinHash).
-The number follows the document's size class, about one range for two
-shingles, so that a short item leaves its mark in a document of any length. An item
+The number follows the document's size class, one to two ranges a
+shingle, so that a short item leaves its mark in a document of any length. An item
 has a sketch for every class. Documents that share a hash with an item's sketch are
 then compared with it by exact shingle containment.
 
@@ -55,8 +55,8 @@ def size_class(shingles: str) -> Column:
 
 
 def sketch(shingles: str, group: Column) -> Column:
-    """The smallest hash of each of 2 ** (class - 1) equal ranges, two at least; ``shingles`` is sorted."""
-    range_of = lambda h: F.call_function("shiftright", h, 64 - F.greatest(group - 1, F.lit(1)))
+    """The smallest hash of each of 2 ** class equal ranges, two at least; ``shingles`` is sorted."""
+    range_of = lambda h: F.call_function("shiftright", h, 64 - F.greatest(group, F.lit(1)))
     return F.filter(shingles, lambda h, i: (i == 0) | (range_of(h) != range_of(F.get(shingles, i - 1))))
 
 
