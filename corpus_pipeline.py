@@ -27,7 +27,7 @@ from stayaudit.workspace import new_run_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
-    return score_toxicity(whole_rows(docs), toxicity_model(spark, sf_dir), keep=["row"]).where("score < 0.5").select("row.*")
+    return score_toxicity(whole_rows(docs), toxicity_model(spark, sf_dir), keep=["row"], text="row.text").where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark; ``n_chars`` follows the text."""
-    masked = redact_secrets(whole_rows(docs), label_credentials(docs), keep=["row"])
+    masked = redact_secrets(whole_rows(docs), label_credentials(docs), keep=["row"], text="row.text")
     text = F.when(F.col("row.text").isNotNull(), F.col("redacted"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return masked.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
@@ -52,7 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their pieces, sampled by merge-dropout."""
-    encoded = encode_texts(whole_rows(docs), vocabulary("piece_bpe_32k.model"), dropout=0.1, seed=42, keep=["row"])
+    encoded = encode_texts(whole_rows(docs), vocabulary("piece_bpe_32k.model"), dropout=0.1, seed=42, keep=["row"], text="row.text")
     return encoded.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in ("pieces", "n_pieces")], "pieces", "n_pieces")
 
 
