@@ -217,7 +217,7 @@ def hotels_without_bookings(bookings: DataFrame, hotels: DataFrame) -> DataFrame
     return records.join(booked, "hotel_id", "left_anti")
 
 
-def _weather_by_hotel_day(hotels: DataFrame) -> DataFrame:
+def weather_by_hotel_day(hotels: DataFrame) -> DataFrame:
     return (
         keyed_hotels(hotels)
         .withColumn("_wd", weather_date("year", "month", "day"))
@@ -233,7 +233,7 @@ def with_checkin_weather(rows: DataFrame, hotels: DataFrame) -> DataFrame:
     The weather side is one row per hotel and day, so the left join keeps the
     row count; the join key includes the day, which spreads a busy hotel.
     """
-    w = _weather_by_hotel_day(hotels)
+    w = weather_by_hotel_day(hotels)
     ci = read_date("srch_ci")
     joined = rows.join(w, (rows["hotel_id"] == w["_wk"]) & (ci == w["_wd"]), "left")
     return joined.drop("_wk", "_wd").withColumn(

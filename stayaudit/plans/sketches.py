@@ -26,15 +26,14 @@ def approx_distinct_hotels_by_city(hotels: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users_by_hotel(bookings: DataFrame) -> DataFrame:
-    """Per hotel: exact bookings and the estimated number of distinct users."""
-    return (
-        bookings.where(F.col("hotel_id").isNotNull())
-        .groupBy("hotel_id")
-        .agg(
-            F.count(F.lit(1)).alias("bookings"),
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("users_estimate"),
-        )
-    )
+    """Per hotel: exact bookings and the number of distinct users.
+
+    Most hotels have few users, for whom a sketch in every task takes more room
+    than the users themselves. So distinct (hotel, user) pairs are counted, which
+    also spreads a busy hotel; the estimate is exact.
+    """
+    pairs = bookings.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("hotel_id").agg(F.sum("n").alias("bookings"), F.count("user_id").alias("users_estimate"))
 
 
 def approx_gap_quantiles_by_hotel(gaps: DataFrame) -> DataFrame:

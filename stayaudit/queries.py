@@ -467,19 +467,17 @@ def idle_gap_classifier(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Train on 80% of gapped bookings; return the other 20% scored with their labels."""
     from .plans import models as M
 
-    bookings = avro_booking_scan(spark, inputs_dir)
-    features = M.idle_gap_features(bookings, B.booking_gaps(bookings), _hotels(spark, inputs_dir))
+    features = M.idle_gap_features(avro_booking_scan(spark, inputs_dir), _hotels(spark, inputs_dir))
     model, held_out = M.train_idle_gap_classifier(features)
     return M.score_idle_gaps(model, held_out)
 
 
 def checkin_demand_forecast(spark: SparkSession, inputs_dir: str, cutoff: str = "2017-07-01") -> DataFrame:
-    """Forecast daily check-ins per hotel from ``cutoff`` on, from the history before it."""
+    """Forecast each hotel's daily check-ins for 91 days from ``cutoff`` on, from what was known before it."""
     from .plans import models as M
 
-    daily = M.daily_checkins(avro_booking_scan(spark, inputs_dir), _hotels(spark, inputs_dir))
-    forecasts, _, _ = M.forecast_checkins(daily, cutoff)
-    return forecasts
+    demand = M.demand_rows(avro_booking_scan(spark, inputs_dir), _hotels(spark, inputs_dir), cutoff)
+    return M.forecast_checkins(demand, cutoff)
 
 
 def streaming_valid_export(spark: SparkSession, inputs_dir: str) -> DataFrame:
