@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from .texts import map_texts
 
 UNKNOWN = "und"
-#: Parts of a language's texts that are ranked by themselves.
-PARTS = 64
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -32,18 +30,21 @@ def language_samples(labelled: DataFrame, text: str, label: str, rows: int = 400
 
     A beginning has 4 * ``size`` / ``rows`` characters at most. The bound makes
     this the only data that reaches the driver. Rows with a null text or label
-    are passed over; repeated texts may each be chosen.
+    are passed over; repeated texts of a language count once.
 
-    Beginnings are cut before they are ranked, and ranked in parts first, so the
-    last ranking of a language sees few rows however many texts it has.
+    Hashes are spread evenly, so the first ``rows`` of n different texts lie in
+    about the first ``rows`` / n of the hashes' range. Only twice that share is
+    ranked, which keeps the ranking small however many texts a language has.
     """
     begun = F.substring(text, 1, 4 * size // rows)
-    picked = labelled.select(F.col(label).alias("label"), F.xxhash64(text).alias("hash"), begun.alias("text")).dropna()
-    for parts in (["label", F.pmod("hash", F.lit(PARTS))], ["label"]):
-        order = Window.partitionBy(*parts).orderBy("hash", "text")
-        picked = picked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
+    known = labelled.select(F.col(label).alias("label"), F.xxhash64(text).alias("hash"), begun.alias("text")).dropna()
+    different = known.groupBy("label").agg(F.approx_count_distinct("hash").alias("texts"))
+    early = F.col("hash") / 2.0**64 + 0.5 <= (2 * rows + 100) / F.col("texts")
+    ranked = known.join(F.broadcast(different), "label").where(early).groupBy("label", "hash").agg(F.min("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    picked = ranked.withColumn("place", place).where(F.col("place") <= rows)
     samples: dict[str, bytes] = {}
-    for row in picked.orderBy("label", "hash", "text").toLocalIterator():
+    for row in picked.orderBy("label", "hash").toLocalIterator():
         samples[row.label] = (samples.get(row.label, b"") + plain_words(row.text).encode() + b"\n")[:size]
     return dict(sorted(samples.items()))
 

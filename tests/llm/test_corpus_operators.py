@@ -326,3 +326,12 @@ def test_pieces_and_tokens_through_spark(spark, odd_texts):
     library = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()} == {i: len(e.ids) for i, e in enumerate(library)}
     assert token_counts.count_tokens(docs.limit(0), path).collect() == encoded.limit(0).collect() == []
+
+
+def test_language_samples_take_the_first_different_texts_by_hash(spark):
+    # Made-up texts: many different ones, and one that fills half of the rows.
+    texts = [f"text number {'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(400)] + ["the same again"] * 400
+    docs = spark.createDataFrame([(t, "en") for t in texts] + [(None, "en"), ("no label", None)], "text string, lang string")
+    hashes = docs.where("lang is not null and text is not null").selectExpr("xxhash64(text) AS h", "text").distinct().orderBy("h")
+    first = "".join(language_id.plain_words(r.text) + "\n" for r in hashes.limit(10).collect())
+    assert language_id.language_samples(docs, "text", "lang", rows=10) == {"en": first.encode()}
