@@ -182,21 +182,27 @@ def _arrival_struct():
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
-def current_hotel_dimension(decoded: DataFrame) -> DataFrame:
-    """The hotel dimension from decoded records carrying their arrival keys.
+def hotel_sightings(decoded: DataFrame) -> DataFrame:
+    """Each decoded record that names a hotel, as the dimension row of that record alone."""
+    h = decoded.where(F.col("Id").isNotNull())
+    return h.select("Id", *ATTRIBUTE_FIELDS, *ARRIVAL_ORDER, F.col("timestamp").alias("first_seen"), F.lit(1).cast("long").alias("records"))
+
+
+def merge_sightings(rows: DataFrame) -> DataFrame:
+    """One row per Id from several: the latest attributes, the first arrival and the number of records.
 
     ``max_by`` over the arrival order is a partial aggregation: each task
     keeps one candidate per Id, so a hotel with many records is never
     gathered in one place.
     """
-    h = decoded.where(F.col("Id").isNotNull())
-    latest = F.max_by(F.struct(*ATTRIBUTE_FIELDS), _arrival_struct())
-    return h.groupBy("Id").agg(
-        latest.alias("_a"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-        F.count(F.lit(1)).alias("records"),
-    ).select("Id", *[F.col("_a")[n].alias(n) for n in ATTRIBUTE_FIELDS], "first_seen", "last_seen", "records")
+    latest = F.max_by(F.struct(*ATTRIBUTE_FIELDS, *ARRIVAL_ORDER), _arrival_struct())
+    merged = rows.groupBy("Id").agg(latest.alias("_a"), F.min("first_seen").alias("first_seen"), F.sum("records").alias("records"))
+    return merged.select("Id", "_a.*", "first_seen", "records")
+
+
+def current_hotel_dimension(merged: DataFrame) -> DataFrame:
+    """The hotel dimension from merged sightings."""
+    return merged.select("Id", *ATTRIBUTE_FIELDS, "first_seen", F.col("timestamp").alias("last_seen"), "records")
 
 
 def hotel_dimension_history(records: DataFrame) -> DataFrame:

@@ -85,6 +85,11 @@ def records_per_hotel(hotels: DataFrame, dims: list[str]) -> DataFrame:
     return keyed_hotels(hotels).groupBy(_K, *dims).agg(F.count(F.lit(1)).alias("_m"))
 
 
+def add_record_counts(counts: DataFrame) -> DataFrame:
+    """One row per hotel key and attributes from the counts of several sets of records."""
+    return counts.groupBy(*[c for c in counts.columns if c != "_m"]).agg(F.sum("_m").alias("_m"))
+
+
 def pairs_from_parts(n: DataFrame, m: DataFrame, dims: list[str]) -> DataFrame:
     """Joined pairs per ``dims`` from per-hotel booking counts and per-key record counts.
 

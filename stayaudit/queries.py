@@ -425,24 +425,22 @@ def booking_merge_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Merge the booking files batch by batch into a current-bookings table keyed by id."""
     run = new_run_dir(spark, "booking-merge")
     scan = _booking_stream(spark, inputs_dir)
-    _await(SB.keep_current_bookings(scan, f"{run}/history", f"{run}/current", f"{run}/_checkpoint", _buckets(spark)))
-    return SB.current(spark, f"{run}/current").select(*booking_table(spark, inputs_dir).columns)
+    _await(SB.keep_current_bookings(scan, f"{run}/current", f"{run}/_checkpoint"))
+    return SB.current_bookings(spark, f"{run}/current").select(*booking_table(spark, inputs_dir).columns)
 
 
 def hotel_weather_upsert(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Merge topic records into one current weather record per hotel and day."""
     run = new_run_dir(spark, "weather-upsert")
-    _await(SH.keep_weather_current(_topic_stream(spark, inputs_dir), f"{run}/history", f"{run}/current",
-                                   f"{run}/_checkpoint", _buckets(spark)))
-    return SB.current(spark, f"{run}/current")
+    _await(SH.keep_weather_current(_topic_stream(spark, inputs_dir), f"{run}/current", f"{run}/_checkpoint"))
+    return SH.current_weather(spark, f"{run}/current")
 
 
 def hotel_dimension_current(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Upsert each hotel's latest attributes into a table keyed by Id."""
     run = new_run_dir(spark, "hotel-dimension")
-    _await(SH.keep_hotel_dimension_current(_topic_stream(spark, inputs_dir), f"{run}/history", f"{run}/current",
-                                           f"{run}/_checkpoint", _buckets(spark)))
-    return SB.current(spark, f"{run}/current")
+    _await(SH.keep_hotel_dimension_current(_topic_stream(spark, inputs_dir), f"{run}/current", f"{run}/_checkpoint"))
+    return SH.current_dimension(spark, f"{run}/current")
 
 
 def streaming_country_counts(spark: SparkSession, inputs_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Gaps depend on a hotel's whole history: a late booking whose check-in sorts
 before rows already seen changes the gap of the row after it. Each micro-batch
 therefore appends to a history partitioned by (hotel bucket, check-in month)
 and rewrites only the gap partitions whose blocks it can have changed. The
-current bookings keyed by id are kept by bucket (``operators.buckets``).
+current bookings keyed by id are merged when read (``operators.merged``).
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.buckets import DEFAULT_BUCKETS, key_bucket, overwrite_partitions, read_result, refresh_buckets
+from ..operators.buckets import DEFAULT_BUCKETS, key_bucket, overwrite_partitions
+from ..operators.merged import add_batch, read_merged
 from ..plans.bookings import booking_dedup, booking_gaps
 from ..plans.export import EXPORT_SCHEMA, apply_changes, export_changes
 from ..sources.avro import AVRO
@@ -110,18 +111,17 @@ def keep_gaps_current(bookings: DataFrame, history: str, gaps_table: str, checkp
     return _run(bookings, checkpoint, handle, trigger)
 
 
-def keep_current_bookings(bookings: DataFrame, history: str, table: str, checkpoint: str,
-                          buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
+def keep_current_bookings(bookings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Merge each batch of booking rows into a table with one current version per id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_buckets(batch, batch_id, F.col("id"), history, table, booking_dedup, buckets)
+        add_batch(batch, batch_id, table, booking_dedup)
 
     return _run(bookings, checkpoint, handle, trigger)
 
 
-def current(spark, table: str) -> DataFrame:
-    """The rows of a table kept by these jobs, without its bucket column."""
-    return read_result(spark, table)
+def current_bookings(spark, table: str) -> DataFrame:
+    """The latest version of every booking seen so far."""
+    return read_merged(spark, table, booking_dedup)
 
 
 def current_gaps(spark, gaps_table: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayaudit.operators.components import connected_components
+from stayaudit.operators.merged import add_batch, parts, read_merged
 from stayaudit.operators.spread import spread
 from stayaudit.operators.versions import latest, versions, write_version
 from stayaudit.sources.inputs import table_stream
@@ -64,3 +65,21 @@ def test_buckets_and_versions_can_become_empty(spark):
         assert [tuple(r) for r in read_result(spark, f"{folder}/t").collect()] == expected
         write_version(read_result(spark, f"{folder}/t"), f"{folder}/v", n)
         assert [tuple(r) for r in latest(spark, f"{folder}/v").collect()] == expected
+
+
+def test_parts_cover_each_batch_once():
+    for n in range(300):
+        found = parts(n, 4)
+        assert sorted(b for first, last in found for b in range(first, last + 1)) == list(range(n))
+        assert len(found) <= 3 * 5
+
+
+def test_merged_table_folds_parts_and_reads_only_the_newest(spark):
+    folder = tempfile.mkdtemp(prefix="merged-", dir="/tmp")
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    for i in [0, 1, 2, 3, 3, 4]:  # batch 3 runs twice; batch 2 has no rows
+        rows = spark.createDataFrame([(k, 10**i) for k in ("a", None)], "k string, n long")
+        add_batch(rows.where(F.lit(i != 2)), i, folder, total, fold=2)
+    read = read_merged(spark, folder, total, fold=2)
+    assert {r.k: r.n for r in read.collect()} == {"a": 11011, None: 11011}
+    assert {f.split("/")[-2] for f in read.inputFiles()} == {"batches-0-to-3", "batches-4-to-4"}

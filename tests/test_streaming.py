@@ -93,6 +93,40 @@ def test_merge_order_does_not_matter(spark):
     assert [r.srch_ci for r in results[0] if r.id == 3] == ["2017-02-10"]
 
 
+def test_merged_table_ignores_order_and_replays(spark):
+    from stayaudit.operators.merged import add_batch, read_merged
+
+    rows = booking_df(spark).withColumn("date_time", F.lit(datetime.datetime(2017, 1, 1)))
+    # A newer version of booking 3 with another stay, made up for the test.
+    newer = rows.where("id = 3").withColumn("date_time", F.lit(datetime.datetime(2017, 2, 1))) \
+        .withColumn("srch_ci", F.lit("2017-02-10"))
+    results = []
+    for order in ([rows, newer], [newer, rows]):
+        work = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
+        for i, batch in [*enumerate(order), (1, order[1])]:
+            add_batch(batch, i, work, B.booking_dedup)
+            results.append(sorted(read_merged(spark, work, B.booking_dedup).collect(), key=lambda r: r.id))
+    assert results[1] == results[2] == results[4] == results[5]
+    assert len(results[1]) == 16
+    assert [r.srch_ci for r in results[1] if r.id == 3] == ["2017-02-10"]
+
+
+def test_topic_merges_across_batches_equal_one_pass(spark):
+    topic = topic_df(spark)
+    watched = tempfile.mkdtemp(prefix="topic-in-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="topic-merge-", dir="/tmp")
+    # The newer half arrives first.
+    for name, part in (("a.parquet", "offset >= 4"), ("b.parquet", "offset < 4")):
+        _drop(topic.where(part), watched, name)
+        stream = spark.readStream.schema(topic.schema).option("pathGlobFilter", "*.parquet").parquet(watched)
+        _run(lambda: SH.keep_weather_current(stream, f"{work}/w", f"{work}/ck_w"))
+        _run(lambda: SH.keep_hotel_dimension_current(stream, f"{work}/d", f"{work}/ck_d"))
+    decoded = H.hotel_weather(topic, keep=H.ARRIVAL_ORDER)
+    same = lambda a, b: collections.Counter(map(tuple, a.collect())) == collections.Counter(map(tuple, b.collect()))
+    assert same(SH.current_weather(spark, f"{work}/w"), H.latest_weather_per_day(decoded))
+    assert same(SH.current_dimension(spark, f"{work}/d"), H.current_hotel_dimension(H.merge_sightings(H.hotel_sightings(decoded))))
+
+
 def _topic_rows(spark, items):
     rows = [(b"0", v.encode(), "t", 0, i, ts, 0) for i, (v, ts) in enumerate(items)]
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
