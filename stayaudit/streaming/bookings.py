@@ -3,7 +3,8 @@
 Gaps depend on a hotel's whole history: a late booking whose check-in sorts
 before rows already seen changes the gap of the row after it. Each micro-batch
 therefore appends to a history partitioned by (hotel bucket, check-in month)
-and rewrites only the gap partitions whose blocks it can have changed. The
+and rewrites only the gap partitions whose blocks it can have changed. The blocks
+themselves are counted in a small table beside the history. The
 current bookings keyed by id are merged when read (``operators.merged``).
 """
 
@@ -40,6 +41,10 @@ def _month(srch_ci):
     return F.concat(F.lit("m"), F.coalesce(F.substring(srch_ci.cast("string"), 1, 7), F.lit("")))
 
 
+def _add_block_rows(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("bucket", "hotel_id", "srch_ci").agg(F.sum("block_rows").alias("block_rows"))
+
+
 def update_gaps(batch: DataFrame, batch_id: int, history: str, gaps_table: str,
                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of booking rows and refresh only the gaps it can have changed.
@@ -47,17 +52,18 @@ def update_gaps(batch: DataFrame, batch_id: int, history: str, gaps_table: str,
     A new row at (hotel, check-in c) can change the gaps in the block of c and
     in the next block after c, nothing else. History and gaps are partitioned
     by (hotel bucket, check-in month), so the batch rewrites only the month
-    partitions holding those blocks; each block's predecessor comes from the
-    block table of the touched buckets, aggregated from two history columns.
-    Every write is recomputed from the history, so replaying a batch leaves
-    the tables as they were.
+    partitions holding those blocks, and reads no other part of the history.
+    Each block's predecessor comes from the block table, which is merged when
+    read (``operators.merged``), so each batch only adds its own blocks.
+    Replaying a batch leaves all tables as they were.
     """
     spark = batch.sparkSession
     rows = batch.select("hotel_id", "id", "srch_ci", "srch_co").withColumn(
         "bucket", key_bucket(F.col("hotel_id"), buckets)).withColumn("month", _month(F.col("srch_ci")))
     rows = rows.withColumn("batch", F.lit(batch_id).cast("long")).persist()
     try:
-        new_blocks = rows.select("bucket", "hotel_id", "srch_ci").distinct().persist()
+        new_blocks = _add_block_rows(rows.withColumn("block_rows", F.lit(1).cast("long"))).persist()
+        add_batch(new_blocks, batch_id, f"{history}_blocks", _add_block_rows)
         touched = sorted(r.bucket for r in new_blocks.select("bucket").distinct().collect())
         if not touched:
             return
@@ -70,10 +76,12 @@ def update_gaps(batch: DataFrame, batch_id: int, history: str, gaps_table: str,
            T.StructField("batch", T.LongType())]
     )
     past = spark.read.schema(schema).parquet(history).where(F.col("bucket").isin(touched))
-    blocks = past.groupBy("bucket", "hotel_id", "srch_ci").agg(F.count(F.lit(1)).alias("block_rows"))
-    # The block after each block, null-safe on the hotel and nulls first on check-in.
+    blocks = read_merged(spark, f"{history}_blocks", _add_block_rows).where(F.col("bucket").isin(touched))
+    # The block after each block of the batch's hotels, null-safe on the hotel and nulls first on check-in.
+    hotels = new_blocks.select(F.col("hotel_id").alias("_hotel")).distinct()
+    booked = blocks.join(hotels, F.col("hotel_id").eqNullSafe(F.col("_hotel")), "left_semi")
     w = Window.partitionBy("bucket", "hotel_id").orderBy(F.col("srch_ci").asc_nulls_first())
-    following = blocks.select("bucket", "hotel_id", "srch_ci", F.lead("srch_ci").over(w).alias("_next"),
+    following = booked.select("bucket", "hotel_id", "srch_ci", F.lead("srch_ci").over(w).alias("_next"),
                               F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next"))
     hit = following.join(
         new_blocks,
