@@ -32,9 +32,13 @@ def key_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for, leaving the others."""
+    """Replace the partitions of ``path`` that ``df`` has rows for, leaving the others.
+
+    Rows are brought together by partition first, or every task would write a
+    small file to each; large partitions are still split over tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in cols]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
