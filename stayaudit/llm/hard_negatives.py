@@ -166,11 +166,13 @@ def _search(blocks: DataFrame, packs: DataFrame, size: int, k: int, share: tuple
 
     ``share`` gives a window's limits in percent of an anchor's own limits;
     without it, each anchor has one window, of all other rows of its label.
-    Packs are copied to as many places as there are shuffle partitions, and
-    each block goes to one of these.
+    Packs are copied to a few places for each core, and each block goes to one
+    of these. The copies are shuffled, never broadcast: Spark would judge them
+    by their size before copying, and gather them all on the driver.
     """
-    places = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = packs.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
+    spark = blocks.sparkSession
+    places = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    copies = packs.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1)))).hint("merge")
     met = blocks.withColumn("place", F.pmod(F.crc32("ids"), F.lit(places)).cast("int")).join(copies, "place").drop("place")
 
     def run(batches):

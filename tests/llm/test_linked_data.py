@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayaudit.llm import page_text, prefix_trie
+from stayaudit.llm import hard_negatives, page_text, prefix_trie
 from stayaudit.llm.hard_negatives import mine_hard_negatives
 from stayaudit.llm.neighbours import with_neighbours
 from stayaudit.llm.page_text import extract_main_text, main_text, page_lines, shared_places
@@ -55,6 +55,15 @@ def test_hard_negatives_of_no_rows(spark):
     assert mine_hard_negatives(spark.createDataFrame([], "vec_id long, label int, embedding array<float>"), F.col("id") % 10 == 0).collect() == []
 
 
+def test_copied_anchors_do_not_pass_through_the_driver(spark):
+    rows = spark.range(60).select("id", (F.col("id") % 2).alias("label"), F.array(F.col("id"), F.lit(3).cast("long")).alias("vector"))
+    anchors = rows.where("id % 10 = 0").withColumn("limits", F.array(F.lit(0).cast("long")))
+    found = hard_negatives._search(hard_negatives._blocks(rows, 2), hard_negatives._packs(anchors, 2, np.eye(2)), 2, 3, None)
+    assert found.count() == 18
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 # Page text --------------------------------------------------------------------
 
 
