@@ -47,12 +47,16 @@ def print_report(df: DataFrame, title: str, out: TextIO, max_rows: int | None =
 
     Unlike ``show(n)``, rows are never gathered on the driver all at once;
     ``max_rows`` caps the printout, and by default every row is printed.
+    Rows that differ in their last column alone are sent as one and laid out
+    here, so a hotel's long texts travel once and not with each of its gaps.
     """
     print(f"== {title}", file=out)
     print(" | ".join(df.columns), file=out)
     rows = df.limit(max_rows) if max_rows is not None else df
-    for row in rows.toLocalIterator():
-        print(" | ".join("null" if v is None else str(v) for v in row), file=out)
+    *shared, last = df.columns
+    for row in rows.groupBy(*shared).agg(F.collect_list(F.struct(last))).toLocalIterator():
+        for value in row[-1]:
+            print(" | ".join("null" if v is None else str(v) for v in (*row[:-1], *value)), file=out)
 
 
 # Printed reports: label in the reports table, title, and printed columns.

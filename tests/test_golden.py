@@ -107,6 +107,22 @@ def test_audit_job_prints_every_row_in_full(spark):
     assert got_idle == idle
 
 
+def test_printing_sends_texts_that_rows_share_once(spark, monkeypatch):
+    import io
+
+    from pyspark.sql import functions as F
+
+    from stayaudit.plans.audit import print_report
+
+    df = spark.range(20).select(F.lit("1 Rue A").alias("Address"), F.lit(None).cast("string").alias("City"), F.expr("nullif(id, 19)").alias("gap"))
+    sent, iterate = [], type(df).toLocalIterator
+    monkeypatch.setattr(type(df), "toLocalIterator", lambda self: (sent.append(r) or r for r in iterate(self)))
+    out = io.StringIO()
+    print_report(df, "Gaps", out)
+    expected = [f"1 Rue A | null | {gap}" for gap in [*range(19), "null"]]
+    assert sorted(out.getvalue().splitlines()[2:]) == sorted(expected) and len(sent) == 1
+
+
 def test_dimension_history_with_changes_inside_a_day(spark):
     import datetime
 
