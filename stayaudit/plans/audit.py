@@ -9,10 +9,14 @@ there in full, and returned.
 
 from __future__ import annotations
 
+import gzip
+import io
+import shutil
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TextIO
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +51,28 @@ def print_report(df: DataFrame, title: str, out: TextIO, max_rows: int | None =
 
     Unlike ``show(n)``, rows are never gathered on the driver all at once;
     ``max_rows`` caps the printout, and by default every row is printed.
-    Rows that differ in their last column alone are sent as one and laid out
-    here, so a hotel's long texts travel once and not with each of its gaps.
+    Tasks lay out the lines and compress them. Rows that differ in their last
+    column alone stand together, so a hotel's long texts hardly count again.
     """
     print(f"== {title}", file=out)
     print(" | ".join(df.columns), file=out)
     rows = df.limit(max_rows) if max_rows is not None else df
     *shared, last = df.columns
-    for row in rows.groupBy(*shared).agg(F.collect_list(F.struct(last))).toLocalIterator():
-        for value in row[-1]:
-            print(" | ".join("null" if v is None else str(v) for v in (*row[:-1], *value)), file=out)
+    together = rows.groupBy(*shared).agg(F.collect_list(F.struct(last)).alias("_last"))
+    for packed in together.mapInArrow(_packed_lines, "lines binary").toLocalIterator():
+        with gzip.open(io.BytesIO(packed.lines), "rt", encoding="utf-8", newline="") as lines:
+            shutil.copyfileobj(lines, out)
+
+
+def _packed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The printed lines of each batch, compressed; a row's last column lists the values that end its lines."""
+    for batch in batches:
+        packed = io.BytesIO()
+        with gzip.open(packed, "wt", encoding="utf-8", newline="") as lines:
+            for *shared, last in zip(*[column.to_pylist() for column in batch.columns]):
+                for value in last:
+                    print(" | ".join("null" if v is None else str(v) for v in (*shared, *value.values())), file=lines)
+        yield pa.RecordBatch.from_pydict({"lines": [packed.getvalue()]})
 
 
 # Printed reports: label in the reports table, title, and printed columns.

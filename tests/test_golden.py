@@ -123,6 +123,23 @@ def test_printing_sends_texts_that_rows_share_once(spark, monkeypatch):
     assert sorted(out.getvalue().splitlines()[2:]) == sorted(expected) and len(sent) == 1
 
 
+def test_printed_lines_are_packed_before_they_are_sent(spark, monkeypatch):
+    import io
+    import pickle
+
+    from pyspark.sql import functions as F
+
+    from stayaudit.plans.audit import print_report
+
+    df = spark.range(2000).select(F.concat(F.lit("Hôtel\r de la Gare, Rue du Marché "), F.col("id")).alias("Address"), F.lit(3).alias("gap"))
+    sent, iterate = [], type(df).toLocalIterator
+    monkeypatch.setattr(type(df), "toLocalIterator", lambda self: (sent.append(len(pickle.dumps(tuple(r)))) or r for r in iterate(self)))
+    out = io.StringIO(newline="")
+    print_report(df, "Gaps", out)
+    assert sorted(out.getvalue().split("\n")[2:-1]) == sorted(f"Hôtel\r de la Gare, Rue du Marché {i} | 3" for i in range(2000))
+    assert sum(sent) < len(out.getvalue()) / 4
+
+
 def test_dimension_history_with_changes_inside_a_day(spark):
     import datetime
 
