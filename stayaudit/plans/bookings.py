@@ -199,11 +199,11 @@ def booking_dedup(bookings: DataFrame) -> DataFrame:
     aggregation: each task keeps one candidate per id before the shuffle, so
     an id with many versions never gathers all of them in one place.
     """
-    cols = bookings.columns
-    best = bookings.groupBy("id").agg(
-        F.max(F.struct(F.col("date_time"), F.col("source_file"), F.struct(*cols).alias("_row"))).alias("_best")
-    )
-    return best.select("_best._row.*")
+    # The id is the group's, and each other column stands once in what is compared: tasks sort by id what they hold.
+    order = ["date_time", "source_file"]
+    others = [c for c in bookings.columns if c not in ("id", *order)]
+    best = bookings.groupBy("id").agg(F.max(F.struct(*order, *others)).alias("_best"))
+    return best.select("id", "_best.*").select(*bookings.columns)
 
 
 def stay_length_stats(bookings: DataFrame) -> DataFrame:

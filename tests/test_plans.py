@@ -3,6 +3,7 @@
 import os
 
 from stayaudit import queries as Q
+from stayaudit.plans.bookings import booking_dedup
 
 
 def _formatted(df):
@@ -46,3 +47,12 @@ def test_reports_aggregate_before_joining(spark, data_dir):
     assert "CartesianProduct" not in plan
     # Both join inputs are aggregates: partial and final aggregation on each side.
     assert plan.count("HashAggregate") >= 4
+
+
+def test_versions_are_compared_with_each_column_once(spark):
+    """Tasks sort what is compared, so a column that stands in it twice takes memory twice."""
+    bookings = spark.createDataFrame([(1, "a", "f", "x"), (1, "b", "e", "y"), (1, "b", "f", "w"), (1, "b", "f", "z")], "id long, date_time string, source_file string, srch_ci string")
+    current = booking_dedup(bookings)
+    assert [tuple(r) for r in current.collect()] == [(1, "b", "f", "z")]
+    plan = current._jdf.queryExecution().analyzed().toString()
+    assert plan.count("date_time, date_time#") == 1 and plan.count("source_file, source_file#") == 1
