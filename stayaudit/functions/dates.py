@@ -27,10 +27,15 @@ def read_date(c: Column | str) -> Column:
     naming a real day; a bare year or year-month reads as its first day.
     Anything else (``n/a``, ``2016/03/05``, ``31.12.2016``, ``2016-02-30``)
     reads as null. A column that is already a date passes through.
+
+    Matching patterns takes far longer than reading a date, so a text laid out as
+    yyyy-MM-dd is read without; the cast itself rejects all but digits in it.
     """
     c = F.col(c) if isinstance(c, str) else c
-    text = strip_ws(c.cast("string"))
-    return F.when(text.rlike(DATE_TEXT_PATTERN), text.try_cast("date"))
+    given = c.cast("string")
+    usual = (F.length(given) == 10) & (F.substring(given, 5, 1) == "-") & (F.substring(given, 8, 1) == "-") & F.substring(given, 10, 1).between("0", "9")
+    text = strip_ws(given)
+    return F.when(usual, given.try_cast("date")).when(text.rlike(DATE_TEXT_PATTERN), text.try_cast("date"))
 
 
 def is_standard_date_text(c: Column | str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import read_date, utc_date, weather_date
 from ..functions.hotel_records import ATTRIBUTE_FIELDS, hotel_key
+from ..workspace import written
 from .bookings import GAP_COLUMNS, is_invalid_gap
 from .hotels import RECORD_ORDER
 
@@ -181,24 +182,23 @@ def valid_bookings_with_hotel(valid: DataFrame, decoded: DataFrame) -> DataFrame
     (``unknown_hotel_bookings`` has these).
 
     A record counts for a check-in by its day alone, so the last record of each
-    hotel and day is picked first, by partial aggregation. What is then searched in
-    order is one row for each day of a hotel, however many records and bookings it has.
+    hotel and day is picked first, by partial aggregation. Bookings then meet only
+    the days on which their hotel has records, and the one record that they need.
     """
     record, order = F.struct(*ATTRIBUTE_FIELDS), F.struct(*RECORD_ORDER)
-    named = keyed_hotels(decoded).select(F.col(_K).alias("hotel_id"), utc_date("timestamp").alias("day"), record.alias("_record"), order.alias("_order"))
-    last = named.groupBy("hotel_id", "day").agg(F.max_by("_record", "_order").alias("_last"))
-    first = named.groupBy("hotel_id").agg(F.min_by("_record", "_order").alias("_first"))
-
-    rows = valid.withColumn("day", read_date("srch_ci"))
-    asked = rows.select("hotel_id", "day").where(F.col("hotel_id").isNotNull()).distinct()
-    calendar = asked.withColumn("_asked", F.lit(True)).unionByName(
-        last.select("hotel_id", "day", F.col("day").alias("_known")), allowMissingColumns=True
-    ).groupBy("hotel_id", "day").agg(F.max("_asked").alias("_asked"), F.max("_known").alias("_known"))
-    so_far = Window.partitionBy("hotel_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    known = calendar.withColumn("_known", F.max("_known").over(so_far)).where("_asked").drop("_asked")
-    known = known.join(last.withColumnRenamed("day", "_known"), ["hotel_id", "_known"], "left").join(first, "hotel_id")
-    known = known.select("hotel_id", "day", F.coalesce("_last", "_first").alias("_record"), F.col("_last").isNotNull().alias("known_at_checkin"))
-    return rows.join(known, ["hotel_id", "day"]).select(*GAP_COLUMNS, "_record.*", "known_at_checkin")
+    named = keyed_hotels(decoded).select(F.col(_K).alias("hotel_id"), utc_date("timestamp").alias("_known"), record.alias("_record"), order.alias("_order"))
+    daily = written(named.groupBy("hotel_id", "_known").agg(
+        F.max_by("_record", "_order").alias("_last"), F.min_by("_record", "_order").alias("_first"), F.min("_order").alias("_began")), "daily-records")
+    # The first record of all stands under no day.
+    first = daily.groupBy("hotel_id").agg(F.min_by("_first", "_began").alias("_record")).withColumn("_known", F.lit(None).cast("date"))
+    records = daily.where(F.col("_known").isNotNull()).select("hotel_id", "_known", F.col("_last").alias("_record")).unionByName(first)
+    records = records.select(F.col("hotel_id").alias("_hotel"), F.col("_known").alias("_day"), "_record")
+
+    days = daily.groupBy("hotel_id").agg(F.collect_list("_known").alias("_days"))
+    rows = valid.withColumn("_checkin", read_date("srch_ci")).join(days, "hotel_id").select(
+        *GAP_COLUMNS, F.array_max(F.filter("_days", lambda day: day <= F.col("_checkin"))).alias("_known"))
+    same = (F.col("hotel_id") == F.col("_hotel")) & F.col("_known").eqNullSafe(F.col("_day"))
+    return rows.join(records, same).select(*GAP_COLUMNS, "_record.*", F.col("_known").isNotNull().alias("known_at_checkin"))
 
 
 def invalid_gap_runs_by_country(runs: DataFrame, hotels: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 from stayaudit import queries as Q
+from stayaudit.functions.dates import read_date
 from stayaudit.plans.bookings import booking_dedup
 
 
@@ -49,6 +50,13 @@ def test_reports_aggregate_before_joining(spark, data_dir):
     assert plan.count("HashAggregate") >= 4
 
 
+def test_dates_laid_out_as_usual_are_still_checked(spark):
+    texts = {"2016-02-29": "2016-02-29", "2016-02-30": None, "2016-12-3T": None, "2016-12-3 ": "2016-12-03", " 2016-12-3": "2016-12-03", "2016-12- 3": None,
+             "+016-12-03": None, "-016-12-03": None, "2016-1-03T": None, "2016-1x-03": None, "2016-12-0x": None, "2016-12-٠٣": None, "0001-01-01": "0001-01-01", "2016-12-031": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", read_date("text").cast("string").alias("day"))
+    assert {r.text: r.day for r in rows.collect()} == texts
+
+
 def test_versions_are_compared_with_each_column_once(spark):
     """Tasks sort what is compared, so a column that stands in it twice takes memory twice."""
     bookings = spark.createDataFrame([(1, "a", "f", "x"), (1, "b", "e", "y"), (1, "b", "f", "w"), (1, "b", "f", "z")], "id long, date_time string, source_file string, srch_ci string")
@@ -56,3 +64,8 @@ def test_versions_are_compared_with_each_column_once(spark):
     assert [tuple(r) for r in current.collect()] == [(1, "b", "f", "z")]
     plan = current._jdf.queryExecution().analyzed().toString()
     assert plan.count("date_time, date_time#") == 1 and plan.count("source_file, source_file#") == 1
+
+
+def test_gaps_are_worked_out_once_for_bookings_with_their_hotel(spark, data_dir):
+    plan = _formatted(Q.valid_bookings_with_hotel(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count(") Window") == 1
