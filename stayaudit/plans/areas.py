@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import read_date, weather_date
 from ..functions.geohash import geohash
 from ..functions.hotel_records import HOTEL_FIELDS
+from ..workspace import written
 from .bookings import DEFAULT_HI, DEFAULT_LO, is_invalid_gap
 from .hotels import RECORD_ORDER
 from .occupancy import daily_occupancy
@@ -84,8 +85,9 @@ def idle_gap_evidence(gaps: DataFrame, scan: DataFrame, skipped: DataFrame, deco
     ends = gaps.where(is_invalid_gap(F.col("date_diff_col"), lo, hi) & F.col("hotel_id").isNotNull())
     end = read_date("srch_ci")
     found = ends.select("hotel_id", F.date_sub(end, F.col("date_diff_col")).alias("gap_start"), end.alias("gap_end")).distinct()
-    cells = hotel_cells(weather_points(decoded), 3)
-    own = _arrivals(scan)
+    # Each is read three times below, and far smaller than what it comes from.
+    cells = written(hotel_cells(weather_points(decoded), 3), "hotel-cells")
+    own = written(_arrivals(scan), "arrivals")
     booked = scan.select("hotel_id").dropna().distinct().join(cells, "hotel_id")
     hotels = booked.groupBy("cell").agg((F.count(F.lit(1)) - 1).alias("area_hotels"))
     around = own.join(cells, "hotel_id").groupBy("cell", "day").agg(F.sum("arrivals").alias("area_arrivals"))

@@ -69,3 +69,9 @@ def test_versions_are_compared_with_each_column_once(spark):
 def test_gaps_are_worked_out_once_for_bookings_with_their_hotel(spark, data_dir):
     plan = _formatted(Q.valid_bookings_with_hotel(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count(") Window") == 1
+
+
+def test_gap_evidence_decodes_the_topic_once(spark, data_dir):
+    """The topic is read for the hotels' cells, which are then kept; joins only read these."""
+    evidence = Q.idle_gap_evidence(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [f for f in evidence.inputFiles() if "hotel_weather_topic" in f]
