@@ -2,10 +2,10 @@
 
 Gaps depend on a hotel's whole history: a late booking whose check-in sorts
 before rows already seen changes the gap of the row after it. Each micro-batch
-therefore appends to a history partitioned by (hotel bucket, check-in month)
-and rewrites only the gap partitions whose blocks it can have changed. The blocks
-themselves are counted in a small table beside the history. The
-current bookings keyed by id are merged when read (``operators.merged``).
+therefore appends to a history partitioned by check-in month and rewrites only
+the months whose gaps it can have changed. The blocks themselves are counted in
+a table beside the history. The current bookings keyed by id are merged when
+read (``operators.merged``).
 """
 
 from __future__ import annotations
@@ -42,77 +42,60 @@ def _month(srch_ci):
 
 
 def _add_block_rows(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("bucket", "hotel_id", "srch_ci").agg(F.sum("block_rows").alias("block_rows"))
+    return blocks.groupBy("hotel_id", "srch_ci").agg(F.sum("block_rows").alias("block_rows"))
 
 
-def update_gaps(batch: DataFrame, batch_id: int, history: str, gaps_table: str,
-                buckets: int = DEFAULT_BUCKETS) -> None:
+def _months_to_refresh(new: DataFrame, blocks: DataFrame) -> list[str]:
+    """Months of the blocks that the ``new`` rows are in, and of the next block after each."""
+    hotels = new.select(F.col("hotel_id").alias("_hotel")).distinct()
+    booked = blocks.join(hotels, F.col("hotel_id").eqNullSafe(F.col("_hotel")), "left_semi").select("hotel_id", "srch_ci")
+    # Grouping matches null keys, which a join would not.
+    marked = booked.unionByName(new.select("hotel_id", "srch_ci", F.lit(True).alias("_new")), allowMissingColumns=True)
+    marked = marked.groupBy("hotel_id", "srch_ci").agg(F.max("_new").alias("_new"))
+    by_hotel = Window.partitionBy("hotel_id").orderBy(F.col("srch_ci").asc_nulls_first())
+    hit = marked.withColumn("_follows", F.lag("_new").over(by_hotel)).where("_new OR _follows")
+    return [r.month for r in hit.select(_month(F.col("srch_ci")).alias("month")).distinct().collect()]
+
+
+def update_gaps(batch: DataFrame, batch_id: int, history: str, gaps_table: str) -> None:
     """Merge one batch of booking rows and refresh only the gaps it can have changed.
 
     A new row at (hotel, check-in c) can change the gaps in the block of c and
     in the next block after c, nothing else. History and gaps are partitioned
-    by (hotel bucket, check-in month), so the batch rewrites only the month
-    partitions holding those blocks, and reads no other part of the history.
+    by check-in month, so the batch rewrites only the months holding those
+    blocks, and reads no other part of the history. Their number doesn't grow
+    with the hotels or bookings; large months are written as several files.
     Each block's predecessor comes from the block table, which is merged when
     read (``operators.merged``), so each batch only adds its own blocks.
     Replaying a batch leaves all tables as they were.
     """
     spark = batch.sparkSession
-    rows = batch.select("hotel_id", "id", "srch_ci", "srch_co").withColumn(
-        "bucket", key_bucket(F.col("hotel_id"), buckets)).withColumn("month", _month(F.col("srch_ci")))
-    rows = rows.withColumn("batch", F.lit(batch_id).cast("long")).persist()
-    try:
-        new_blocks = _add_block_rows(rows.withColumn("block_rows", F.lit(1).cast("long"))).persist()
-        add_batch(new_blocks, batch_id, f"{history}_blocks", _add_block_rows)
-        touched = sorted(r.bucket for r in new_blocks.select("bucket").distinct().collect())
-        if not touched:
-            return
-        overwrite_partitions(rows, history, ["bucket", "month", "batch"])
-    finally:
-        rows.unpersist()
-    schema = T.StructType(
-        batch.select("hotel_id", "id", "srch_ci", "srch_co").schema.fields
-        + [T.StructField("bucket", T.IntegerType()), T.StructField("month", T.StringType()),
-           T.StructField("batch", T.LongType())]
-    )
-    past = spark.read.schema(schema).parquet(history).where(F.col("bucket").isin(touched))
-    blocks = read_merged(spark, f"{history}_blocks", _add_block_rows).where(F.col("bucket").isin(touched))
-    # The block after each block of the batch's hotels, null-safe on the hotel and nulls first on check-in.
-    hotels = new_blocks.select(F.col("hotel_id").alias("_hotel")).distinct()
-    booked = blocks.join(hotels, F.col("hotel_id").eqNullSafe(F.col("_hotel")), "left_semi")
-    w = Window.partitionBy("bucket", "hotel_id").orderBy(F.col("srch_ci").asc_nulls_first())
-    following = booked.select("bucket", "hotel_id", "srch_ci", F.lead("srch_ci").over(w).alias("_next"),
-                              F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next"))
-    hit = following.join(
-        new_blocks,
-        (following["bucket"] == new_blocks["bucket"]) & following["hotel_id"].eqNullSafe(new_blocks["hotel_id"])
-        & following["srch_ci"].eqNullSafe(new_blocks["srch_ci"]),
-        "left_semi",
-    )
-    months = hit.select("bucket", _month(F.col("srch_ci")).alias("month")).unionByName(
-        hit.where("_has_next").select("bucket", _month(F.col("_next")).alias("month"))
-    ).distinct()
-    affected = [(r.bucket, r.month) for r in months.collect()]
-    new_blocks.unpersist()
-    keys = F.concat_ws("|", F.col("bucket").cast("string"), F.col("month"))
-    part = past.where(keys.isin([f"{b}|{m}" for b, m in affected])).drop("batch").persist()
-    try:
-        gaps = booking_gaps(part, carry=["bucket", "month"], blocks=blocks.drop("bucket"))
-        overwrite_partitions(gaps, gaps_table, ["bucket", "month"])
-    finally:
-        part.unpersist()
+    rows = batch.select("hotel_id", "id", "srch_ci", "srch_co", _month(F.col("srch_ci")).alias("month"),
+                        F.lit(batch_id).cast("long").alias("batch"))
+    overwrite_partitions(rows, history, ["month", "batch"])
+    seen = spark.read.schema(rows.schema).parquet(history)
+    arrived = F.col("batch") == batch_id
+    new = seen.where(arrived)
+    add_batch(new.select("hotel_id", "srch_ci", F.lit(1).cast("long").alias("block_rows")), batch_id, f"{history}_blocks", _add_block_rows)
+    if new.isEmpty():
+        return
+    blocks = None  # the first rows are a history of their own
+    if not seen.where(~arrived).isEmpty():
+        blocks = read_merged(spark, f"{history}_blocks", _add_block_rows)
+        seen = seen.where(F.col("month").isin(_months_to_refresh(new, blocks)))
+    gaps = booking_gaps(seen, blocks=blocks).withColumn("month", _month(F.col("srch_ci")))
+    overwrite_partitions(gaps, gaps_table, ["month"])
 
 
 def keep_gaps_current(bookings: DataFrame, history: str, gaps_table: str, checkpoint: str,
-                      buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None,
-                      after_batch=None) -> StreamingQuery:
+                      trigger: dict | None = None, after_batch=None) -> StreamingQuery:
     """Keep ``gaps_table`` equal to the gaps over every booking row seen so far.
 
     ``after_batch(batch_id)`` runs once a batch's gaps are written, for
     reports that derive from them.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_gaps(batch, batch_id, history, gaps_table, buckets)
+        update_gaps(batch, batch_id, history, gaps_table)
         if after_batch:
             after_batch(batch_id)
 

@@ -328,3 +328,16 @@ def test_gap_stream_rewrites_only_affected_months(spark):
     assert all("month=m2017-01" in d or "month=m2017-02" in d for d in rewritten)
     got = collections.Counter(tuple(r) for r in SB.current_gaps(spark, f"{work}/g").select(*B.GAP_COLUMNS).collect())
     assert got == collections.Counter(tuple(r) for r in B.booking_gaps(rows).collect())
+
+
+def test_gap_stream_has_as_many_folders_as_months(spark):
+    watched = tempfile.mkdtemp(prefix="bookings-in-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="gaps-", dir="/tmp")
+    # Made-up bookings: each hotel is booked once in each of two months.
+    hotels = booking_df(spark).where("id = 1").drop("hotel_id").crossJoin(spark.range(100).select(F.col("id").alias("hotel_id")))
+    rows = hotels.withColumn("srch_ci", F.explode(F.array(F.lit("2017-01-02"), F.lit("2017-02-01")))).select(booking_df(spark).columns)
+    _drop(rows, watched, "a.parquet")
+    _run(lambda: SB.keep_gaps_current(_booking_stream(spark, watched), f"{work}/h", f"{work}/g", f"{work}/ck"))
+    for table in ("h", "g"):
+        assert len({root for root, _, names in os.walk(f"{work}/{table}") if any(n.endswith(".parquet") for n in names)}) == 2
+    assert sorted(r.date_diff_col or 0 for r in SB.current_gaps(spark, f"{work}/g").collect()) == [0] * 100 + [30] * 100
