@@ -58,4 +58,6 @@ def add_batch(rows: DataFrame, batch_id: int, path: str, combine: Callable[[Data
 def read_merged(spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fold: int = FOLD) -> DataFrame:
     """The table's rows over all batches so far; a table without a batch is a path that isn't found."""
     batches = spark.read.parquet(f"{path}/seen").first().batches
-    return combine(spark.read.parquet(*[_folder(path, p) for p in parts(batches, fold)]))
+    held = parts(batches, fold)
+    rows = spark.read.parquet(*[_folder(path, p) for p in held])
+    return rows if len(held) == 1 else combine(rows)  # a single part was combined when it was written

@@ -197,12 +197,15 @@ def booking_dedup(bookings: DataFrame) -> DataFrame:
     Versions that tie on both are told apart by the whole row, so the choice
     is the same on every run. ``max`` over a struct is a two-phase
     aggregation: each task keeps one candidate per id before the shuffle, so
-    an id with many versions never gathers all of them in one place.
+    an id with many versions never gathers all of them in one place. Tasks sort
+    whole rows for that, so these are first dealt out in parts of even size,
+    however large the pieces are that the input is read in.
     """
     # The id is the group's, and each other column stands once in what is compared: tasks sort by id what they hold.
     order = ["date_time", "source_file"]
     others = [c for c in bookings.columns if c not in ("id", *order)]
-    best = bookings.groupBy("id").agg(F.max(F.struct(*order, *others)).alias("_best"))
+    dealt = bookings.hint("rebalance", F.col("id"), F.col("date_time"))
+    best = dealt.groupBy("id").agg(F.max(F.struct(*order, *others)).alias("_best"))
     return best.select("id", "_best.*").select(*bookings.columns)
 
 

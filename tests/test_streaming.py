@@ -341,3 +341,22 @@ def test_gap_stream_has_as_many_folders_as_months(spark):
     for table in ("h", "g"):
         assert len({root for root, _, names in os.walk(f"{work}/{table}") if any(n.endswith(".parquet") for n in names)}) == 2
     assert sorted(r.date_diff_col or 0 for r in SB.current_gaps(spark, f"{work}/g").collect()) == [0] * 100 + [30] * 100
+
+
+def test_a_table_of_one_part_is_not_combined_again(spark):
+    from stayaudit.operators.merged import add_batch, read_merged
+
+    work = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
+    rows = booking_df(spark).withColumn("date_time", F.lit(datetime.datetime(2017, 1, 1)))
+    add_batch(rows.unionByName(rows), 0, work, B.booking_dedup)
+    combined = []
+    found = read_merged(spark, work, lambda df: combined.append(df) or B.booking_dedup(df))
+    assert not combined
+    assert sorted(found.collect(), key=lambda r: r.id) == sorted(rows.collect(), key=lambda r: r.id)
+
+
+def test_dedup_deals_rows_out_before_sorting_them(spark):
+    rows = booking_df(spark).withColumn("date_time", F.lit(datetime.datetime(2017, 1, 1)))
+    plan = B.booking_dedup(rows)._jdf.queryExecution().executedPlan().toString()
+    # Inputs stand below what reads them.
+    assert "Aggregate" not in plan[plan.index("REBALANCE_PARTITIONS_BY_COL"):]
