@@ -10,6 +10,8 @@ read (``operators.merged``).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.buckets import DEFAULT_BUCKETS, key_bucket, overwrite_partitions
 from ..operators.merged import add_batch, read_merged
 from ..plans.bookings import booking_dedup, booking_gaps
-from ..plans.export import EXPORT_SCHEMA, apply_changes, export_changes
+from ..plans.export import EXPORT_COLUMNS, EXPORT_SCHEMA, apply_changes, export_changes
 from ..sources.avro import AVRO
 
+#: Booking rows that a task of the export stream should hold, about 100 MB when sorted.
+TASK_ROWS = 400_000
+
 
 def _run(stream: DataFrame, checkpoint: str, handler, trigger: dict | None) -> StreamingQuery:
     return (
@@ -122,6 +127,26 @@ def current_gaps(spark, gaps_table: str) -> DataFrame:
     return spark.read.parquet(gaps_table).select(*GAP_COLUMNS)
 
 
+def _parts(rows: DataFrame) -> int:
+    """How many parts of at most ``TASK_ROWS`` rows, if even, ``rows`` make."""
+    return max(1, math.ceil(rows.count() / TASK_ROWS))
+
+
+def _bucket_groups(sizes: dict[int, int], most: int) -> list[list[int]]:
+    """Buckets, given with their rows, in groups of at most ``most`` rows; a larger bucket is a group of its own.
+
+    Without buckets there is one empty group.
+    """
+    groups, held = [[]], 0
+    for bucket, rows in sorted(sizes.items()):
+        if groups[-1] and held + rows > most:
+            groups.append([])
+            held = 0
+        groups[-1].append(bucket)
+        held += rows
+    return groups
+
+
 def export_valid_stream(bookings: DataFrame, history: str, export_path: str, checkpoint: str,
                         buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
     """Append what each batch of bookings changes in the yearly export to its folders.
@@ -129,24 +154,36 @@ def export_valid_stream(bookings: DataFrame, history: str, export_path: str, che
     A late booking can change the gap, and so the verdict, of a row exported before.
     So a batch adds rows and withdraws others (``plans.export.export_changes``), and
     the changes so far add up to the export (``current_export``). They are worked out
-    from the history up to the batch and go to ``srch_ci_year=Y/batch=K`` folders
-    replaced as a whole, so a replayed batch writes the same files.
+    from the history up to the batch and go to ``srch_ci_year=Y/batch=K/bucket=B``
+    folders replaced as a whole, so a replayed batch writes the same rows.
+
+    Hotels don't depend on each other, so their buckets are worked through in groups
+    of ``TASK_ROWS`` bookings for each task that runs at a time. What a task sorts
+    then stays level while the history grows, unless a single bucket is larger than
+    that. A batch's changes appear group by group, each hotel's all at once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("hotel_id", "id", "srch_ci", "srch_co", key_bucket(F.col("hotel_id"), buckets).alias("bucket"), F.lit(batch_id).cast("long").alias("batch"))
-        overwrite_partitions(rows, history, ["bucket", "batch"])
-        seen = spark.read.schema(rows.schema).parquet(history)
-        touched = [r.bucket for r in seen.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
-        known = seen.where(F.col("bucket").isin(touched) & (F.col("batch") <= batch_id))
-        changes = export_changes(known, F.col("batch") == batch_id).withColumn("batch", F.lit(batch_id).cast("long"))
-        writer = changes.write.format(AVRO).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("srch_ci_year", "batch").save(export_path)
+        # In ranges, tasks write to few folders each, and a large bucket is split.
+        dealt = rows.repartitionByRange(_parts(rows), "bucket", "hotel_id", "srch_ci", "id")
+        dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(history)
+        arrived = F.col("batch") == batch_id
+        known = spark.read.schema(rows.schema).parquet(history).where(F.col("batch") <= batch_id)
+        sizes = known.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.max(arrived).alias("touched")).where("touched").collect()
+        at_once = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        for group in _bucket_groups({r.bucket: r.rows for r in sizes}, TASK_ROWS * at_once):
+            changes = export_changes(known.where(F.col("bucket").isin(group)), arrived).select(
+                "*", F.lit(batch_id).cast("long").alias("batch"), key_bucket(F.col("hotel_id"), buckets).alias("bucket"))
+            writer = changes.hint("rebalance", "srch_ci_year", "bucket").write.format(AVRO).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy("srch_ci_year", "batch", "bucket").save(export_path)
 
     return _run(bookings, checkpoint, handle, trigger)
 
 
 def current_export(spark, export_path: str) -> DataFrame:
     """The valid bookings that the export's changes add up to."""
-    extra = [T.StructField("change", T.StringType()), T.StructField("copies", T.LongType()), T.StructField("batch", T.LongType())]
-    return apply_changes(spark.read.format(AVRO).schema(T.StructType(EXPORT_SCHEMA.fields + extra)).load(export_path))
+    extra = [T.StructField("change", T.StringType()), T.StructField("copies", T.LongType()), T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+    changes = spark.read.format(AVRO).schema(T.StructType(EXPORT_SCHEMA.fields + extra)).load(export_path)
+    # A batch has each row once at most, so these parts are even.
+    return apply_changes(changes.repartition(_parts(changes), *EXPORT_COLUMNS))

@@ -269,6 +269,31 @@ def test_valid_export_stream_revises_earlier_rows(spark):
     assert {f for f in os.listdir(f"{work}/out") if "=" in f} == {"srch_ci_year=2016", "srch_ci_year=2017"}
 
 
+def test_valid_export_stream_works_through_hotels_in_groups(spark, monkeypatch):
+    from stayaudit.plans.export import export_rows
+
+    watched = tempfile.mkdtemp(prefix="bookings-in-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="export-stream-", dir="/tmp")
+    rows = spark.range(120).selectExpr("id", "id % 30 AS hotel_id", "date_format(date_add(date'2016-12-01', int(id * 7 % 90)), 'yyyy-MM-dd') AS srch_ci", "'2017-03-09' AS srch_co")
+    held = []
+
+    def seen_changes(known, arrived, whole=SB.export_changes):
+        held.append((known.count(), known.select("bucket").distinct().count()))
+        return whole(known, arrived)
+
+    monkeypatch.setattr(SB, "export_changes", seen_changes)
+    monkeypatch.setattr(SB, "TASK_ROWS", 10, raising=False)
+    most = 10 * spark.sparkContext.defaultParallelism
+    for name, part in (("a", "id < 0"), ("b", "id % 4 > 0"), ("c", "id % 4 = 0")):  # the first file has no rows
+        _drop(rows.where(part), watched, f"{name}.parquet")
+        stream = spark.readStream.schema(rows.schema).option("pathGlobFilter", "*.parquet").parquet(watched)
+        _run(lambda: SB.export_valid_stream(stream, f"{work}/h", f"{work}/out", f"{work}/ck", buckets=16))
+        seen = rows.where({"a": "id < 0", "b": "id % 4 > 0", "c": "true"}[name])
+        expected = collections.Counter(map(tuple, export_rows(B.valid_bookings(B.booking_gaps(seen))).collect()))
+        assert collections.Counter(map(tuple, SB.current_export(spark, f"{work}/out").collect())) == expected
+    assert len(held) > 3 and all(n <= most or buckets == 1 for n, buckets in held)
+
+
 def test_live_reports_follow_late_bookings_and_records(spark):
     from stayaudit.plans import reports as R
     from stayaudit.streaming import reports as SR
