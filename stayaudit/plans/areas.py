checkin_weather_by_area: look up cells of all sizes in one shuffle

Symptom: checkin_weather_by_area shuffled twice what it read.
Evidence: On 0.13 GB, 272 MB were shuffled: 79 MB were whole records, only to find repeated ones, and 140 MB came from laying out each hotel's day and each cell three times, once for each cell size.
Fix: Records are compared by a digest of their texts. Hotels' days and cells are dealt out by day and largest cell, where windows add up all three sizes after one sort.
Effect: at 1 GB of input CPU 1481 -> 1090 s, shuffle 3.28 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 789 -> 271 MB; at 6 GB of input CPU 6794 -> 5256 s, shuffle 20.14 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.56 GB, longest task 53 -> 64 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 1488 -> 1126 s, shuffle 2.99 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 789 -> 268 MB.

@@ -7,7 +7,7 @@ a wider search is a join on a shorter key, never a comparison of all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import read_date, weather_date
@@ -47,20 +47,31 @@ def checkin_weather_by_area(bookings: DataFrame, decoded: DataFrame) -> DataFram
     without a point of their own have no location and no rows.
 
     Points are summed up by day and smallest cell first, so larger cells add up
-    few rows however many records a busy area has.
+    few rows however many records a busy area has. These sums and the hotels' days
+    are then brought together by day and largest cell, which holds all smaller ones.
     """
     points = weather_points(decoded)
-    smallest = points.select(*HOTEL_FIELDS, "weather_date").distinct().groupBy(
-        "weather_date", geohash("lat", "lng", PRECISIONS[0]).alias("_cell")
+    # Most of a record is text, which only tells whether records are equal: its digest does as well.
+    numbers = ["lat", "lng", "avg_tmpr_c"]
+    others = F.unhex(F.sha2(F.to_json(F.struct(*[c for c in HOTEL_FIELDS if c not in numbers])), 256)).alias("_others")
+    smallest = points.select("weather_date", *numbers, others).distinct().groupBy(
+        "weather_date", geohash("lat", "lng", PRECISIONS[0]).alias("cell")
     ).agg(F.sum("avg_tmpr_c").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    larger = lambda cell: F.explode(F.array(*[F.substring(cell, 1, p) for p in PRECISIONS]))
-    cells = smallest.select("weather_date", larger("_cell").alias("cell"), "_sum", "_n").groupBy("weather_date", "cell").agg(
-        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
 
     days = bookings.select("hotel_id", read_date("srch_ci").alias("weather_date")).dropna().distinct()
-    sought = days.join(hotel_cells(points, PRECISIONS[0]), "hotel_id").select("hotel_id", "weather_date", larger("cell").alias("cell"))
-    nearest = F.max(F.when(F.col("_n").isNotNull(), F.struct(F.length("cell").alias("precision"), "_sum", "_n"))).alias("_near")
-    return sought.join(cells, ["weather_date", "cell"], "left").groupBy("hotel_id", "weather_date").agg(nearest).select(
+    sought = days.join(hotel_cells(points, PRECISIONS[0]), "hotel_id")
+    cells = {f"_cell{p}": F.substring("cell", 1, p) for p in sorted(PRECISIONS)}
+    # One shuffle and one sort serve the cells of every size.
+    rows = sought.unionByName(smallest, allowMissingColumns=True).repartition("weather_date", cells[f"_cell{min(PRECISIONS)}"])
+    rows = rows.withColumns(cells).sortWithinPartitions("weather_date", *cells)
+
+    def near(precision: int) -> Column:
+        """The points of a row's day in its cell of this size, or null."""
+        within = Window.partitionBy("weather_date", *[f"_cell{p}" for p in sorted(PRECISIONS) if p <= precision])
+        total = F.struct(F.lit(precision).alias("precision"), F.sum("_sum").over(within).alias("_sum"), F.sum("_n").over(within).alias("_n"))
+        return F.when(total["_n"].isNotNull(), total)
+
+    return rows.withColumn("_near", F.coalesce(*[near(p) for p in PRECISIONS])).where(F.col("hotel_id").isNotNull()).select(
         "hotel_id", "weather_date",
         F.col("_near.precision").alias("matched_precision"),
         (F.col("_near._sum") / F.col("_near._n")).alias("avg_tmpr_c"),

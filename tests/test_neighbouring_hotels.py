@@ -10,7 +10,8 @@ import pytest
 from bruteforce import ALL_FIELDS, decode, gaps, geohash, groups, hotel_key, read_date
 
 from stayaudit import queries as Q
-from stayaudit.plans.areas import checkin_weather_by_area
+from stayaudit.plans.areas import checkin_weather_by_area, idle_gap_evidence
+from stayaudit.plans.bookings import booking_gaps
 from stayaudit.plans.hotels import RECORD_ORDER, hotel_weather
 from stayaudit.plans.publish import new_records
 from golden import booking_df, topic_df
@@ -103,6 +104,14 @@ def test_weather_of_a_larger_cell_when_the_smaller_has_none(spark):
     assert found == {1: (5, 5.0, 1), 2: (5, 7.0, 1), 3: (near, 9.0, 1), 4: (None, None, 0)} and near < 5
 
 
+def test_records_that_differ_in_a_text_are_two_points(spark):
+    record = '{"Id":"1","Name":%s,"lat":%s,"lng":2.0,"avg_tmpr_c":%s,"year":2017,"month":1,"day":1}'
+    values = [('"a"', "0.0", 4.0), ('"a"', "-0.0", 4.0), ('"b"', "0.0", 4.0), ("null", "0.0", 4.0), ("null", "0.0", 4.0), ('"null"', "0.0", 9.0)]
+    decoded = hotel_weather(topic_df(spark, [record % v for v in values]), keep=RECORD_ORDER)
+    bookings = booking_df(spark, [(1, 1, "2017-01-01", None), (2, 1, "2017-1-1", None), (3, None, "2017-01-01", None), (4, 1, None, None), (5, 2, "2017-01-01", None)])
+    assert [r[2:] for r in checkin_weather_by_area(bookings, decoded).collect()] == [(5, 5.25, 4)]
+
+
 def test_evidence_on_idle_gaps(spark, tables):
     cells = {hotel: geohash(p.lat, p.lng, 3) for hotel, p in tables.places().items()}
     arrivals = lambda rows: collections.Counter((r[1], read_date(r[2])) for r in rows)

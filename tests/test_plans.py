@@ -4,7 +4,7 @@ import os
 
 from stayaudit import queries as Q
 from stayaudit.functions.dates import read_date
-from stayaudit.plans.bookings import booking_dedup
+from stayaudit.plans.bookings import booking_dedup, invalid_bookings
 
 
 def _formatted(df):
@@ -75,3 +75,11 @@ def test_gap_evidence_decodes_the_topic_once(spark, data_dir):
     """The topic is read for the hotels' cells, which are then kept; joins only read these."""
     evidence = Q.idle_gap_evidence(spark, os.path.join(data_dir, "sf0.001"))
     assert not [f for f in evidence.inputFiles() if "hotel_weather_topic" in f]
+
+
+def test_weather_by_area_shuffles_no_texts_of_records(spark, data_dir):
+    plan = _formatted(Q.checkin_weather_by_area(spark, os.path.join(data_dir, "sf0.001")))
+    dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert not [line for line in dealt if "Address" in line]
+    # Hotels' days meet the cells of all sizes at once.
+    assert sum("substring(cell" in line for line in dealt) == 1 and plan.count(") Window") == 3
