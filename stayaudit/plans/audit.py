result_row_counts: work gaps out once for all three sizes

Symptom: result_row_counts shuffled the bookings once for the invalid count and again for the groups.
Evidence: On 0.13 GB, 458 MB were written to shuffles and 568 MB read; the plan had the gaps twice, as each part needs other columns of the counts per hotel.
Fix: Counts per hotel, one row each, are written once and read for all sizes. Countries and cities are counted in one pass over the distinct places of each hotel.
Effect: at 1 GB of input CPU 1339 -> 678 s, shuffle 4.63 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5670 -> 2925 s, shuffle 28.69 -> 14.31 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 4.59 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1106 -> 711 s, shuffle 4.12 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.76 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..workspace import reliable_checkpoint
+from ..workspace import reliable_checkpoint, written
 from .bookings import DEFAULT_HI, DEFAULT_LO, booking_gaps, is_invalid_gap, split_sets
 from .export import export_valid
 from .hotels import hotel_weather
@@ -138,27 +138,17 @@ def publish_and_audit(
 def result_row_counts(gaps: DataFrame, hotels: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI) -> DataFrame:
     """Sizes of the printouts: invalid bookings, country groups and city groups.
 
-    All three come from one per-hotel aggregate of the gaps and one keyed
-    projection of the records, which every branch shares, so the bookings are
-    shuffled once however many sizes are asked for.
+    All three come from one count of gaps per hotel. It is far smaller than the
+    bookings and kept, so these are shuffled once however many sizes are asked for.
     """
     gap = F.col("date_diff_col")
     invalid = is_invalid_gap(gap, lo, hi)
-    per_hotel = gaps.groupBy("hotel_id").agg(
+    per_hotel = written(gaps.groupBy("hotel_id").agg(
         F.count_if(invalid).alias("_invalid"), F.count_if(gap.isNotNull() & ~invalid).alias("_valid")
-    )
+    ), "hotel-gap-counts")
     with_valid = per_hotel.where(F.col("hotel_id").isNotNull() & (F.col("_valid") > 0)).select("hotel_id")
-    records = keyed_hotels(hotels).select(F.col("_hotel_key").alias("hotel_id"), "Country", "City")
-    joined = with_valid.join(records, "hotel_id")
-    parts = [
-        per_hotel.agg(F.sum("_invalid").cast("long").alias("_n")).select(F.lit("invalid_count").alias("_k"), "_n"),
-        joined.select("Country").distinct().agg(F.count(F.lit(1)).alias("_n")).select(
-            F.lit("country_groups").alias("_k"), "_n"),
-        joined.select("City").distinct().agg(F.count(F.lit(1)).alias("_n")).select(
-            F.lit("city_groups").alias("_k"), "_n"),
-    ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.agg(*[
-        F.coalesce(F.sum(F.when(F.col("_k") == k, F.col("_n"))), F.lit(0)).cast("long").alias(k)
-        for k in ("invalid_count", "country_groups", "city_groups")
-    ])
+    places = keyed_hotels(hotels).select(F.col("_hotel_key").alias("hotel_id"), "Country", "City").distinct()
+    # Structs are counted, as these aren't null where a name is.
+    groups = with_valid.join(places, "hotel_id").agg(
+        F.count_distinct(F.struct("Country")).alias("country_groups"), F.count_distinct(F.struct("City")).alias("city_groups"))
+    return per_hotel.agg(F.coalesce(F.sum("_invalid"), F.lit(0)).cast("long").alias("invalid_count")).crossJoin(groups)

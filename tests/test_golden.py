@@ -70,6 +70,18 @@ def test_result_row_counts(spark):
     assert (row.invalid_count, row.country_groups, row.city_groups) == (5, 3, 2)
 
 
+def test_result_row_counts_without_records_or_bookings(spark):
+    none = H.hotel_weather(topic_df(spark)).limit(0)
+    assert result_row_counts(_gaps(spark), none).collect() == [(5, 0, 0)]
+    assert result_row_counts(_gaps(spark).limit(0), H.hotel_weather(topic_df(spark))).collect() == [(0, 0, 0)]
+
+
+def test_records_without_names_are_one_group_each(spark):
+    gaps = spark.createDataFrame([(1, 0), (1, 3), (1, 3), (2, 5), (None, 4), (None, 0), (3, None)], "hotel_id long, date_diff_col int")
+    records = [f'{{"Id":"{i}"{names}}}' for i, names in ((1, ""), (1, ""), (1, ',"City":"A"'), (2, ',"City":"B"'), (3, ',"City":"C"'))]
+    assert result_row_counts(gaps, H.hotel_weather(topic_df(spark, records))).collect() == [(4, 1, 2)]
+
+
 def test_mistyped_field_voids_the_record_even_when_unused(spark):
     # Made-up message whose year has the wrong JSON type.
     bad = '{"Id":"1","Country":"FR","year":"x"}'

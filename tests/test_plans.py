@@ -83,3 +83,8 @@ def test_weather_by_area_shuffles_no_texts_of_records(spark, data_dir):
     assert not [line for line in dealt if "Address" in line]
     # Hotels' days meet the cells of all sizes at once.
     assert sum("substring(cell" in line for line in dealt) == 1 and plan.count(") Window") == 3
+
+
+def test_gaps_are_worked_out_once_for_the_sizes_of_printouts(spark, data_dir):
+    sizes = Q.result_row_counts(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [f for f in sizes.inputFiles() if "bookings.parquet" in f]
